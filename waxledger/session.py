@@ -1,0 +1,53 @@
+"""A Spark session tuned for this library, and a way to keep it busy with independent jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# These settings only affect speed: every job gives the same rows in any session.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(app_name: str = "waxledger") -> SparkSession.Builder:
+    """A builder with the recommended settings. The master and sizes are left to the cluster."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def local_session(cores: int, memory: str = "8g") -> SparkSession:
+    """A session on this machine, for development and tests."""
+    local_settings = {
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return session_builder().master(f"local[{cores}]").config(map=local_settings).getOrCreate()
+
+
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit ``job`` for a handful of items at once and return the results in order.
+
+    All jobs have ended by the time this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]

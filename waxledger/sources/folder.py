@@ -1,0 +1,59 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder behind Hadoop's file system API, for which PySpark has no wrapper."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self._path_of = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_of(path)
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether something exists at this path below the folder."""
+        return self._files.exists(self._path_of(self._path, name))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path_of(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_new(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, unless the name is taken."""
+        pending = self._path_of(self._path, f".pending-{uuid4().hex}")
+        with closing(self._files.create(pending, False)) as stream:
+            stream.write(text.encode())
+        if self.has(name) or not self._files.rename(pending, self._path_of(self._path, name)):
+            raise FileExistsError(f"{self._path.toString()}/{name}")
+
+    def new_temporary_child(self, prefix: str) -> str:
+        """Make a new, empty subfolder that is removed when the application ends."""
+        child = self._path_of(self._path, f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(child)
+        self._files.deleteOnExit(child)
+        return child.toString()
+
+    @contextmanager
+    def borrowed_child(self, prefix: str) -> Iterator[str]:
+        """Make a new, empty subfolder that is removed when the block ends."""
+        child = self._path_of(self.new_temporary_child(prefix))
+        try:
+            yield child.toString()
+        finally:
+            self._files.cancelDeleteOnExit(child)
+            self._files.delete(child, True)

@@ -1,0 +1,68 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, ends the lineage of an iterative job and gives the
+optimiser a true size to plan the next join with. Everything here lives in a subfolder that the
+application makes for itself and that goes away when the application ends.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from waxledger.sources.folder import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and return them as a stored table."""
+    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job leaves nothing."""
+    with Folder(spark, _own_folder(spark, shared_folder(spark))).borrowed_child("batch") as folder:
+        yield _write_and_read(spark, rows, f"{folder}/rows")
+
+
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, and also the value of one aggregate, taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="waxledger-"))
+    return context.getCheckpointDir()
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).new_temporary_child("waxledger")

@@ -1,0 +1,60 @@
+"""Closing the swap rings of one market, a slice of the exchange with a bounded number of rows."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
+
+GIFT_COLUMNS = ["ring_id", "ring_size", "step", "giver", "receiver", "album", "copy_no"]
+
+# For each node, how many more times each of its edges can be used.
+Capacities = dict[int, dict[int, int]]
+
+
+def clear_market(edges: pd.DataFrame) -> pd.DataFrame:
+    """Close rings until the remaining edges hold none, and list one row per record given.
+
+    Edges have ``src``, ``dst``, ``capacity`` and a ``position`` that is unique over all markets.
+    """
+    edges = edges.sort_values("position")
+    capacities: Capacities = defaultdict(dict)
+    for src, dst, capacity in edges[["src", "dst", "capacity"]].itertuples(index=False):
+        capacities[src][dst] = capacity
+
+    gifts = []
+    for ring_id, cycle in enumerate(_take_cycles(capacities), start=int(edges.position.min())):
+        # Users have even numbers and alternate with the albums that they receive.
+        start = cycle[0] % 2
+        ring = cycle[start:] + cycle[:start]
+        users, albums = ring[::2], ring[1::2]
+        handovers = list(zip(users[1:] + users[:1], users, albums))
+        for step, (giver, receiver, album) in enumerate(reversed(handovers), start=1):
+            copy_no = capacities[album].get(giver, 0) + 1
+            gifts.append((ring_id, len(users), step, giver, receiver, album, copy_no))
+    return pd.DataFrame(gifts, columns=GIFT_COLUMNS, dtype="int64")
+
+
+def _take_cycles(capacities: Capacities) -> Iterator[list[int]]:
+    """Walk the graph, and use up a cycle as soon as the walk can close one, the shortest first."""
+    for first in list(capacities):
+        path = [first]
+        while path:
+            exits = capacities[path[-1]]
+            if not exits:
+                dead_end = path.pop()
+                if path:
+                    del capacities[path[-1]][dead_end]
+                continue
+            back = next((i for i in range(len(path) - 2, -1, -2) if path[i] in exits), None)
+            if back is None:
+                path.append(next(iter(exits)))
+                continue
+            cycle = path[back:]
+            del path[back + 1 :]
+            for src, dst in zip(cycle, cycle[1:] + cycle[:1]):
+                capacities[src][dst] -= 1
+                if not capacities[src][dst]:
+                    del capacities[src][dst]
+            yield cycle
