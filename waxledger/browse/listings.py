@@ -80,9 +80,10 @@ def copy_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def other_pressings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy of the usual owner beside every edition of its album, to plan upgrades."""
     catalog = open_catalog(spark, data_dir)
-    listed = [f"{column} AS listed_{column}" for column in EDITION if column not in ALBUM]
-    copies = of_person(catalog.owned, catalog, USUAL.owner).select(*COPY)
-    return join_on(copies, catalog.editions.selectExpr(*ALBUM, *listed), ALBUM)
+    listed = {column: f"listed_{column}" for column in EDITION if column not in ALBUM}
+    copies = of_person(catalog.owned, catalog, USUAL.owner)
+    pairs = join_on(copies, catalog.editions.withColumnsRenamed(listed), ALBUM)
+    return pairs.select(*COPY, *listed.values())
 
 
 def active_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +118,8 @@ def latest_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's albums of their own latest release year."""
     albums = open_catalog(spark, data_dir).albums
     same_artist = F.col("peer.artist_name") == F.col("album.artist_name").outer()
-    latest_year = albums.alias("peer").where(same_artist).agg(F.max("peer.release_year")).scalar()
-    return albums.alias("album").where(F.col("release_year") == latest_year)
+    latest_year = albums.alias("peer").where(same_artist).select(F.max("peer.release_year"))
+    return albums.alias("album").where(F.col("release_year") == latest_year.scalar())
 
 
 def first_pressings(spark: SparkSession, data_dir: str) -> DataFrame:

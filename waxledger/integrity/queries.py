@@ -42,7 +42,7 @@ def delete_requested(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename the requested users, and list all copies and wishes afterwards."""
     store = working_copy(spark, data_dir, ["users", "owned", "wishlist"])
-    after = rekey(store, "users", _requests(spark, data_dir))
+    after = rekey(store, _requests(spark, data_dir), "users")
     return stack(
         flag_moved(after, "users", child, "renamed").select(F.lit(child).alias("table_name"), "*")
         for child in ("owned", "wishlist")
@@ -52,14 +52,14 @@ def rename_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename the requested artists, and list all albums afterwards."""
     store = working_copy(spark, data_dir, ["artists", "albums"])
-    after = rekey(store, "artists", _requests(spark, data_dir))
+    after = rekey(store, _requests(spark, data_dir), "artists")
     return flag_moved(after, "artists", "albums", "renamed")
 
 
 def rekey_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the keys of the requested editions, and list all copies afterwards."""
     store = working_copy(spark, data_dir, ["albums", "editions", "owned"])
-    after = rekey(store, "editions", _requests(spark, data_dir))
+    after = rekey(store, _requests(spark, data_dir), "editions")
     return flag_moved(after, "editions", "owned", "rekeyed")
 
 
@@ -67,7 +67,7 @@ def rekey_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change the requested album keys, and tell how many tracks and wishes followed each."""
     store = working_copy(spark, data_dir, ["albums", "genres", "tracks", "editions", "wishlist"])
     before = store.snapshot().catalog()
-    verdicts = rekey(store, "albums", _requests(spark, data_dir)).read(verdict_table("albums"))
+    verdicts = rekey(store, _requests(spark, data_dir), "albums").read(verdict_table("albums"))
     verdicts = count_moved(verdicts, before.tracks, "albums", "n_tracks")
     verdicts = count_moved(verdicts, before.wishlist, "albums", "n_wishes")
     return verdicts.select("request_id", "status", "n_tracks", "n_wishes")

@@ -1,8 +1,9 @@
 """Estimating release years, to suggest one where it is unknown.
 
 An album's first edition is usually from its release year, but it may be a reissue or a typing
-error. A regression tree learns how far to correct that first guess, from the spread of the
-album's editions and from the years of the artist's other albums.
+error. A regression tree sorts albums by how far that first guess tends to be off, going by the
+spread of their editions and the years of the artist's other albums. Each leaf corrects the guess
+by the median error of its training albums, which a few wild years do not disturb.
 """
 
 from __future__ import annotations
@@ -39,18 +40,25 @@ def predict_release_years(catalog: Catalog) -> DataFrame:
     if typical is None:
         return albums.selectExpr(*ALBUM, "held_out", "release_year AS predicted_year").limit(0)
 
+    sorted_albums = _with_leaves(materialize(_with_evidence(albums, catalog.editions, typical)))
+    corrections = sorted_albums.where("training").groupBy("leaf").agg(F.median("label").alias("by"))
+    estimate = F.round(F.col("guess") + F.coalesce("by", F.lit(0)))
+    predicted = F.least(F.greatest(estimate, F.lit(earliest)), F.lit(latest)).cast("int")
+    return join_on(sorted_albums, corrections, ["leaf"], "left").select(
+        *ALBUM, "held_out", predicted.alias("predicted_year")
+    )
+
+
+def _with_leaves(albums: DataFrame) -> DataFrame:
+    """Fit the tree to ``label``, the error of the guess, and add each album's ``leaf``."""
     features = F.array(*[F.expr(f"double(coalesce({feature}, 0))") for feature in _FEATURES])
-    examples = materialize(_with_evidence(albums, catalog.editions, typical)).withColumn(
-        "features", array_to_vector(features)
+    examples = albums.withColumns(
+        {"features": array_to_vector(features), "label": F.expr("release_year - guess")}
     )
     # The tree samples its split points, so the training rows get an order of their own.
     training = spread(examples.where("training"), ALBUM).sortWithinPartitions(*ALBUM)
-    tree = DecisionTreeRegressor(maxDepth=7, minInstancesPerNode=10, seed=0)
-    model = tree.fit(training.select("features", (year - F.col("guess")).alias("label")))
-
-    estimate = F.round(F.col("guess") + F.col("prediction"))
-    predicted = F.least(F.greatest(estimate, F.lit(earliest)), F.lit(latest)).cast("int")
-    return model.transform(examples).select(*ALBUM, "held_out", predicted.alias("predicted_year"))
+    tree = DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=20, leafCol="leaf", seed=0)
+    return tree.fit(training).transform(examples)
 
 
 def _with_evidence(albums: DataFrame, editions: DataFrame, typical_year: float) -> DataFrame:
@@ -77,5 +85,5 @@ def _with_evidence(albums: DataFrame, editions: DataFrame, typical_year: float)
         .join(pressings, ALBUM, "left")
         .withColumn("n_peers", F.expr("n_years - int(training)"))
         .withColumn("peer_year", F.expr(peer_year))
-        .withColumn("guess", F.coalesce("first_edition", "peer_year", F.lit(typical_year)))
+        .withColumn("guess", F.coalesce("first_edition", F.round("peer_year"), F.lit(typical_year)))
     )

@@ -54,8 +54,8 @@ def communities(catalog: Catalog) -> DataFrame:
     ``n_albums`` belong to the user's own, and so how firmly the user does.
     """
     graph = ExchangeGraph(catalog)
-    labels = find_communities(graph.holdings, "user", "album").sides["user"]
-    members = graph.with_user_name(labels, "user")
+    users, _ = find_communities(graph.holdings.selectExpr("user AS left", "album AS right"))
+    members = graph.with_user_name(users, "left")
     return name_groups(members, "label", "community_name", "n_members").selectExpr(
         *USER, "community_name", "n_members", "degree AS n_albums", "inside AS n_community_albums"
     )

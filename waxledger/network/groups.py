@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from waxledger.functions.text import comparable_email
 from waxledger.operators.graph import connected_components
 from waxledger.operators.joins import join_on
-from waxledger.operators.numbering import with_sorted_ids
 from waxledger.schema import USER
 from waxledger.sources.scratch import materialize
 
@@ -21,16 +20,18 @@ def name_groups(members: DataFrame, label: str, name: str, size: str) -> DataFra
 
 def linked_accounts(raw_users: DataFrame) -> DataFrame:
     """Every user name with the group that shared addresses connect it to, directly or in chains."""
-    accounts = with_sorted_ids(raw_users.select(*USER).dropna().distinct(), USER, "node")
-    addresses = raw_users.select(*USER, comparable_email(F.col("email")).alias("email")).dropna()
-    holders = join_on(addresses.distinct(), accounts, USER).selectExpr("email", "node AS src")
+    named = raw_users.dropna(subset=USER)
+    addresses = materialize(
+        named.select(*USER, comparable_email(F.col("email")).alias("email")).distinct()
+    )
     # Linking everyone to the first holder of an address connects the same accounts as linking all
     # pairs of its holders would.
-    first_holders = holders.groupBy("email").agg(F.min("src").alias("dst"))
-    links = join_on(holders, first_holders, ["email"]).where("src != dst").select("src", "dst")
-    components = connected_components(materialize(links.distinct()))
-    linked = name_groups(accounts.join(components, "node"), "component", "group_name", "n_accounts")
-    return accounts.join(linked.drop(*USER), "node", "left").selectExpr(
+    first_holders = addresses.groupBy("email").agg(F.min("user_name").alias("dst"))
+    links = join_on(addresses, first_holders, ["email"]).selectExpr("user_name AS src", "dst")
+    components = connected_components(materialize(links.where("src != dst"))).toDF(*USER, "label")
+    linked = name_groups(components, "label", "group_name", "n_accounts")
+    accounts = addresses.select(*USER).distinct()
+    return accounts.join(linked, USER, "left").selectExpr(
         *USER,
         "coalesce(group_name, user_name) AS group_name",
         "coalesce(n_accounts, 1) AS n_accounts",

@@ -7,55 +7,55 @@ those expected by chance, so neither a hub nor a large community swallows the gr
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.joins import join_on
+from waxledger.operators.joins import join_on, unmatched
 from waxledger.sources.scratch import materialize, materialize_measuring
 
-
-@dataclass(frozen=True)
-class Communities:
-    """The nodes of each side, by the side's column name.
-
-    A node has its ``label``, its ``degree`` and the number of its links ``inside`` the community.
-    """
-
-    sides: dict[str, DataFrame]
-    modularity: float
+# A community is a fragment of a larger one if their links to each other, beyond chance, come to
+# this share of its own. Merging on any gain in modularity would blur small, distinct communities.
+_FRAGMENT_SHARE = 0.5
 
 
-def find_communities(
-    links: DataFrame, left: str, right: str, tolerance: float = 0.005
-) -> Communities:
-    """Label both sides of the stored, distinct ``links``.
+def find_communities(links: DataFrame, tolerance: float = 0.03) -> tuple[DataFrame, DataFrame]:
+    """Label both sides of the stored, distinct links between ``left`` and ``right`` nodes.
 
-    The sides choose in turn, which never lowers the modularity. The search ends when one choice
-    of each side has raised it by less than ``tolerance``.
+    Each side comes back with its node column, ``label``, ``degree`` and the number of links that
+    stay ``inside`` the community. The sides choose in turn until modularity rises by less than
+    ``tolerance``. Single moves cannot heal a community that came out in pieces, so fragments are
+    then absorbed, and the search goes on if that helped.
     """
-    n_links = max(links.count(), 1)
-    left_labels = materialize(_first_labels(links, left, right, n_links))
-    modularity = float("-inf")
+    links, n_links = materialize_measuring(_with_degrees(links), F.expr("greatest(count(*), 1)"))
+    left, modularity, has_stalled = materialize(_first_labels(links, n_links)), 0.0, False
     while True:
-        right_labels = materialize(_choose(links, left_labels, left, right, n_links))
-        left_labels, surplus = materialize_measuring(
-            _choose(links, right_labels, right, left, n_links), F.sum("surplus")
+        right = materialize(_choose(links, left, "left", "right", n_links))
+        left, reached = materialize_measuring(
+            _choose(links, right, "right", "left", n_links),
+            F.expr("coalesce(sum(surplus), 0)") / n_links,
         )
-        previous, modularity = modularity, (surplus or 0) / n_links
-        if modularity - previous < tolerance:
-            return Communities({left: left_labels, right: right_labels}, modularity)
+        gain, modularity = reached - modularity, reached
+        if gain < tolerance and has_stalled:
+            return left, right
+        has_stalled = gain < tolerance
+        if has_stalled:
+            left = materialize(_absorb_fragments(links, left, right, n_links))
 
 
-def _first_labels(links: DataFrame, left: str, right: str, n_links: int) -> DataFrame:
+def _with_degrees(links: DataFrame) -> DataFrame:
+    rows = links
+    for side in ("left", "right"):
+        rows = join_on(rows, links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), [side])
+    return rows
+
+
+def _first_labels(links: DataFrame, n_links: int) -> DataFrame:
     """Name each left node after its best-connected neighbour that is no hub, if it has one."""
-    is_hub = F.col("count") > n_links**0.5
-    preference = F.struct(is_hub, F.when(is_hub, F.col("count")), -F.col("count"), right)
-    return (
-        join_on(links, links.groupBy(right).count(), [right])
-        .groupBy(left)
-        .agg(F.min_by(right, preference).alias("label"), F.count("*").alias("degree"))
+    degree = F.col("right_degree")
+    is_hub = degree > n_links**0.5
+    preference = F.struct(is_hub, F.when(is_hub, degree).otherwise(-degree), "right")
+    return links.groupBy("left", F.col("left_degree").alias("degree")).agg(
+        F.min_by("right", preference).alias("label")
     )
 
 
@@ -64,9 +64,47 @@ def _choose(
 ) -> DataFrame:
     """The best label for each node of the choosing side, and its ``surplus`` of links to it."""
     shares = labels.groupBy("label").agg((F.sum("degree") / n_links).alias("share"))
-    degrees = links.groupBy(choosing).agg(F.count("*").alias("degree"))
     offered = join_on(labels.select(labelled, "label"), shares, ["label"])
-    votes = join_on(links, offered, [labelled]).groupBy(choosing, "label", "share").count()
+    degree = F.col(f"{choosing}_degree").alias("degree")
+    votes = join_on(links, offered, [labelled]).groupBy(choosing, degree, "label", "share").count()
     option = F.expr("struct(count - degree * share AS surplus, label, degree, count AS inside)")
-    best = join_on(votes, degrees, [choosing]).groupBy(choosing).agg(F.max(option).alias("best"))
-    return best.select(choosing, "best.*")
+    return votes.groupBy(choosing).agg(F.max(option).alias("best")).select(choosing, "best.*")
+
+
+def _absorb_fragments(
+    links: DataFrame, left: DataFrame, right: DataFrame, n_links: int
+) -> DataFrame:
+    """The left nodes, with those of each fragment relabelled for the community it belongs to."""
+    by_chance = f"small.lefts / {n_links} * large.rights + large.lefts / {n_links} * small.rights"
+    hosts = materialize(
+        _borders(links, left, right)
+        .withColumn("surplus", F.col("count") - F.expr(by_chance))
+        .where(F.col("surplus") > _FRAGMENT_SHARE * F.col("small.inside"))
+        .groupBy(F.col("small.label").alias("label"))
+        .agg(F.max_by("large.label", F.struct("surplus", "large.label")).alias("host"))
+    )
+    staying_hosts = unmatched(hosts, hosts.selectExpr("label AS host"), ["host"])
+    return join_on(left, staying_hosts, ["label"], "left").selectExpr(
+        "left", "degree", "coalesce(host, label) AS label"
+    )
+
+
+def _borders(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``count`` of links between each two communities, a ``small`` and a ``large`` one.
+
+    Both are structs of the links ``inside``, the link ends ``lefts`` and ``rights``, and ``label``.
+    """
+    members = left.selectExpr("label", "inside", "degree AS lefts", "0L AS rights").union(
+        right.selectExpr("label", "0L", "0L", "degree")
+    )
+    sums = [F.sum(name).alias(name) for name in ("inside", "lefts", "rights")]
+    sizes = members.groupBy("label").agg(F.struct(*sums, "label"))
+
+    ends = join_on(links, left.selectExpr("left", "label AS a"), ["left"])
+    ends = join_on(ends, right.selectExpr("right", "label AS b"), ["right"]).where("a != b")
+    borders = ends.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+    for end in ("a", "b"):
+        borders = join_on(borders, sizes.toDF(end, f"size_{end}"), [end])
+    return borders.selectExpr(
+        "count", "least(size_a, size_b) AS small", "greatest(size_a, size_b) AS large"
+    )

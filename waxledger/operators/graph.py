@@ -24,14 +24,14 @@ _STEPS_PER_WRITE = 4
 class Adjacency:
     """The edges as cached lists of targets, partitioned by their source.
 
-    A node with more than ``block_edges`` edges is cut into blocks that lie in different
+    A node with more than ``BLOCK_EDGES`` edges is cut into blocks that lie in different
     partitions, so no list and no task grows with the node's degree. Use as a context manager.
     """
 
-    def __init__(self, edges: DataFrame, block_edges: int = BLOCK_EDGES):
+    def __init__(self, edges: DataFrame):
         arcs = edges.selectExpr("src AS node", "dst")
         degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-        hubs = degrees.withColumn("n_blocks", F.ceil(F.col("degree") / block_edges))
+        hubs = degrees.withColumn("n_blocks", F.ceil(F.col("degree") / BLOCK_EDGES))
         self._hubs, self._n_hubs = materialize_measuring(hubs.where("n_blocks > 1"), F.count("*"))
         self._key = ["node", "block"] if self._n_hubs else ["node"]
         self._blocks = (
@@ -59,7 +59,7 @@ class Adjacency:
         ``node`` that has a state or got a message, with its ``value`` and what it ``received``.
         """
         if self._n_hubs:
-            state = join_on(state, self._hubs, ["node"], "left").withColumn(
+            state = join_on(state, self._hubs.drop("degree"), ["node"], "left").withColumn(
                 "block", F.expr("explode(sequence(0, coalesce(n_blocks, 1) - 1))")
             )
         # A node is its own first recipient, which carries its value over without a second join.
@@ -87,8 +87,19 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` on an edge, with directions ignored."""
-    return _least_upstream_tags(edges.unionByName(reverse(edges)), "component")
+    """Every ``node`` that has a neighbour, with the least node of its ``component``.
+
+    Directions are ignored, and nodes may be of any ordered type. The edges are rewired until each
+    component is a star around its least node, which takes a logarithmic number of iterations even
+    on a chain (Kiveris et al., "Connected components in MapReduce and beyond", 2014).
+    """
+    links = edges.where("src != dst").selectExpr(
+        "greatest(src, dst) AS node", "least(src, dst) AS lower"
+    )
+    n_moved = None
+    while n_moved != 0:
+        links, n_moved = materialize_measuring(_small_star(_large_star(links)), F.count_if("moved"))
+    return links.selectExpr("explode(array(node, lower)) AS node", "lower AS component").distinct()
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -184,6 +195,23 @@ def _relax(graph: Adjacency, state: DataFrame, message: str) -> DataFrame:
     )
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link on to that end's own least neighbour."""
+    least = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("least"))
+    return join_on(links, least, ["lower"], "left").selectExpr(
+        "node", "coalesce(least, lower) AS lower", "least IS NOT NULL AS moved"
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link all lower neighbours of a node to the least of them instead."""
+    least = links.groupBy("node").agg(F.min("lower").alias("least"))
+    rewired = join_on(links, least, ["node"]).selectExpr(
+        "if(lower = least, node, lower) AS node", "least AS lower", "moved OR lower > least AS moved"
+    )
+    return rewired.groupBy("node", "lower").agg(F.bool_or("moved").alias("moved"))
+
+
 def _least_upstream_tags(edges: DataFrame, name: str) -> DataFrame:
     """For each node, the least tag among the nodes that reach it, itself included.
 

@@ -30,15 +30,17 @@ def session_builder(app_name: str = "waxledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """A session on this machine, for development and tests."""
+def local_builder(cores: int, memory: str = "8g") -> SparkSession.Builder:
+    """A builder for a session on this machine, sized for development data."""
     local_settings = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "4m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return session_builder().master(f"local[{cores}]").config(map=local_settings).getOrCreate()
+    return session_builder().master(f"local[{cores}]").config(map=local_settings)
 
 
 def in_parallel(
