@@ -29,6 +29,9 @@ def test_load_stream_apply_and_query(spark, store, tmp_path):
 
     main(["load", "--strict", "--feeds", feeds, "--store", store.root])
     main(["stream", "owned-merge", *folders])
+    main(["compact", "--store", store.root])
+    assert not store.snapshot().tables["owned"].patches
+    main(["check", "--store", store.root])
     main(["apply", "rekey-users", "--audit-as", "operator", *folders])
     main(["query", "reports.top_collectors", "--data", store.root, "--output", output])
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waxledger.catalog import Catalog
 from waxledger.changes.merge import CHANGE_ORDER, counted, screen_changes
-from waxledger.functions.clock import wall_clock
+from waxledger.functions.clock import day_of, wall_clock
 from waxledger.operators.joins import stack
 from waxledger.operators.numbering import number_rows
 from waxledger.schema import COPY, DELETE
@@ -40,3 +40,27 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     has_started = F.isnull("valid_from") | (F.col("valid_from") <= at)
     has_not_ended = F.isnull("valid_to") | (F.col("valid_to") > at)
     return history.where(has_started & has_not_ended).select(*COPY, "condition")
+
+
+def daily_stock(history: DataFrame) -> DataFrame:
+    """For each day on which a version starts or ends: its ``net_change`` and closing ``n_copies``."""
+    starts = history.select(day_of(F.col("valid_from")).alias("day"), F.lit(1).alias("step"))
+    ends = history.dropna(subset=["valid_to"]).select(day_of(F.col("valid_to")), F.lit(-1))
+    days = starts.union(ends).groupBy("day").agg(F.sum("step").alias("net_change"))
+    # The window holds one row per day. The loaded copies have no day, and so come first.
+    so_far = F.sum("net_change").over(Window.orderBy(F.asc_nulls_first("day")))
+    return days.withColumn("n_copies", so_far).dropna(subset=["day"])
+
+
+def regrades(history: DataFrame) -> DataFrame:
+    """How often a copy went from one condition straight to a different one."""
+    earlier = history.dropna(subset=["valid_to"]).selectExpr(
+        *COPY, "version + 1 AS version", "condition AS old_condition"
+    )
+    later = history.where("version > 0").selectExpr(*COPY, "version", "condition AS new_condition")
+    return (
+        earlier.join(later, [*COPY, "version"])
+        .where("old_condition IS DISTINCT FROM new_condition")
+        .groupBy("old_condition", "new_condition")
+        .agg(F.count("*").alias("n_regrades"))
+    )

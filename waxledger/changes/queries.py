@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.changes.history import OWNED_HISTORY, copy_versions
+from waxledger.changes import history
 from waxledger.changes.merge import apply_changes, merge_changes, with_last_change
 from waxledger.operators.diff import diff
 from waxledger.plans.opening import open_catalog, working_copy
@@ -12,6 +14,8 @@ from waxledger.schema import COPY
 from waxledger.sources.landing import landed_log
 from waxledger.sources.store import Store
 
+STOCKTAKING = datetime(2025, 3, 1)
+
 
 def merged_owned(spark: SparkSession, data_dir: str) -> DataFrame:
     """All copies after the logged purchases, regradings and sales."""
@@ -28,9 +32,24 @@ def merged_wishlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def owned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versioned history of all copies, and return it."""
     draft = Store.temporary(spark).draft()
-    versions = copy_versions(open_catalog(spark, data_dir), _log(spark, data_dir))
-    draft.replace(OWNED_HISTORY, versions)
-    return draft.publish().read(OWNED_HISTORY)
+    versions = history.copy_versions(open_catalog(spark, data_dir), _log(spark, data_dir))
+    draft.replace(history.OWNED_HISTORY, versions)
+    return draft.publish().read(history.OWNED_HISTORY)
+
+
+def owned_at_stocktaking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All collections as they stood at the start of March 2025."""
+    return history.as_of(owned_history(spark, data_dir), STOCKTAKING)
+
+
+def daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of copies on the exchange at the end of each day."""
+    return history.daily_stock(owned_history(spark, data_dir))
+
+
+def regrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often copies were regraded from each condition to each other."""
+    return history.regrades(owned_history(spark, data_dir))
 
 
 def owned_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from waxledger.integrity.requests import PARENT_TABLES
 from waxledger.plans.deliveries import append_deliveries, upsert_users
 from waxledger.plans.load import DeliveryRefused, load
 from waxledger.plans.reconciliation import table_sizes
-from waxledger.plans.validation import IntegrityError
+from waxledger.plans.validation import IntegrityError, violations
 from waxledger.query_index import all_queries
 from waxledger.reports.suite import ReportParameters, load_and_report
 from waxledger.session import session_builder
@@ -92,6 +92,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"caught up at version {job.catch_up(store).version}")
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    broken = violations(Store(spark, args.store).snapshot().catalog()).collect()
+    if broken:
+        raise SystemExit("\n".join(f"{row.constraint}: {row.n_found}" for row in broken))
+    print("all constraints hold")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    draft = Store(spark, args.store).draft()
+    for name, table in draft.base.tables.items():
+        if table.patches or len(table.folders) > 1:
+            draft.compact(name)
+    print(f"compacted {len(draft.changed_tables)} tables at version {draft.publish().version}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = all_queries()[args.name](spark, args.data)
     if args.output:
@@ -129,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAM_JOBS)
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    command("check", _check, "check the stored catalog's constraints", "store")
+    command("compact", _compact, "rewrite tables that lie in many pieces", "store")
+
     querying = command("query", _query, "run a ready-made query", "data")
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="a name from 'list'")
     querying.add_argument("--output", help="write to this new Parquet folder instead of showing")

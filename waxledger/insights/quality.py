@@ -11,7 +11,10 @@ from waxledger.catalog import Catalog
 from waxledger.functions.text import comparable_title, name_stem
 from waxledger.functions.values import is_known
 from waxledger.operators.joins import join_on, matching, stack
-from waxledger.schema import ALBUM, USER
+from waxledger.plans.normalize import normalize
+from waxledger.plans.screening import BAD_PARENT, admit, screen
+from waxledger.reports.albums import with_artist
+from waxledger.schema import ALBUM, EDITION, FEEDS, USER
 from waxledger.sources.scratch import materialize
 
 
@@ -42,6 +45,59 @@ def editions_before_release(catalog: Catalog) -> DataFrame:
     return albums.where("n_early > 0")
 
 
+def merge_conflicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Albums whose source rows name several artists, of whom the load keeps only one.
+
+    These are often different records that happen to share title and year.
+    """
+    catalog = normalize(feeds)
+    credits = (
+        admit(FEEDS["albums"], feeds["albums"], catalog)
+        .groupBy(*ALBUM, F.col("artist_name").alias("dropped_artist"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    dropped = with_artist(credits, catalog).where("dropped_artist != artist_name")
+    return dropped.selectExpr(*ALBUM, "artist_name AS kept_artist", "dropped_artist", "n_rows")
+
+
+def unlisted_editions(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Editions of catalog albums that registered users own but no feed lists.
+
+    The load refuses those copies. ``n_owners`` tells how well attested the edition is, and
+    ``n_other_years`` how many listed editions differ from it only in their year, which would
+    point to a slip of the owner rather than a gap in the catalog.
+    """
+    catalog = normalize(feeds)
+    refused = screen(FEEDS["owned"], feeds["owned"], catalog).where(F.col("outcome") == BAD_PARENT)
+    claimed = refused.groupBy(*EDITION).agg(F.count_distinct(*USER).alias("n_owners"))
+    pressing = [*ALBUM, "format", "country"]
+    listed = catalog.editions.groupBy(*pressing).count()
+    compared = join_on(matching(claimed, catalog.albums, ALBUM), listed, pressing, "left")
+    return compared.selectExpr(*EDITION, "n_owners", "coalesce(count, 0) AS n_other_years")
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Delivered files whose records are, line for line, those of a file that was sent before.
+
+    Files are compared by their length and two sums of line hashes, so no file is ever gathered.
+    """
+    content = ["feed", "n_records", "sum_0", "sum_1"]
+    hash_sums = [
+        F.sum(F.xxhash64(F.lit(n), "line_no", "line").cast("decimal(38)")).alias(f"sum_{n}")
+        for n in range(2)
+    ]
+    files = materialize(
+        lines.where("line_no > 1")
+        .groupBy("file_id", "feed")
+        .agg(F.min("sent_at").alias("sent_at"), F.count("*").alias("n_records"), *hash_sums)
+    )
+    first_sent = F.min_by("file_id", F.struct("sent_at", "file_id")).alias("first_file_id")
+    copies = join_on(files, files.groupBy(*content).agg(first_sent), content)
+    return copies.where("file_id != first_file_id").select(
+        "file_id", "feed", "sent_at", "n_records", "first_file_id"
+    )
+
+
 def unregistered_users(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Names that own or wish without an account, the rows they lose, and whom they might mean.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.insights import collecting, discography, quality
 from waxledger.plans.opening import open_catalog
-from waxledger.sources.landing import LandedFeeds
+from waxledger.sources.landing import LandedFeeds, landed_log
 
 
 def album_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,18 @@ def editions_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def unregistered_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """User names whose rows the load drops, with registered accounts that they might mean."""
     return quality.unregistered_users(LandedFeeds(spark, data_dir))
+
+
+def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists who lose an album when the load merges rows of equal title and year."""
+    return quality.merge_conflicts(LandedFeeds(spark, data_dir))
+
+
+def unlisted_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editions that collectors own but the catalog lacks, with the number of their owners."""
+    return quality.unlisted_editions(LandedFeeds(spark, data_dir))
+
+
+def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files that were sent again under another id."""
+    return quality.repeated_files(landed_log(spark, data_dir, "feed_lines"))

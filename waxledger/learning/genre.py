@@ -36,7 +36,8 @@ def predict_genres(catalog: Catalog) -> DataFrame:
 
     priors = genre_sizes.select("genre", (F.col("count") / n_labels).alias("prior"))
     clues = materialize(_clues(albums, catalog.tracks))
-    votes = join_on(clues.drop("smoothing"), _weights(clues, labels, priors), ["clue"])
+    weights = materialize(_weights(clues, labels, priors))
+    votes = join_on(clues.drop("smoothing"), weights, ["clue"])
     # A genre without a vote scores its prior alone, so among those only the commonest can win.
     commonest, prior = priors.orderBy(F.desc("prior"), "genre").first()
     default = albums.select(*ALBUM).withColumns(

@@ -39,7 +39,7 @@ def influence(catalog: Catalog, iterations: int = 20, damping: float = 0.85) ->
 
 def dense_core(catalog: Catalog, k: int = 5) -> DataFrame:
     """The users of the largest set in which each user owns ``k`` albums with ``k`` owners each."""
-    graph = ExchangeGraph(catalog)
+    graph = ExchangeGraph(catalog, with_wishes=False)
     core = k_core(graph.holdings.selectExpr("user AS src", "album AS dst"), k)
     shelf_sizes = graph.holdings.groupBy(F.col("user").alias("node")).count()
     return graph.with_user_name(core.join(shelf_sizes, "node"), "node").selectExpr(
@@ -53,7 +53,7 @@ def communities(catalog: Catalog) -> DataFrame:
     Albums are placed in communities too. ``n_community_albums`` tells how many of a user's
     ``n_albums`` belong to the user's own, and so how firmly the user does.
     """
-    graph = ExchangeGraph(catalog)
+    graph = ExchangeGraph(catalog, with_wishes=False)
     users, _ = find_communities(graph.holdings.selectExpr("user AS left", "album AS right"))
     members = graph.with_user_name(users, "left")
     return name_groups(members, "label", "community_name", "n_members").selectExpr(

@@ -111,26 +111,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     found = []
     while True:
-        directions = [(edges, "upstream"), (reverse(edges), "downstream")]
-        upstream, downstream = in_parallel(
-            edges.sparkSession, lambda direction: _least_upstream_tags(*direction), directions
-        )
-        tags = upstream.join(downstream, "node")
-        found.append(tags.where("upstream = downstream").selectExpr("node", "upstream AS component"))
+        tags = _least_tags(edges)
+        found.append(tags.where("upstream = downstream"))
         undecided = _edges_within(edges, tags.where("upstream != downstream"))
         edges, n_edges = materialize_measuring(without_loose_ends(undecided), F.count("*"))
         if not n_edges:
-            return stack(found)
+            return stack(found).selectExpr("node", "upstream AS component")
 
 
 def without_loose_ends(edges: DataFrame) -> DataFrame:
     """The edges whose two nodes can both be entered and left; the others lie on no cycle."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, is_left)")
-    passable = (
-        ends.groupBy("node")
-        .agg(F.expr("bool_or(is_left) AND bool_or(NOT is_left) AS passable"))
-        .where("passable")
-    )
+    passable = _ways_through(edges).where("n_ways > 0")
     for end in ("src", "dst"):
         edges = matching(edges, passable.withColumnRenamed("node", end), [end])
     return edges
@@ -212,25 +203,39 @@ def _small_star(links: DataFrame) -> DataFrame:
     return rewired.groupBy("node", "lower").agg(F.bool_or("moved").alias("moved"))
 
 
-def _least_upstream_tags(edges: DataFrame, name: str) -> DataFrame:
-    """For each node, the least tag among the nodes that reach it, itself included.
+def _ways_through(edges: DataFrame) -> DataFrame:
+    """For each node, its edges in times its edges out."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    n_ways = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS n_ways")
+    return ends.groupBy("node").agg(n_ways)
+
+
+def _least_tags(edges: DataFrame) -> DataFrame:
+    """For each node, the least tag ``upstream`` and ``downstream`` of it, its own included.
 
-    A node's tag is the hash of its number. That hash is one-to-one, and it puts the nodes in an
-    order that is unrelated to the graph, in which long chains collapse in few iterations.
+    A tag is a one-to-one hash of the node's number, which orders the nodes without regard to the
+    graph. The best-connected node gets the least tag of all, so that its component, usually the
+    giant one, is settled at once.
     """
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    state = nodes.selectExpr("node", "xxhash64(node) AS value", "true AS active")
-    with Adjacency(edges) as graph:
-        settled = _until_quiet(state, lambda tagged: _relax(graph, tagged, "value"), _jump)
-    return settled.select("node", F.col("value").alias(name))
+    pivot = _ways_through(edges).agg(F.max_by("node", "n_ways")).first()[0] or 0
+    tag = f"xxhash64(node) ^ xxhash64({pivot}L) ^ shiftleft(1L, 63)"
+    nodes = materialize(edges.selectExpr("explode(array(src, dst)) AS node").distinct())
+    start = nodes.selectExpr("node", f"{tag} AS value", "true AS active")
+
+    def jump(state: DataFrame) -> DataFrame:
+        """Take over the value of the node whose tag one holds, which shortens long chains."""
+        origins = state.selectExpr(f"{tag} AS value", "value AS further")
+        return join_on(state, origins, ["value"]).selectExpr(
+            "node", "further AS value", "active OR further < value AS active"
+        )
 
+    def flood(arcs: DataFrame) -> DataFrame:
+        with Adjacency(arcs) as graph:
+            settled = _until_quiet(start, lambda state: _relax(graph, state, "value"), jump)
+        return settled.select("node", "value")
 
-def _jump(state: DataFrame) -> DataFrame:
-    """Let each node take over the tag of the node whose tag it holds."""
-    origins = state.selectExpr("xxhash64(node) AS value", "value AS further")
-    return join_on(state, origins, ["value"]).selectExpr(
-        "node", "further AS value", "active OR further < value AS active"
-    )
+    upstream, downstream = in_parallel(edges.sparkSession, flood, [edges, reverse(edges)])
+    return upstream.toDF("node", "upstream").join(downstream.toDF("node", "downstream"), "node")
 
 
 def _edges_within(edges: DataFrame, groups: DataFrame) -> DataFrame:

@@ -39,41 +39,46 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs of sets of ``min_size`` or more whose Jaccard ``similarity`` reaches a threshold.
-
-    Adds the length and position filters of Xiao, Wang, Lin and Yu (2008). ``x`` is the smaller set.
-    """
+    """All pairs of sets of ``min_size`` or more whose Jaccard ``similarity`` reaches a threshold."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     sizes = members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     sized = join_on(_with_frequency(members), sizes, ["set"])
-    entries = number_rows(sized, ["frequency", "item"], "position", per=["set"])
-    entries = materialize(entries.selectExpr("set", "item", "size", "size - position + 1 AS rest"))
+    entries = materialize(number_rows(sized, ["frequency", "item"], "position", per=["set"]))
 
-    # Two sets are similar exactly if they share this fraction of their summed sizes.
-    needed = threshold / (1 + threshold)
-    both_sizes = F.col("size_x") + F.col("size_y")
-    rest, size = F.col("rest"), F.col("size")
-    candidates = (
-        tiled_join(
-            _suffixed(entries.where(_reaches(rest, 2 * needed, size)), "x"),
-            _suffixed(entries.where(_reaches(rest, threshold, size)), "y"),
-            ["item"],
-        )
-        .where("size_x < size_y OR (size_x = size_y AND set_x < set_y)")
-        .where(_reaches(F.least("rest_x", "rest_y"), needed, both_sizes))
-        .select("set_x", "set_y", "size_x", "size_y")
-        .distinct()
-    )
-    probes = join_on(_suffixed(members, "x"), candidates, ["set_x"])
-    shared = (
+    probes = join_on(_suffixed(members, "x"), _likely_similar(entries, threshold), ["set_x"])
+    pairs = (
         matching(probes, _suffixed(members, "y"), ["set_y", "item"])
-        .groupBy(*_ordered_pair(), both_sizes.alias("both_sizes"))
+        .groupBy(*_ordered_pair(), "both_sizes")
         .agg(F.count("*").alias("n_shared"))
-        .where(_reaches(F.col("n_shared"), needed, F.col("both_sizes")))
     )
-    return shared.selectExpr(
-        "set_a", "set_b", "n_shared", "n_shared / (both_sizes - n_shared) AS similarity"
+    n_shared, n_either = F.col("n_shared"), F.expr("both_sizes - n_shared")
+    return pairs.where(_reaches(n_shared, threshold, n_either)).select(
+        "set_a", "set_b", "n_shared", (n_shared / n_either).alias("similarity")
+    )
+
+
+def _likely_similar(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """A superset of the similar pairs, each with the smaller set as ``set_x``.
+
+    The two rarest items that similar sets share must come early enough in both to leave room for
+    all the other shared items (Xiao, Wang, Lin and Yu, 2008; Wang, Li and Feng, 2012).
+    """
+    # Two sets are similar exactly if they share this fraction of their summed sizes.
+    needed = threshold / (1 + threshold)
+    # The most that a set can share if this item is the second shared one.
+    entries = entries.selectExpr("set", "item", "size", "size - position + 2 AS room")
+    room, size, both_sizes = F.col("room"), F.col("size"), F.col("both_sizes")
+    as_smaller = _suffixed(entries.where(_reaches(room, 2 * needed, size)), "x")
+    as_larger = _suffixed(entries.where(_reaches(room, threshold, size)), "y")
+    return materialize(
+        tiled_join(as_smaller, as_larger, ["item"])
+        .where("size_x < size_y OR (size_x = size_y AND set_x < set_y)")
+        .withColumn("both_sizes", F.expr("size_x + size_y"))
+        .where(_reaches(F.least("room_x", "room_y"), needed, both_sizes))
+        .groupBy("set_x", "set_y", "both_sizes")
+        .count()
+        .where((F.col("count") >= 2) | _reaches(F.col("count"), needed, both_sizes))
     )
 
 

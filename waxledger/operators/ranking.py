@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import join_on, matching
+from waxledger.sources.scratch import materialize
 
 
 def keep_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +32,11 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
 
 
 def top_rows(rows: DataFrame, metric: str, per: Sequence[str] = ()) -> DataFrame:
-    """Every row whose metric is the greatest of its group, or of all rows without ``per``."""
+    """Every row whose metric is the greatest of its group, or of all rows without ``per``.
+
+    The rows are stored and read twice, where a window would gather all ties in one task.
+    """
+    rows = materialize(rows)
     greatest = rows.groupBy(*per).agg(F.max(metric).alias(metric))
     if not per:
         return rows.where(F.col(metric) == greatest.scalar())

@@ -18,7 +18,7 @@ from waxledger.session import in_parallel
 from waxledger.sources.store import Draft, Snapshot, Store
 
 # Parents come before their children. The feeds of one wave are loaded side by side.
-LOAD_WAVES = (("albums", "users"), ("tracks", "editions", "wishlist"), ("owned",))
+LOAD_WAVES = (("albums", "users"), ("editions",), ("owned", "tracks", "wishlist"))
 
 
 class DeliveryRefused(RuntimeError):

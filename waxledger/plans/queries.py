@@ -9,7 +9,7 @@ from waxledger.functions.values import in_seconds
 from waxledger.operators.diff import diff
 from waxledger.operators.joins import stack
 from waxledger.plans import deliveries
-from waxledger.plans.load import load, load_feed
+from waxledger.plans.load import load, load_feed, quarantined_rows
 from waxledger.plans.normalize import normalize, trimmed_genres
 from waxledger.plans.opening import open_catalog, working_copy
 from waxledger.plans.reconciliation import dry_run, reconcile, table_sizes
@@ -87,6 +87,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(feeds, dry_run(feeds, Store.temporary(spark)))
 
 
+def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row that a load skips or refuses, with the reason and without any password."""
+    return quarantined_rows(dry_run(LandedFeeds(spark, data_dir), Store.temporary(spark)))
+
+
 def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, append the later deliveries, and show how each table grew."""
     store = Store.temporary(spark)

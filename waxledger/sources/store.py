@@ -9,8 +9,10 @@ versions stay readable.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +51,16 @@ class Store:
         return cls(spark, scratch_path(spark, "store"))
 
     def latest_version(self) -> int:
-        """The number of the newest published version, or 0 if there is none."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in published), default=0)
+        """The number of the newest published version, or 0 if there is none.
+
+        Versions count up without gaps, so a binary search saves listing a stream's many versions.
+        """
+
+        def is_unused(version: int) -> bool:
+            return not self._versions.has(f"{version}.json")
+
+        beyond = next(2**n for n in count() if is_unused(2**n))
+        return bisect_left(range(1, beyond), True, key=is_unused)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables of one published version, the newest unless stated."""

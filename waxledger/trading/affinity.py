@@ -28,7 +28,7 @@ def album_pairs(graph: ExchangeGraph, min_owners: int) -> DataFrame:
 
 def co_owned_albums(catalog: Catalog, min_owners: int = 5) -> DataFrame:
     """Pairs of albums that enough users own both, with the confidence either way and the lift."""
-    graph = ExchangeGraph(catalog)
+    graph = ExchangeGraph(catalog, with_wishes=False)
     n_collectors = graph.holdings.agg(F.count_distinct("user").cast("double")).scalar()
     pairs = album_pairs(graph, min_owners)
     for side in ("a", "b"):
@@ -50,7 +50,7 @@ def similar_collectors(
     catalog: Catalog, threshold: Fraction = Fraction(1, 2), min_albums: int = 5
 ) -> DataFrame:
     """All pairs of users whose shared albums make up that share of the albums of either."""
-    graph = ExchangeGraph(catalog)
+    graph = ExchangeGraph(catalog, with_wishes=False)
     members = graph.holdings.selectExpr("user AS set", "album AS item")
     pairs = similar_sets(members, threshold, min_albums)
     named = graph.with_user_name(graph.with_user_name(pairs, "set_a", "user_a"), "set_b", "user_b")
