@@ -6,16 +6,24 @@ import pytest
 
 from tests.helpers import write_landing
 from tests.odd_rows import odd_tables
-from waxledger.session import local_builder
+from waxledger.runtime.session import local_builder
 from waxledger.sources.store import Store
 
+FOR_TINY_JOBS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.ui.explainMode": "simple",
+    # The JVM's optimising compiler would cost more time than it saves.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = local_builder(cores=4, memory="4g").config("spark.sql.shuffle.partitions", 2)
-    # The jobs are tiny, so the optimising compiler would cost more time than it saves.
-    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = builder.config("spark.driver.extraJavaOptions", options).getOrCreate()
+    builder = local_builder(cores=8, memory="6g").config(map=FOR_TINY_JOBS)
+    # A zone with daylight saving shows up any job that leaves the wall clock.
+    session = builder.config("spark.sql.session.timeZone", "America/New_York").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

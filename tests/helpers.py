@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waxledger import plain_sql
 from waxledger.catalog import Catalog
+from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS, LOG_SCHEMAS, TABLES
 from waxledger.sources.store import Snapshot, Store
 
@@ -81,8 +82,7 @@ def exchange_of(
 
 def publish(store: Store, catalog: Catalog, tables: Iterable[str] = TABLES) -> Snapshot:
     draft = store.draft()
-    for name in tables:
-        draft.replace(name, catalog[name])
+    in_parallel(store.spark, lambda name: draft.replace(name, catalog[name]), tables)
     return draft.publish()
 
 

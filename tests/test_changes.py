@@ -38,18 +38,23 @@ def test_a_late_change_neither_overrides_nor_revives(spark, shop):
 
 def test_applying_a_log_again_changes_neither_table_nor_quarantine(spark, shop):
     unlisted = ("Echo", 1971, "Tape", 1971, "Here")
-    refused = [change(2, 1, "RESYNC"), change(3, 1, "INSERT", "ghost"), change(4, 1, "INSERT", "bo", unlisted)]
+    refused = [
+        change(2, 1, "RESYNC"),
+        change(3, 1, "INSERT", user="ghost"),
+        change(4, 1, "INSERT", edition=unlisted),
+    ]
     for _ in range(2):
         after = apply(spark, shop, change(1, 1, "UPDATE"), *refused, *refused)
         assert bag(with_last_change(after, "owned")) == bag([("ann", *ECHO_VINYL, None, 1)])
-        assert bag(after.read(change_quarantine_table("owned")).select("change_id", "reason")) == bag(
+        quarantine = after.read(change_quarantine_table("owned"))
+        assert bag(quarantine.select("change_id", "reason")) == bag(
             [(2, "unknown_operation"), (3, "not_in_users"), (4, "not_in_editions")]
         )
 
 
 def test_collections_can_be_read_as_of_any_time(spark):
-    changes = [change(3, 2, "UPDATE", condition="G"), change(2, 4, "DELETE"), change(1, 6, "INSERT")]
-    log = log_of(spark, "collection_changes", changes)
+    regraded, sold = change(3, 2, "UPDATE", condition="G"), change(2, 4, "DELETE")
+    log = log_of(spark, "collection_changes", [regraded, sold, change(1, 6, "INSERT")])
     history = copy_versions(normalize(shop_feeds(spark)), log)
 
     def conditions_on(day):

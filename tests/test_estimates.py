@@ -89,7 +89,8 @@ def test_active_actors(spark, data_dir):
     entries = rows_of(stated(data_dir, "dated_entries").select(["change_date", "actor"]))
 
     def actors(last_day, n_days):
-        return roughly(len({actor for day, actor in entries if 0 <= (last_day - day).days < n_days}))
+        active = {actor for day, actor in entries if 0 <= (last_day - day).days < n_days}
+        return roughly(len(active))
 
     assert {row[0]: row[1:] for row in rows_of(queries.active_actors(spark, data_dir))} == {
         day: (n_entries, actors(day, 1), actors(day, 7), actors(day, 30))

@@ -14,11 +14,11 @@ VALUES = [None, "", "NULL", " x ", '"', ";", "\\", "\n", "\r", "a\r\n\nb;c\nd",
 
 
 def test_every_value_survives_however_the_files_are_split(spark, tmp_path):
-    rows = [*product(VALUES, VALUES), ("a", "b"), ("a", "b")]
+    rows = [*product(VALUES, VALUES), ("a", "b")] * 8 + [("longer;than\na;split\n" * 200, "")]
     write_feed(frame(spark, rows, "a string, b string").repartition(2), str(tmp_path / "feed"))
 
     assert bag(read_feed(spark, str(tmp_path / "feed"), COLUMNS)) == bag(rows)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "61"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1009"}):
         assert bag(read_feed(spark, str(tmp_path / "feed"), COLUMNS)) == bag(rows)
 
 

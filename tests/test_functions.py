@@ -55,7 +55,12 @@ def test_mean_is_rounded_once_with_halves_up(spark, years, expected):
 
 
 def test_titles_compare_without_case_spacing_or_unicode_form(spark):
-    expected = {f"  CAFE{ACCENT}   Noir ": "café noir", "ΟΔΟΣ": "οδος", "A\t b": "a\t b", None: None}
+    expected = {
+        f"  CAFE{ACCENT}   Noir ": "café noir",
+        "ΟΔΟΣ": "οδος",
+        "A\t b": "a\t b",
+        None: None,
+    }
     assert evaluate(spark, text.comparable_title, expected) == expected
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
 import pytest
 
+from tests import brute_force
 from tests.helpers import frame, rows_of
 from waxledger.operators import graph
 
@@ -31,15 +32,6 @@ def edge_frame(spark, edges):
     return frame(spark, sorted(edges), "src bigint, dst bigint")
 
 
-def breadth_first(edges, starts) -> dict:
-    found, frontier, distance = {}, set(starts), 0
-    while frontier:
-        found.update(dict.fromkeys(frontier, distance))
-        frontier = {dst for src, dst in edges if src in frontier and dst not in found}
-        distance += 1
-    return found
-
-
 def groups_of(labelled) -> set[frozenset]:
     members = defaultdict(set)
     for node, label in rows_of(labelled):
@@ -50,14 +42,12 @@ def groups_of(labelled) -> set[frozenset]:
 def test_distances(spark, edges, block_edges):
     starts = frame(spark, [(0,), (999,)], "node bigint")
     found = graph.distances(edge_frame(spark, edges), starts)
-    assert dict(rows_of(found)) == breadth_first(edges, [0, 999])
+    assert dict(rows_of(found)) == brute_force.distances(edges, [0, 999])
 
 
 def test_strong_components(spark, edges):
-    reach = {node: breadth_first(edges, [node]) for edge in edges for node in edge}
-    circles = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
     found = graph.strong_components(edge_frame(spark, edges))
-    assert groups_of(found) == {circle for circle in circles if len(circle) > 1}
+    assert groups_of(found) == brute_force.strong_components(edges)
 
 
 def test_a_long_chain_is_one_component_after_few_iterations(spark):
@@ -69,27 +59,18 @@ def test_a_long_chain_is_one_component_after_few_iterations(spark):
 
 def test_page_rank(spark, edges, block_edges):
     nodes = sorted({node for edge in edges for node in edge} | {999})
-    degrees = Counter(src for src, _ in edges)
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(4):
-        shared = sum(scores[node] for node in nodes if not degrees[node]) / len(nodes)
-        received = dict.fromkeys(nodes, shared)
-        for src, dst in edges:
-            received[dst] += scores[src] / degrees[src]
-        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-
     node_frame = frame(spark, [(node,) for node in nodes], "node bigint")
     found = graph.page_rank(edge_frame(spark, edges), node_frame, iterations=4, damping=0.85)
-    assert dict(rows_of(found)) == pytest.approx(scores, rel=1e-9)
+    assert dict(rows_of(found)) == pytest.approx(brute_force.page_rank(edges, nodes, 4), rel=1e-9)
 
 
 def test_k_core(spark, edges, block_edges):
     tail = {(200, 300), *[(n, n + 1) for n in range(300, 306)]}
-    links = core = {tuple(sorted(edge)) for edge in edges} | tail
-    while True:
-        degrees = Counter(node for link in core for node in link)
-        if min(degrees.values()) >= 2:
-            break
-        core = {link for link in core if all(degrees[node] >= 2 for node in link)}
-
-    assert dict(rows_of(graph.k_core(edge_frame(spark, links), k=2))) == degrees
+    links = {tuple(sorted(edge)) for edge in edges} | tail
+    found = graph.k_core(edge_frame(spark, links), k=2)
+    assert dict(rows_of(found)) == brute_force.core_degrees(links, k=2)
+
+
+def test_a_long_ring_is_one_strong_component_after_few_iterations(spark):
+    ring = [(n, (n + 1) % 1000) for n in range(1000)]
+    assert groups_of(graph.strong_components(edge_frame(spark, ring))) == {frozenset(range(1000))}

@@ -46,8 +46,8 @@ def test_release_years_beat_the_median_without_seeing_held_out_years(spark, medi
     error = mean(abs(year - predicted) for year, predicted in tested)
     assert error < 0.3 * mean(abs(year - median(training)) for year, _ in tested)
 
-    shifted = F.col("release_year") + 1000
-    other = with_held_out_changed(open_catalog(spark, medium_dir), predictions, "release_year", shifted)
+    catalog, shifted = open_catalog(spark, medium_dir), F.col("release_year") + 1000
+    other = with_held_out_changed(catalog, predictions, "release_year", shifted)
     again = predict_release_years(other)
     assert bag(again.drop("release_year")) == bag(predictions.drop("release_year"))
 

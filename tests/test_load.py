@@ -5,14 +5,17 @@ from __future__ import annotations
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import bag, catalog_of, rows_of, stated
+from tests.helpers import bag, catalog_of, publish, rows_of, stated
 from tests.shop import ECHO_VINYL, shop_feeds
 from waxledger.functions.values import in_seconds
+from waxledger.plans import load as load_module
 from waxledger.plans.load import DeliveryRefused, load, quarantined_rows, staging_table
 from waxledger.plans.normalize import normalize
 from waxledger.plans.opening import open_catalog
+from waxledger.plans.queries import load_wishlist
 from waxledger.plans.reconciliation import reconcile, table_sizes
 from waxledger.plans.validation import IntegrityError, publish_checked
 from waxledger.schema import FEEDS, TABLES
@@ -67,14 +70,16 @@ def test_source_ids_that_share_title_and_year_are_one_album(spark):
     assert bag(catalog.albums.where("release_year = 1971")) == bag(
         [("Echo", 1971, "cover", "Tribute"), ("Echo ", 1971, None, "The Zeds")]
     )
-    assert bag(catalog.tracks.where("album_title = 'Echo'").select("track_title", "duration")) == bag(
+    pooled = catalog.tracks.where("album_title = 'Echo'")
+    assert bag(pooled.select("track_title", "duration")) == bag(
         [("Intro", timedelta(seconds=62)), ("Bonus", timedelta(seconds=4561))]
     )
 
 
 def test_the_least_condition_wins_and_not_the_best(spark):
     copies = [("ann", "Echo", "1971", "+1971", "Here", "Vinyl", c) for c in ("M", "EX", None)]
-    assert bag(normalize(shop_feeds(spark, owned=copies)).owned) == bag([("ann", *ECHO_VINYL, "EX")])
+    catalog = normalize(shop_feeds(spark, owned=copies))
+    assert bag(catalog.owned) == bag([("ann", *ECHO_VINYL, "EX")])
 
 
 def test_a_strict_load_passes_over_skipped_rows(spark, store):
@@ -144,3 +149,27 @@ def test_a_broken_catalog_is_not_published(spark, store):
         "albums: foreign key to artists (1)",
     }
     assert store.latest_version() == 0
+
+
+def test_appended_rows_are_checked_against_the_stored_ones(spark, store):
+    publish(store, normalize(shop_feeds(spark)), ["artists", "albums"])
+    albums = [("Echo", 1971, None, "Solo"), (None, 1971, None, "Solo"), ("New", 0, None, "Nobody")]
+    draft = store.draft()
+    draft.append("albums", catalog_of(spark, albums=albums).albums)
+
+    with pytest.raises(IntegrityError) as error:
+        publish_checked(draft)
+    assert set(str(error.value).split("; ")) == {
+        "albums: primary key (1)",
+        "albums: required columns (1)",
+        "albums: foreign key to artists (1)",
+    }
+
+
+def test_a_large_table_is_written_sorted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(load_module, "SORT_FROM_FILES", 1)
+    [file] = load_wishlist(spark, odd_dir).inputFiles()
+
+    layout = ["user_name", "release_year", "album_title"]
+    expected = sorted(rows_of(stated(odd_dir, "catalog_wishlist").select(layout)))
+    assert rows_of(pq.read_table(file, columns=layout)) == expected

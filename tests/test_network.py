@@ -1,14 +1,17 @@
-"""The graph jobs on exchanges small enough to work out by hand."""
+"""The graph jobs, on exchanges worked out by hand and against brute force on supplied tables."""
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
 
-from tests.helpers import bag, exchange_of, feeds_of, rows_of
-from waxledger.network import collectors
+from tests import brute_force
+from tests.helpers import bag, exchange_of, feeds_of, rows_of, stated
+from waxledger.network import collectors, queries
 from waxledger.network.groups import linked_accounts
+from waxledger.reports.queries import USUAL
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +75,52 @@ def test_accounts_are_linked_through_chains_of_addresses(spark):
         [(user, "Zed", 3) for user in ("Zed", "bo", "cy")]
         + [(user, user, 1) for user in ("di", "ed", "flo", "gil")]
     )
+
+
+class SuppliedGraph:
+    """The graph of a landing folder. A user is the node (name,) and an album (title, year)."""
+
+    def __init__(self, data_dir: str):
+        self.full_names = {row[:1]: row[1] for row in rows_of(stated(data_dir, "catalog_users"))}
+        self.albums = [row[:2] for row in rows_of(stated(data_dir, "catalog_albums"))]
+        self.holdings = {(row[1:3], row[:1]) for row in rows_of(stated(data_dir, "shelves"))}
+        wishes = {(row[2:], row[:2]) for row in rows_of(stated(data_dir, "catalog_wishlist"))}
+        self.asks = wishes | self.holdings
+
+    def of_users(self, values: dict) -> dict:
+        return {node[0]: value for node, value in values.items() if node in self.full_names}
+
+
+@pytest.fixture(scope="module")
+def supplied(medium_dir) -> SuppliedGraph:
+    return SuppliedGraph(medium_dir)
+
+
+def test_reach_on_supplied_tables(spark, medium_dir, supplied):
+    starts = [user for user, name in supplied.full_names.items() if name == USUAL.wisher]
+    expected = supplied.of_users(brute_force.distances(supplied.asks, starts))
+    found = queries.trade_reach(spark, medium_dir)
+    assert bag(found) == bag((user, distance // 2) for user, distance in expected.items())
+
+
+def test_circles_on_supplied_tables(spark, medium_dir, supplied):
+    circles = [
+        supplied.of_users(dict.fromkeys(component))
+        for component in brute_force.strong_components(supplied.asks)
+    ]
+    assert bag(queries.trade_circles(spark, medium_dir)) == bag(
+        (user, min(circle), len(circle)) for circle in circles if len(circle) > 1 for user in circle
+    )
+
+
+def test_influence_on_supplied_tables(spark, medium_dir, supplied):
+    scores = brute_force.page_rank(supplied.asks, [*supplied.full_names, *supplied.albums], 20)
+    found = queries.collector_influence(spark, medium_dir)
+    assert dict(rows_of(found)) == pytest.approx(supplied.of_users(scores), rel=1e-9)
+
+
+def test_core_on_supplied_tables(spark, medium_dir, supplied):
+    shelf_sizes = supplied.of_users(Counter(user for _, user in supplied.holdings))
+    core = supplied.of_users(brute_force.core_degrees(supplied.holdings, k=5))
+    found = queries.collector_core(spark, medium_dir)
+    assert bag(found) == bag((user, shelf_sizes[user], degree) for user, degree in core.items())

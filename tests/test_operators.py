@@ -30,7 +30,8 @@ MANY_SLICES = {
 
 def skewed_rows(spark, n_rows):
     """Half of the rows have the key 0."""
-    return spark.range(0, n_rows, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    ids = spark.range(n_rows, numPartitions=8)
+    return ids.selectExpr("if(id % 2 = 0, 0, id) AS k", "xxhash64(id) AS v")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -42,9 +43,9 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, how):
         return joined.groupBy("k").max()
 
     with settings(spark, AS_IF_LARGE):
-        split, plain = summary(join_on(rows, parent, ["k"], how)), summary(rows.join(parent, "k", how))
+        split = summary(join_on(rows, parent, ["k"], how))
         assert "skew=true" in final_plan(split)
-        assert bag(split) == bag(plain)
+        assert bag(split) == bag(summary(rows.join(parent, "k", how)))
 
 
 def test_join_keys_of_different_types_are_refused(spark):
@@ -53,7 +54,8 @@ def test_join_keys_of_different_types_are_refused(spark):
 
 
 def test_a_null_key_matches_nothing(spark):
-    rows, other = frame(spark, [(1,), (2,), (None,)], "k int"), frame(spark, [(1,), (None,)], "k int")
+    rows = frame(spark, [(1,), (2,), (None,)], "k int")
+    other = frame(spark, [(1,), (None,)], "k int")
     flagged = flag_matches(rows, other, ["k"], "found")
     assert bag(flagged) == bag([(1, True), (2, False), (None, False)])
     assert bag(absent_from(rows, other, ["k"])) == bag([(2,), (None,)])
@@ -91,12 +93,13 @@ def test_top_ranks_agrees_with_a_rank_window(spark):
     random = Random(1)
     rows = [(random.randrange(4), random.randrange(9), n) for n in range(100)]
     scored = frame(spark, rows, "g int, score int, id int")
-    ranked = scored.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(-F.col("score"))))
+    ranked = scored.selectExpr("*", "rank() OVER (PARTITION BY g ORDER BY score DESC) AS rank")
     assert bag(top_ranks(scored, "score", ["g"], 6)) == bag(ranked.where("rank <= 6"))
 
 
 def test_first_n_limits_a_group_before_the_shuffle(spark):
-    assert "row_number(), 3, Partial" in final_plan(first_n(skewed_rows(spark, 50), ["k"], ["v"], 3))
+    plan = final_plan(first_n(skewed_rows(spark, 50), ["k"], ["v"], 3))
+    assert "row_number(), 3, Partial" in plan
 
 
 def test_numbering_across_tasks_agrees_with_row_number(spark):

@@ -37,7 +37,7 @@ def test_longest_albums_tie_and_unknown_years_take_no_part(spark):
 
 def test_titles_sort_by_code_point(spark):
     titles = ["B", "b", "á", "～", "\U0001f3b5"]
-    catalog = catalog_of(spark, tracks=[t for title in titles[::-1] for t in tracks(title, 1999, 1)])
+    catalog = catalog_of(spark, tracks=[tracks(title, 1999, 1)[0] for title in reversed(titles)])
     assert [row[0] for row in rows_of(albums.album_durations(catalog, 2000))] == titles
 
 

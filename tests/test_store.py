@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import bag, final_plan, frame
+from waxledger.runtime.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from waxledger.sources import store as store_module
-from waxledger.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 
 DDL = "k int, v string"
 TYPES = {"k": "int", "v": "string"}

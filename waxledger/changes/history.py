@@ -43,7 +43,7 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def daily_stock(history: DataFrame) -> DataFrame:
-    """For each day on which a version starts or ends: its ``net_change`` and closing ``n_copies``."""
+    """Per day on which a version starts or ends: its ``net_change`` and closing ``n_copies``."""
     starts = history.select(day_of(F.col("valid_from")).alias("day"), F.lit(1).alias("step"))
     ends = history.dropna(subset=["valid_to"]).select(day_of(F.col("valid_to")), F.lit(-1))
     days = starts.union(ends).groupBy("day").agg(F.sum("step").alias("net_change"))

@@ -20,7 +20,7 @@ from waxledger.plans.reconciliation import table_sizes
 from waxledger.plans.validation import IntegrityError, violations
 from waxledger.query_index import all_queries
 from waxledger.reports.suite import ReportParameters, load_and_report
-from waxledger.session import session_builder
+from waxledger.runtime.session import session_builder
 from waxledger.sources.feed_files import MalformedFeed, read_feeds
 from waxledger.sources.landing import landed_log, log_stream
 from waxledger.sources.store import Store

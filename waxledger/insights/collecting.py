@@ -10,8 +10,8 @@ from waxledger.operators.joins import join_on, stack
 from waxledger.plans.normalize import trimmed_genres
 from waxledger.reports.albums import edition_totals, playing_times, with_artist
 from waxledger.reports.collectors import shelves
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, ARTIST, USER
-from waxledger.sources.scratch import materialize
 
 
 def interests(catalog: Catalog) -> DataFrame:

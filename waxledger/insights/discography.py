@@ -13,7 +13,6 @@ from waxledger.plans.normalize import trimmed_genres
 from waxledger.reports.albums import edition_totals, track_totals
 from waxledger.reports.collectors import shelves
 from waxledger.schema import ALBUM, ARTIST
-from waxledger.sources.scratch import materialize
 
 
 def album_pages(catalog: Catalog) -> DataFrame:
@@ -62,7 +61,7 @@ def genre_charts(catalog: Catalog, places: int = 10) -> DataFrame:
     entries = join_on(trimmed_genres(catalog.genres), owners, ALBUM).withColumn(
         "decade", F.expr("release_year - release_year % 10")
     )
-    charts = top_ranks(materialize(entries), "n_owners", ["genre", "decade"], places)
+    charts = top_ranks(entries, "n_owners", ["genre", "decade"], places)
     return charts.select("genre", "decade", *ALBUM, "n_owners", "rank")
 
 

@@ -14,8 +14,8 @@ from waxledger.operators.joins import join_on, matching, stack
 from waxledger.plans.normalize import normalize
 from waxledger.plans.screening import BAD_PARENT, admit, screen
 from waxledger.reports.albums import with_artist
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, EDITION, FEEDS, USER
-from waxledger.sources.scratch import materialize
 
 
 def spelling_variants(catalog: Catalog) -> DataFrame:

@@ -14,8 +14,8 @@ from waxledger.catalog import Catalog
 from waxledger.learning.holdout import split_albums
 from waxledger.operators.joins import flag_matches, join_on, stack
 from waxledger.plans.normalize import trimmed_genres
+from waxledger.runtime.scratch import materialize, materialize_measuring
 from waxledger.schema import ALBUM
-from waxledger.sources.scratch import materialize, materialize_measuring
 
 # A clue's counts are blended with this many imaginary albums of average genre mix. Artists keep
 # to their genres, so one album says a lot; a word has to be seen often before it is believed.

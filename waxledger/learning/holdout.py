@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.numbering import number_rows
-from waxledger.sources.scratch import materialize
+from waxledger.runtime.scratch import materialize
 
 HOLD_OUT_ONE_IN = 5
 

@@ -10,8 +10,8 @@ from waxledger.network.exchange import ExchangeGraph
 from waxledger.operators.joins import flag_matches, join_on, spread, stack, unmatched
 from waxledger.operators.numbering import number_rows
 from waxledger.operators.ranking import first_n
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, USER
-from waxledger.sources.scratch import materialize
 from waxledger.trading.affinity import album_pairs
 
 _HOLDING = ["user", "album"]

@@ -17,8 +17,8 @@ from waxledger.catalog import Catalog
 from waxledger.functions.values import is_known
 from waxledger.learning.holdout import split_albums
 from waxledger.operators.joins import join_on, spread
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, ARTIST
-from waxledger.sources.scratch import materialize
 
 _FEATURES = [
     "guess",
@@ -44,7 +44,7 @@ def predict_release_years(catalog: Catalog) -> DataFrame:
     corrections = sorted_albums.where("training").groupBy("leaf").agg(F.median("label").alias("by"))
     estimate = F.round(F.col("guess") + F.coalesce("by", F.lit(0)))
     predicted = F.least(F.greatest(estimate, F.lit(earliest)), F.lit(latest)).cast("int")
-    return join_on(sorted_albums, corrections, ["leaf"], "left").select(
+    return join_on(sorted_albums, materialize(corrections), ["leaf"], "left").select(
         *ALBUM, "held_out", predicted.alias("predicted_year")
     )
 

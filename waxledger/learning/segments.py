@@ -12,8 +12,8 @@ from waxledger.insights.collecting import genre_counts
 from waxledger.operators.joins import join_on, spread
 from waxledger.operators.numbering import number_rows
 from waxledger.reports.collectors import shelves
+from waxledger.runtime.scratch import materialize, materialize_measuring
 from waxledger.schema import USER
-from waxledger.sources.scratch import materialize, materialize_measuring
 
 # Genres are free text. Beyond this many, the rarer ones share an axis with a commoner one while
 # the segments are learned, which bounds the size of the model. Distances use the true genres.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from waxledger.functions.text import comparable_email
 from waxledger.operators.graph import connected_components
 from waxledger.operators.joins import join_on
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import USER
-from waxledger.sources.scratch import materialize
 
 
 def name_groups(members: DataFrame, label: str, name: str, size: str) -> DataFrame:

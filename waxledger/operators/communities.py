@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import join_on, unmatched
-from waxledger.sources.scratch import materialize, materialize_measuring
+from waxledger.runtime.scratch import materialize, materialize_measuring
 
-# A community is a fragment of a larger one if their links to each other, beyond chance, come to
-# this share of its own. Merging on any gain in modularity would blur small, distinct communities.
+# A community is a fragment of a larger one if their links to each other come to this share of its
+# own, both beyond chance. Merging on any gain in modularity would blur distinct communities.
 _FRAGMENT_SHARE = 0.5
 
 
@@ -76,10 +76,11 @@ def _absorb_fragments(
 ) -> DataFrame:
     """The left nodes, with those of each fragment relabelled for the community it belongs to."""
     by_chance = f"small.lefts / {n_links} * large.rights + large.lefts / {n_links} * small.rights"
+    own_surplus = F.expr(f"small.inside - small.lefts / {n_links} * small.rights")
     hosts = materialize(
         _borders(links, left, right)
         .withColumn("surplus", F.col("count") - F.expr(by_chance))
-        .where(F.col("surplus") > _FRAGMENT_SHARE * F.col("small.inside"))
+        .where(F.col("surplus") > _FRAGMENT_SHARE * own_surplus)
         .groupBy(F.col("small.label").alias("label"))
         .agg(F.max_by("large.label", F.struct("surplus", "large.label")).alias("host"))
     )

@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.joins import join_on, matching, stack
-from waxledger.session import in_parallel
-from waxledger.sources.scratch import materialize, materialize_measuring
+from waxledger.operators.joins import join_on, matching, spread, stack
+from waxledger.runtime.scratch import materialize, materialize_measuring
+from waxledger.runtime.session import in_parallel
 
 BLOCK_EDGES = 20_000
 
@@ -34,9 +34,12 @@ class Adjacency:
         hubs = degrees.withColumn("n_blocks", F.ceil(F.col("degree") / BLOCK_EDGES))
         self._hubs, self._n_hubs = materialize_measuring(hubs.where("n_blocks > 1"), F.count("*"))
         self._key = ["node", "block"] if self._n_hubs else ["node"]
+
+        in_blocks = join_on(arcs, self._hubs, ["node"], "left").withColumn(
+            "block", F.expr("pmod(xxhash64(dst), coalesce(n_blocks, 1))")
+        )
         self._blocks = (
-            join_on(arcs, self._hubs, ["node"], "left")
-            .withColumn("block", F.expr("pmod(xxhash64(dst), coalesce(n_blocks, 1))"))
+            spread(in_blocks, self._key, at_most=arcs.count() // BLOCK_EDGES + 2)
             .groupBy(*self._key)
             .agg(
                 F.collect_list("dst").alias("targets"),
@@ -107,16 +110,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Nodes on no cycle may be absent. Every node learns the least tag upstream and downstream of it.
     Where the two agree, the node lies in that tag's component. No component spans two different
-    pairs of tags, so the edges between such nodes go, and the search is repeated on the rest.
+    pairs of tags, so the edges between such nodes go, and the rest is searched with new tags.
     """
     found = []
     while True:
         tags = _least_tags(edges)
-        found.append(tags.where("upstream = downstream"))
+        component = f"struct({len(found)} AS search, upstream AS tag) AS component"
+        found.append(tags.where("upstream = downstream").selectExpr("node", component))
         undecided = _edges_within(edges, tags.where("upstream != downstream"))
         edges, n_edges = materialize_measuring(without_loose_ends(undecided), F.count("*"))
         if not n_edges:
-            return stack(found).selectExpr("node", "upstream AS component")
+            return stack(found)
 
 
 def without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -198,7 +202,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link all lower neighbours of a node to the least of them instead."""
     least = links.groupBy("node").agg(F.min("lower").alias("least"))
     rewired = join_on(links, least, ["node"]).selectExpr(
-        "if(lower = least, node, lower) AS node", "least AS lower", "moved OR lower > least AS moved"
+        "if(lower = least, node, lower) AS node",
+        "least AS lower",
+        "moved OR lower > least AS moved",
     )
     return rewired.groupBy("node", "lower").agg(F.bool_or("moved").alias("moved"))
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.runtime.scratch import materialize
+
 TILE_ROWS = 256
 
 
@@ -44,13 +46,18 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
-def absent_from(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``unmatched`` for a small batch against a large table, both holding each key once.
+def narrowed(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
 
-    An anti-join cannot broadcast its left side. Looking the batch up first can, so the large
-    table is scanned but not shuffled.
+    An outer or anti-join cannot broadcast the side that it preserves, so looking a batch up in a
+    table would shuffle the table. Narrowing it first takes only a scan while the batch is small.
     """
-    return unmatched(few, matching(many, few, keys), keys)
+    return matching(many, few.select(*keys).distinct(), keys)
+
+
+def absent_from(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key a large table lacks. The batch is read twice."""
+    return unmatched(few, narrowed(many, few, keys), keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,12 +65,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Partition by the keys over all shuffle partitions, ahead of a step that multiplies rows.
 
-    Adaptive execution sizes partitions by their input and would hand that step to a few tasks.
+    Adaptive execution sizes partitions by their input and would hand that step to a few tasks. A
+    caller who knows that there is little work can ask for ``at_most`` so many partitions.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(available, at_most or available), *keys)
 
 
 def tiled_join(
@@ -74,18 +83,7 @@ def tiled_join(
     The matches of a large key are cut into tiles of about ``tile_rows`` by ``tile_rows`` distinct
     rows, and the tiles are spread over all tasks. Both inputs are read twice.
     """
-    sides = stack(
-        [left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left")]
-    )
-    grids = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_height"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_width"),
-        )
-        .where("_height > 1 OR _width > 1")
-        .selectExpr(*keys, "greatest(_height, 1) AS _height", "greatest(_width, 1) AS _width")
-    )
+    grids = materialize(_grids(left, right, keys, tile_rows))
     tile = [*keys, "_row", "_column"]
 
     def place(side: DataFrame, row: Column, column: Column) -> DataFrame:
@@ -97,6 +95,16 @@ def tiled_join(
     return left_tiles.join(right_tiles.hint("merge"), tile).drop("_row", "_column")
 
 
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """The ``_height`` and ``_width`` in tiles of the keys that need more than one."""
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"count_if(is_left) div {tile_rows} + 1 AS _height"),
+        F.expr(f"count_if(NOT is_left) div {tile_rows} + 1 AS _width"),
+    )
+    return grids.where("_height > 1 OR _width > 1")
+
+
 def _one_of(count: str, rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*rows.columns), count)
 

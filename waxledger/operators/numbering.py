@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import join_on
-from waxledger.sources.scratch import materialize
+from waxledger.runtime.scratch import materialize
 
 
 def with_sorted_ids(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
@@ -42,5 +42,5 @@ def number_across_slices(rows: DataFrame, per: Sequence[str], name: str) -> Data
     )
     rows_so_far = F.sum("_size").over(Window.partitionBy(*per).orderBy("_slice"))
     shifts = slices.select(*per, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
-    shifted = join_on(rows, shifts, [*per, "_slice"])
+    shifted = join_on(rows, materialize(shifts), [*per, "_slice"])
     return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_slice", "_serial", "_shift")

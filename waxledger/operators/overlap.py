@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from waxledger.operators.joins import join_on, matching, tiled_join
 from waxledger.operators.numbering import number_rows
 from waxledger.operators.ranking import first_n
-from waxledger.sources.scratch import materialize
+from waxledger.runtime.scratch import materialize
 
 
 def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
@@ -39,7 +39,7 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """All pairs of sets of ``min_size`` or more whose Jaccard ``similarity`` reaches a threshold."""
+    """All pairs of large enough sets whose Jaccard ``similarity`` reaches the threshold."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     sizes = members.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import join_on, matching
-from waxledger.sources.scratch import materialize
+from waxledger.runtime.scratch import materialize
 
 
 def keep_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +60,9 @@ def top_ranks(rows: DataFrame, metric: str, per: Sequence[str], n: int) -> DataF
     Ranks are worked out on the distinct values of the metric, so rows that tie never have to meet
     in one task, however many they are.
     """
+    rows = materialize(rows)
     levels = first_n(rows.groupBy(*per, metric).count(), per, [F.desc(metric)], n)
     at_or_above = F.sum("count").over(Window.partitionBy(*per).orderBy(F.desc(metric)))
     ranks = levels.withColumn("rank", (at_or_above - F.col("count") + 1).cast("int"))
-    return join_on(rows, ranks.where(F.col("rank") <= n).drop("count"), [*per, metric])
+    top_levels = materialize(ranks.where(F.col("rank") <= n).drop("count"))
+    return join_on(rows, top_levels, [*per, metric])

@@ -13,13 +13,17 @@ from waxledger.operators.joins import stack
 from waxledger.plans.normalize import build_table
 from waxledger.plans.screening import BAD_OUTCOMES, accepted, screen, set_aside
 from waxledger.plans.validation import publish_checked
+from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS, LOADED_TABLES, Feed, Table
-from waxledger.session import in_parallel
 from waxledger.sources.store import Draft, Snapshot, Store
 
 # Parents come before their children. The feeds of one wave are loaded side by side.
 LOAD_WAVES = (("albums", "users"), ("editions",), ("owned", "tracks", "wishlist"))
 
+# The tables of a feed with this many staged files are written sorted. That costs one shuffle, but
+# filters on a user or year then skip files, and sums per user or album mostly end before theirs.
+SORT_FROM_FILES = 64
+
 
 class DeliveryRefused(RuntimeError):
     """A strict load met bad rows and published nothing. ``bad_rows`` lists them."""
@@ -77,11 +81,13 @@ def load_feed(
     draft: Draft, feed: Feed, raw: DataFrame, parents: Catalog, tables: Iterable[Table]
 ) -> None:
     """Screen one feed once, and write from it both its quarantine and the given tables."""
+    is_large = len(raw.inputFiles()) >= SORT_FROM_FILES
     screened = screen(feed, raw, parents).persist()
     outputs = {quarantine_table(feed.name): set_aside(feed, screened)}
     for table in tables:
         draft.create(table.name, table.types)
-        outputs[table.name] = build_table(table, accepted(screened), parents)
+        rows = build_table(table, accepted(screened), parents)
+        outputs[table.name] = rows.orderBy(*table.layout) if is_large else rows
     try:
         in_parallel(draft.store.spark, lambda name: draft.replace(name, outputs[name]), outputs)
     finally:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.catalog import Catalog
 from waxledger.plans.normalize import normalize
+from waxledger.runtime.session import in_parallel
 from waxledger.schema import TABLES
-from waxledger.session import in_parallel
 from waxledger.sources.landing import LandedFeeds
 from waxledger.sources.store import Store
 

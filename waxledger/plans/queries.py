@@ -13,11 +13,11 @@ from waxledger.plans.load import load, load_feed, quarantined_rows
 from waxledger.plans.normalize import normalize, trimmed_genres
 from waxledger.plans.opening import open_catalog, working_copy
 from waxledger.plans.reconciliation import dry_run, reconcile, table_sizes
+from waxledger.runtime.scratch import scratch_path
 from waxledger.schema import FEEDS, INSERT, SECRET, TABLES, UPDATE, USER
 from waxledger.sources.feed_files import read_feed, write_feed
 from waxledger.sources.feed_lines import judge_lines, public_fields
 from waxledger.sources.landing import LandedFeeds, landed_log
-from waxledger.sources.scratch import scratch_path
 from waxledger.sources.store import Store
 
 TRACK_FILE_HEADER = ["id", "name", "length"]

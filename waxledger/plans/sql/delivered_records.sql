@@ -23,5 +23,6 @@ FROM (
     WHERE line_no > 1
 )
 JOIN (
-    VALUES ('albums', 8), ('tracks', 3), ('editions', 4), ('users', 4), ('owned', 7), ('wishlist', 3)
+    VALUES
+        ('albums', 8), ('tracks', 3), ('editions', 4), ('users', 4), ('owned', 7), ('wishlist', 3)
 ) AS layouts (feed, n_fields) USING (feed)

@@ -1 +1 @@
-"""The standing reports on albums and collections, and the job that loads feeds and delivers them."""
+"""The standing reports on albums and collections, and the job that delivers them."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.catalog import Catalog
@@ -16,12 +16,13 @@ from waxledger.functions.values import is_known, known_year, rounded_mean
 from waxledger.operators.joins import join_on, matching
 from waxledger.operators.ranking import top_rows
 from waxledger.reports.albums import edition_totals, playing_times, with_artist
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, ARTIST, EDITION, USER
 
 
 def of_person(rows: DataFrame, catalog: Catalog, full_name: str) -> DataFrame:
     """The rows of all users with exactly this full name."""
-    return matching(rows, catalog.users.where(F.col("full_name") == full_name), USER)
+    return matching(rows, _people(catalog, F.col("full_name") == full_name), USER)
 
 
 def shelves(catalog: Catalog) -> DataFrame:
@@ -39,7 +40,7 @@ def owned_by_format(catalog: Catalog, full_name: str, format_name: str) -> DataF
 
 def owned_by_condition(catalog: Catalog, name_like: str, conditions: Sequence[str]) -> DataFrame:
     """Copies in certain conditions, both years known, of people whose name fits a LIKE pattern."""
-    people = catalog.users.where(F.col("full_name").like(name_like)).select(*USER, "full_name")
+    people = _people(catalog, F.col("full_name").like(name_like))
     copies = catalog.owned.where(
         F.col("condition").isin(*conditions) & is_known() & is_known("edition_year")
     )
@@ -101,3 +102,12 @@ def top_collectors(catalog: Catalog) -> DataFrame:
     """The users who own the most copies, all of them if they tie."""
     sizes = catalog.owned.groupBy(*USER).agg(F.count("*").alias("n_editions"))
     return top_rows(sizes, "n_editions")
+
+
+def _people(catalog: Catalog, is_meant: Column) -> DataFrame:
+    """The users who are asked about.
+
+    They are stored first. Otherwise Spark takes them to be as many as all users, and starts to
+    shuffle every copy and wish before it finds out that it could have broadcast them.
+    """
+    return materialize(catalog.users.where(is_meant).select(*USER, "full_name"))

@@ -12,7 +12,7 @@ from waxledger.operators.joins import stack
 from waxledger.plans.load import draft_load
 from waxledger.plans.validation import publish_checked
 from waxledger.reports import albums, collectors
-from waxledger.session import in_parallel
+from waxledger.runtime.session import in_parallel
 from waxledger.sources.feed_files import read_feeds
 from waxledger.sources.store import Store
 

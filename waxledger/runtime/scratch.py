@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from waxledger.sources.folder import Folder
+from waxledger.runtime.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -64,6 +64,12 @@ class Table:
     def columns(self) -> list[str]:
         return [*self.key, *self.values]
 
+    @property
+    def layout(self) -> list[str]:
+        """The key in the order in which a large table is sorted: by user, then year, then title."""
+        leading = [column for column in (*USER, *reversed(ALBUM)) if column in self.key]
+        return [*leading, *[column for column in self.key if column not in leading]]
+
     @property
     def types(self) -> dict[str, str]:
         return {column: _COLUMN_TYPES.get(column, "string") for column in self.columns}

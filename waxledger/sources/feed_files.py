@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from waxledger.functions import delimited
 from waxledger.operators.joins import join_on, unmatched
 from waxledger.operators.numbering import number_across_slices, number_rows
+from waxledger.runtime.scratch import materialize, materialize_measuring
+from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS
-from waxledger.session import in_parallel
-from waxledger.sources.scratch import materialize, materialize_measuring
 
 _LINE = ["file", "line_no"]
 
@@ -112,7 +112,4 @@ def _refuse_any(malformed: DataFrame) -> None:
 def _split_into_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     without_line_end = F.expr(r"if(endswith(text, char(13)), left(text, length(text) - 1), text)")
     split = records.select(delimited.split_record(without_line_end).alias("fields"))
-    fields = F.col("fields")
-    return split.select(
-        *[delimited.field_value(fields[index]).alias(name) for index, name in enumerate(columns)]
-    )
+    return split.select(*delimited.named_values(F.col("fields"), columns))

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from waxledger.catalog import Catalog
 from waxledger.operators.joins import unmatched
 from waxledger.operators.ranking import keep_latest
-from waxledger.sources.folder import Folder
-from waxledger.sources.scratch import scratch_path
+from waxledger.runtime.folder import Folder
+from waxledger.runtime.scratch import scratch_path
 
 MAX_PATCHES = 16
 
@@ -148,6 +148,13 @@ class Draft(Snapshot):
     def changed_tables(self) -> list[str]:
         return [name for name, table in self.tables.items() if table != self.base.tables.get(name)]
 
+    def appended_rows(self, name: str) -> DataFrame | None:
+        """The rows that the draft added to a published table, or None if it did more than add."""
+        old, new = self.base.tables.get(name), self.tables[name]
+        if old is None or new.patches != old.patches or not set(old.folders) <= set(new.folders):
+            return None
+        return self.store.read_folders(new.folders[len(old.folders) :], new.types)
+
     def create(self, name: str, types: Mapping[str, str]) -> None:
         """Add an empty table with these column types, unless the table exists."""
         self.tables.setdefault(name, StoredTable(dict(types)))

@@ -9,8 +9,8 @@ from waxledger.changes.merge import merge_changes
 from waxledger.functions.delimited import FIELD_COUNT, OK, OPEN_QUOTE
 from waxledger.plans.deliveries import LINE_QUARANTINE
 from waxledger.plans.load import staging_table
+from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS
-from waxledger.session import in_parallel
 from waxledger.sources.feed_lines import delivered_rows, judge_lines, malformed_lines
 from waxledger.sources.store import Draft, Snapshot
 from waxledger.streaming.job import StreamJob

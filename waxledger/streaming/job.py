@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from waxledger.sources.scratch import materialized
+from waxledger.runtime.scratch import materialized
 from waxledger.sources.store import Draft, Snapshot, Store
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.clock import day_of, week_start
-from waxledger.operators.joins import flag_matches, join_on, matching
+from waxledger.operators.joins import flag_matches, join_on, narrowed
 from waxledger.operators.ranking import first_n
 from waxledger.schema import ALBUM, INSERT, USER, WISH
 from waxledger.sources.store import Draft
@@ -26,7 +26,7 @@ def wish_alerts(changes: DataFrame) -> StreamJob:
     )
 
     def alert(draft: Draft, batch: DataFrame) -> None:
-        wishes = matching(draft.read("wishlist"), batch.select(*ALBUM).distinct(), ALBUM)
+        wishes = narrowed(draft.read("wishlist"), batch, ALBUM)
         demand = wishes.groupBy(*ALBUM).count()
         wanted = flag_matches(join_on(batch, demand, ALBUM), wishes, WISH, "own_wish")
         alerts = wanted.withColumn("n_wishers", F.expr("count - int(own_wish)"))

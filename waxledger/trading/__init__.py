@@ -1 +1 @@
-"""Matching collectors: offers, partners, swaps, swap rings, and shelves that resemble each other."""
+"""Matching collectors: offers, partners, swaps, swap rings and similar shelves."""
