@@ -11,6 +11,7 @@ from tests.shop import ECHO_CD, ECHO_VINYL, shop_feeds
 from waxledger.audit.entries import AUDIT, audit_since
 from waxledger.changes.history import as_of, copy_versions
 from waxledger.changes.merge import apply_changes, change_quarantine_table, with_last_change
+from waxledger.plans.load import load
 from waxledger.plans.normalize import normalize
 
 MAY = datetime(2025, 5, 1)
@@ -52,6 +53,12 @@ def test_applying_a_log_again_changes_neither_table_nor_quarantine(spark, shop):
         )
 
 
+def test_a_log_applies_afresh_after_a_full_load(spark, shop):
+    apply(spark, shop, change(1, 1, "DELETE"))
+    assert load(shop_feeds(spark), shop).read("owned").count() == 1
+    assert apply(spark, shop, change(1, 1, "DELETE")).read("owned").isEmpty()
+
+
 def test_collections_can_be_read_as_of_any_time(spark):
     regraded, sold = change(3, 2, "UPDATE", condition="G"), change(2, 4, "DELETE")
     log = log_of(spark, "collection_changes", [regraded, sold, change(1, 6, "INSERT")])

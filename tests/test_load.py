@@ -97,7 +97,7 @@ def test_a_strict_load_refuses_everything_and_lists_all_bad_rows(spark, store):
     with pytest.raises(DeliveryRefused) as refusal:
         load(feeds, store, strict=True)
 
-    assert store.snapshot().tables == {}
+    assert [entry.name for entry in Path(store.root).iterdir()] == ["refused_rows"]
     assert bag(refusal.value.bad_rows) == bag(
         [
             ("users", "bad_null", ("Di Dale", "di", None)),

@@ -87,3 +87,6 @@ def test_feed_files_become_reports_or_nothing_is_published(spark, store, odd_dir
     for _, report, _ in rows_of(summary):
         statement = report.removeprefix("report_").replace("longest_album", "longest_albums")
         assert bag(store.snapshot().read(report)) == bag(stated(odd_dir, statement))
+
+    load_and_report(spark, feed_folder, store.root, replace(USUAL, owner="Nobody"))
+    assert store.snapshot().read("report_owned_by_format").isEmpty()

@@ -21,7 +21,7 @@ def audited_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change log and the user deliveries to a temporary copy, and audit the effect."""
     store = working_copy(spark, data_dir, ["users", "albums", "editions", "owned", "wishlist"])
     loaded = store.snapshot()
-    # The log goes first, so that it is judged against the users as they were loaded.
+    # The log goes first, so that it is screened against the users as they were loaded.
     apply_changes(store, landed_log(spark, data_dir, "collection_changes"))
     upsert_users(store, landed_log(spark, data_dir, "feed_lines"))
     return audit_since(store, loaded, MAINTENANCE_ACTOR, MAINTENANCE_TIME).read(AUDIT)

@@ -21,7 +21,11 @@ _GENRE_PUNCTUATION = "[]&/'"
 
 def to_int(text: Column) -> Column:
     """ASCII digits with an optional sign and white space around, as a 32-bit integer."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    number = text.try_cast("int")
+    # The cast alone would also pass over control characters. Four digits leave no room for any,
+    # which spares nearly every year the pattern.
+    is_plain_year = (F.octet_length(text) == 4) & (number >= 1000)
+    return F.when(is_plain_year | text.rlike(_INTEGER_TEXT), number)
 
 
 def duration_parts(text: Column) -> tuple[Column, Column]:

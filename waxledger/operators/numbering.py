@@ -40,6 +40,7 @@ def number_across_slices(rows: DataFrame, per: Sequence[str], name: str) -> Data
     slices = rows.groupBy(*per, "_slice").agg(
         F.count("*").alias("_size"), F.max("_serial").alias("_last")
     )
+    # The window holds one row per slice, not per row.
     rows_so_far = F.sum("_size").over(Window.partitionBy(*per).orderBy("_slice"))
     shifts = slices.select(*per, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
     shifted = join_on(rows, materialize(shifts), [*per, "_slice"])

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger import __version__
 from waxledger.catalog import Catalog
 from waxledger.operators.joins import stack
-from waxledger.plans.normalize import build_table
+from waxledger.plans.normalize import build_table, normalize
 from waxledger.plans.screening import BAD_OUTCOMES, accepted, screen, set_aside
 from waxledger.plans.validation import publish_checked
+from waxledger.runtime.scratch import materialize
 from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS, LOADED_TABLES, Feed, Table
+from waxledger.sources.ledger import drop_ledgers
 from waxledger.sources.store import Draft, Snapshot, Store
 
 # Parents come before their children. The feeds of one wave are loaded side by side.
@@ -51,34 +54,40 @@ def tables_of(feed: Feed) -> list[Table]:
 def load(feeds: Mapping[str, DataFrame], store: Store, strict: bool = False) -> Snapshot:
     """Replace the store's catalog with the one that the six feeds describe.
 
-    Bad rows are quarantined, or with ``strict`` raise ``DeliveryRefused``. Readers see all of the
-    new tables or none. A load that was stopped goes on where it was when it is given the same
-    feeds again, and repeating a finished one changes nothing.
+    Bad rows are quarantined, or with ``strict`` raise ``DeliveryRefused`` before any table is
+    written. Readers see all of the new tables or none. A load that was stopped goes on where it
+    was when it is given the same feeds again, and repeating a finished one changes nothing.
     """
     return publish_checked(draft_load(feeds, store, strict))
 
 
 def draft_load(feeds: Mapping[str, DataFrame], store: Store, strict: bool = False) -> Draft:
     """All of ``load`` but the publishing, for jobs that add more tables to the same version."""
-    draft = store.draft(resume_key=_fingerprint(feeds))
+    if strict:
+        _refuse_bad_rows(feeds, store)
+    draft, resume_key = store.draft(), _fingerprint(feeds)
+    drop_ledgers(draft)
 
     def stage(name: str) -> None:
-        draft.replace(staging_table(name), feeds[name].select(*FEEDS[name].columns))
+        draft.replace(staging_table(name), feeds[name].select(*FEEDS[name].columns), resume_key)
 
     def load_staged(name: str) -> None:
-        feed = FEEDS[name]
-        load_feed(draft, feed, draft.read(staging_table(name)), draft.catalog(), tables_of(feed))
+        feed, staged = FEEDS[name], draft.read(staging_table(name))
+        load_feed(draft, feed, staged, draft.catalog(), tables_of(feed), resume_key)
 
     in_parallel(store.spark, stage, FEEDS)
     for wave in LOAD_WAVES:
         in_parallel(store.spark, load_staged, wave)
-    if strict:
-        _refuse_bad_rows(draft)
     return draft
 
 
 def load_feed(
-    draft: Draft, feed: Feed, raw: DataFrame, parents: Catalog, tables: Iterable[Table]
+    draft: Draft,
+    feed: Feed,
+    raw: DataFrame,
+    parents: Catalog,
+    tables: Iterable[Table],
+    resume_key: str | None = None,
 ) -> None:
     """Screen one feed once, and write from it both its quarantine and the given tables."""
     is_large = len(raw.inputFiles()) >= SORT_FROM_FILES
@@ -89,32 +98,36 @@ def load_feed(
         rows = build_table(table, accepted(screened), parents)
         outputs[table.name] = rows.orderBy(*table.layout) if is_large else rows
     try:
-        in_parallel(draft.store.spark, lambda name: draft.replace(name, outputs[name]), outputs)
+        in_parallel(
+            draft.store.spark, lambda name: draft.replace(name, outputs[name], resume_key), outputs
+        )
     finally:
         screened.unpersist()
 
 
 def quarantined_rows(snapshot: Snapshot) -> DataFrame:
     """The quarantines of all feeds as one list of ``feed``, ``outcome`` and ``fields``."""
+    return _as_one_list(lambda feed: snapshot.read(quarantine_table(feed.name)))
+
+
+def _as_one_list(quarantine_of: Callable[[Feed], DataFrame]) -> DataFrame:
     return stack(
-        snapshot.read(quarantine_table(name)).select(
-            "feed", "outcome", F.array(*feed.public).alias("fields")
-        )
-        for name, feed in FEEDS.items()
+        quarantine_of(feed).select("feed", "outcome", F.array(*feed.public).alias("fields"))
+        for feed in FEEDS.values()
     )
 
 
-def _refuse_bad_rows(draft: Draft) -> None:
-    bad_rows = quarantined_rows(draft).where(F.col("outcome").isin(BAD_OUTCOMES))
+def _refuse_bad_rows(feeds: Mapping[str, DataFrame], store: Store) -> None:
+    parents = normalize(feeds)
+    rejected = _as_one_list(lambda feed: set_aside(feed, screen(feed, feeds[feed.name], parents)))
+    bad_rows = materialize(rejected.where(F.col("outcome").isin(BAD_OUTCOMES)))
     if not bad_rows.isEmpty():
-        store = draft.store
         folder = store.write_folder("refused_rows", bad_rows, "attempt")
-        listed = store.read_folders([folder], dict(bad_rows.dtypes))
-        raise DeliveryRefused(listed, f"{store.root}/{folder}")
+        raise DeliveryRefused(bad_rows, f"{store.root}/{folder}")
 
 
 def _fingerprint(feeds: Mapping[str, DataFrame]) -> str:
-    """A digest of the feeds' rows that ignores their order, so that a restart knows its input."""
+    """A digest of the feeds' rows, whatever their order, and of the version of the load rules."""
     hashed = stack(
         feeds[name].select(
             F.lit(name).alias("feed"),
@@ -125,4 +138,4 @@ def _fingerprint(feeds: Mapping[str, DataFrame]) -> str:
     )
     sums = hashed.groupBy("feed").agg(F.count("*"), F.sum(F.col("row_hash").cast("decimal(38)")))
     per_feed = sorted(tuple(row) for row in sums.collect())
-    return hashlib.sha256(repr(per_feed).encode()).hexdigest()[:24]
+    return hashlib.sha256(repr((__version__, per_feed)).encode()).hexdigest()[:24]

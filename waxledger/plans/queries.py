@@ -16,7 +16,7 @@ from waxledger.plans.reconciliation import dry_run, reconcile, table_sizes
 from waxledger.runtime.scratch import scratch_path
 from waxledger.schema import FEEDS, INSERT, SECRET, TABLES, UPDATE, USER
 from waxledger.sources.feed_files import read_feed, write_feed
-from waxledger.sources.feed_lines import judge_lines, public_fields
+from waxledger.sources.feed_lines import parse_lines, public_fields
 from waxledger.sources.landing import LandedFeeds, landed_log
 from waxledger.sources.store import Store
 
@@ -32,7 +32,7 @@ def exported_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line split into its fields, or flagged as malformed."""
-    return public_fields(judge_lines(landed_log(spark, data_dir, "feed_lines")))
+    return public_fields(parse_lines(landed_log(spark, data_dir, "feed_lines")))
 
 
 def load_artists(spark: SparkSession, data_dir: str) -> DataFrame:

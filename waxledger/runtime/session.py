@@ -35,6 +35,7 @@ def local_builder(cores: int, memory: str = "8g") -> SparkSession.Builder:
     """A builder for a session on this machine, sized for development data."""
     local_settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.files.openCostInBytes": "256k",
         "spark.buffer.pageSize": "4m",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from waxledger.functions import delimited
 from waxledger.operators.joins import join_on, unmatched
 from waxledger.operators.numbering import number_across_slices, number_rows
+from waxledger.runtime.folder import Folder
 from waxledger.runtime.scratch import materialize, materialize_measuring
 from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS
@@ -48,7 +49,8 @@ def write_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str
 def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a feed file, or a folder of them, into text columns that bind by position.
 
-    Headers are skipped unread. Raises ``MalformedFeed`` if any other record is malformed.
+    Headers are skipped unread. Raises ``MalformedFeed`` if any other record is malformed. The
+    files are read at once and their lines stored, because a second scan might split them anew.
     """
     status = delimited.record_status(delimited.split_record(F.col("text")), len(columns))
     lines = spark.read.text(path, lineSep="\n").selectExpr(
@@ -70,10 +72,11 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
 
 
 def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read the six feeds, each from a file ``NAME.csv`` or a subfolder ``NAME``."""
+    """Read the six feeds, each from a subfolder ``NAME`` or else a file ``NAME.csv``."""
 
     def read(name: str) -> DataFrame:
-        return read_feed(spark, f"{folder}/{{{name},{name}.csv}}", FEEDS[name].columns)
+        entry = name if Folder(spark, folder).has(name) else f"{name}.csv"
+        return read_feed(spark, f"{folder}/{entry}", FEEDS[name].columns)
 
     return dict(zip(FEEDS, in_parallel(spark, read, FEEDS)))
 

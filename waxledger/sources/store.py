@@ -8,10 +8,11 @@ versions stay readable.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import count
 from uuid import uuid4
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.catalog import Catalog
-from waxledger.operators.joins import unmatched
+from waxledger.operators.joins import absent_from, unmatched
 from waxledger.operators.ranking import keep_latest
 from waxledger.runtime.folder import Folder
 from waxledger.runtime.scratch import scratch_path
@@ -71,13 +72,9 @@ class Store:
         tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
         return Snapshot(self, version, tables, listing["marks"])
 
-    def draft(self, resume_key: str | None = None) -> Draft:
-        """Start the next version from the newest one.
-
-        Drafts with the same ``resume_key`` promise to replace tables with the same rows, so a
-        table that an earlier one finished is not computed again.
-        """
-        return Draft(self.snapshot(), resume_key)
+    def draft(self) -> Draft:
+        """Start the next version from the newest one."""
+        return Draft(self.snapshot())
 
     def write_folder(self, table: str, rows: DataFrame, prefix: str) -> str:
         """Write rows to a new folder of the table and return its path below the root."""
@@ -100,7 +97,7 @@ class Store:
 
     def record(self, snapshot: Snapshot) -> None:
         """Make a version visible. Raises ``FileExistsError`` if another job got there first."""
-        tables = {name: asdict(table) for name, table in snapshot.tables.items()}
+        tables = {name: dataclasses.asdict(table) for name, table in snapshot.tables.items()}
         listing = json.dumps({"tables": tables, "marks": snapshot.marks}, indent=1)
         self._versions.write_new(f"{snapshot.version}.json", listing)
 
@@ -139,10 +136,9 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is out."""
 
-    def __init__(self, base: Snapshot, resume_key: str | None):
+    def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version + 1, dict(base.tables), dict(base.marks))
         self.base = base
-        self._resume_key = resume_key
 
     @property
     def changed_tables(self) -> list[str]:
@@ -159,12 +155,19 @@ class Draft(Snapshot):
         """Add an empty table with these column types, unless the table exists."""
         self.tables.setdefault(name, StoredTable(dict(types)))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version. Its files stay, for the earlier ones."""
+        del self.tables[name]
+
+    def replace(self, name: str, rows: DataFrame, resume_key: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Calls with the same ``resume_key`` promise the same rows, so if an earlier run has written
+        them completely, they are not computed again.
+        """
         rows = self._fit(name, rows)
-        key = self._resume_key
-        finished = key and self.store.finished_folder(name, key)
-        folder = finished or self.store.write_folder(name, rows, key or "all")
+        finished = resume_key and self.store.finished_folder(name, resume_key)
+        folder = finished or self.store.write_folder(name, rows, resume_key or "all")
         self.tables[name] = StoredTable(self.tables[name].types, [folder])
         return self.read(name)
 
@@ -175,9 +178,14 @@ class Draft(Snapshot):
             self.compact(name)
         table = self.tables[name]
         folder = self.store.write_folder(name, rows, "added")
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
+        self.tables[name] = dataclasses.replace(table, folders=[*table.folders, folder])
         return self.store.read_folders([folder], table.types)
 
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add those ``rows`` whose key the table lacks, so that a repeat adds nothing."""
+        self.create(name, dict(rows.dtypes))
+        self.append(name, absent_from(rows, self.read(name), key))
+
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Upsert one row per key, or delete the key where the column ``deleted`` is true.
 
@@ -188,7 +196,7 @@ class Draft(Snapshot):
         table = self.tables[name]
         numbered = patch.withColumn("patch_no", F.lit(len(table.patches)))
         patches = [*table.patches, self.store.write_folder(name, numbered, "patch")]
-        self.tables[name] = replace(table, patches=patches, key=list(key))
+        self.tables[name] = dataclasses.replace(table, patches=patches, key=list(key))
         if len(patches) >= MAX_PATCHES:
             self.compact(name)
 
@@ -199,7 +207,7 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         """Show all of the draft's tables to readers at once. An unchanged draft adds no version."""
-        if not self.changed_tables and self.marks == self.base.marks:
+        if (self.tables, self.marks) == (self.base.tables, self.base.marks):
             return self.base
         published = Snapshot(self.store, self.version, dict(self.tables), dict(self.marks))
         self.store.record(published)

@@ -32,12 +32,12 @@ def audit_trail(changes: DataFrame) -> StreamJob:
         append_entries(draft, AUDIT_TRAIL, batch.where("reason IS NULL"), number)
         draft.append(TRAIL_QUARANTINE, batch.where("reason IS NOT NULL"))
 
-    judged = entries.dropDuplicates(["change_id"]).withColumn("reason", refusal_reason())
+    screened = entries.dropDuplicates(["change_id"]).withColumn("reason", refusal_reason())
     tables = {
         AUDIT_TRAIL: {"audit_id": "bigint", **dict(entries.dtypes)},
-        TRAIL_QUARANTINE: dict(judged.dtypes),
+        TRAIL_QUARANTINE: dict(screened.dtypes),
     }
-    return StreamJob(AUDIT_TRAIL, judged, append, tables)
+    return StreamJob(AUDIT_TRAIL, screened, append, tables)
 
 
 def hourly_counts(entries: DataFrame) -> StreamJob:

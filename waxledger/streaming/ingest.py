@@ -11,7 +11,7 @@ from waxledger.plans.deliveries import LINE_QUARANTINE
 from waxledger.plans.load import staging_table
 from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS
-from waxledger.sources.feed_lines import delivered_rows, judge_lines, malformed_lines
+from waxledger.sources.feed_lines import delivered_rows, parse_lines, malformed_lines
 from waxledger.sources.store import Draft, Snapshot
 from waxledger.streaming.job import StreamJob
 
@@ -24,13 +24,13 @@ _COUNTED_STATUSES = {"n_staged": OK, "n_open_quote": OPEN_QUOTE, "n_field_count"
 def feed_ingest(lines: DataFrame) -> StreamJob:
     """Append well-formed lines to their feed's staging table and malformed ones to a quarantine."""
 
-    def stage(draft: Draft, judged: DataFrame) -> None:
-        outputs = _ingest_outputs(judged)
+    def stage(draft: Draft, parsed: DataFrame) -> None:
+        outputs = _ingest_outputs(parsed)
         in_parallel(draft.store.spark, lambda name: draft.append(name, outputs[name]), outputs)
 
-    judged_lines = judge_lines(lines)
-    tables = {name: dict(rows.dtypes) for name, rows in _ingest_outputs(judged_lines).items()}
-    return StreamJob("feed_ingest", judged_lines, stage, tables)
+    parsed_lines = parse_lines(lines)
+    tables = {name: dict(rows.dtypes) for name, rows in _ingest_outputs(parsed_lines).items()}
+    return StreamJob("feed_ingest", parsed_lines, stage, tables)
 
 
 def ingested_files(snapshot: Snapshot) -> DataFrame:
@@ -51,10 +51,10 @@ def owned_merge(changes: DataFrame) -> StreamJob:
     return StreamJob("owned_merge", changes.where("table_name = 'owned'"), merge, tables={})
 
 
-def _ingest_outputs(judged: DataFrame) -> dict[str, DataFrame]:
+def _ingest_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     staged = {
-        staging_table(name): delivered_rows(judged, feed).select(*feed.columns)
+        staging_table(name): delivered_rows(parsed, feed).select(*feed.columns)
         for name, feed in FEEDS.items()
     }
-    tallies = judged.groupBy(*_FILE, "status").count()
-    return {**staged, LINE_QUARANTINE: malformed_lines(judged), INGESTED_LINES: tallies}
+    tallies = parsed.groupBy(*_FILE, "status").count()
+    return {**staged, LINE_QUARANTINE: malformed_lines(parsed), INGESTED_LINES: tallies}
