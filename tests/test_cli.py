@@ -19,15 +19,20 @@ def write_csv_feeds(folder, feeds) -> str:
     return str(folder)
 
 
-def test_load_stream_apply_and_query(spark, store, tmp_path):
-    feeds = write_csv_feeds(tmp_path / "feeds", CLEAN_FEEDS)
+def test_load_stream_apply_and_query(spark, store, tmp_path, capsys):
+    files = {name.replace("tracks", "songs"): rows for name, rows in CLEAN_FEEDS.items()}
+    feeds = write_csv_feeds(tmp_path / "feeds", files)
     purchase = (1, datetime(2025, 1, 1), "ann", "owned", "INSERT", "ann", *ECHO_CD, "M")
     rename = (1, "users", "UPDATE", "ann", *[None] * 4, "anna", *[None] * 4)
     logs = {"collection_changes": [purchase], "key_requests": [rename]}
     folders = ["--landing", write_landing(tmp_path / "landing", logs), "--store", store.root]
     output = str(tmp_path / "output")
 
-    main(["load", "--strict", "--feeds", feeds, "--store", store.root])
+    main(["load", "--strict", "--feeds", feeds, "--tracks-file=songs.csv", "--store", store.root])
+    main(["show", "users", "--store", store.root])
+    shown = capsys.readouterr().out
+    assert "Ann Ash" in shown and "pw-" not in shown
+
     main(["stream", "owned-merge", *folders])
     main(["compact", "--store", store.root])
     assert not store.snapshot().tables["owned"].patches

@@ -8,7 +8,8 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.helpers import bag, catalog_of, exchange_of, rows_of, stated
+from tests.helpers import bag, catalog_of, exchange_of, final_plan, rows_of, stated
+from waxledger.plans.opening import working_copy
 from waxledger.reports import albums, collectors
 from waxledger.reports.queries import USUAL
 from waxledger.reports.suite import load_and_report
@@ -74,6 +75,17 @@ def test_top_collectors_tie(spark):
     assert bag(collectors.top_collectors(catalog)) == bag([("ann", 2), ("bo", 2)])
 
 
+def test_reports_on_stored_tables_filter_in_the_scan(spark, odd_dir):
+    catalog = working_copy(spark, odd_dir, ["users", "owned", "tracks"]).snapshot().catalog()
+
+    plan = final_plan(collectors.owned_by_format(catalog, USUAL.owner, "Vinyl"))
+    assert "EqualTo(format,Vinyl)" in plan
+    assert "ShuffleQueryStage" not in plan
+    plan = final_plan(albums.album_durations(catalog, 2000))
+    assert "LessThan(release_year,2000)" in plan
+    assert "track_title" not in plan
+
+
 def test_feed_files_become_reports_or_nothing_is_published(spark, store, odd_dir, tmp_path):
     feed_folder = str(tmp_path / "feeds")
     write_feeds(spark, LandedFeeds(spark, odd_dir), feed_folder)

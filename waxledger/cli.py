@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import MISSING, fields
 from datetime import datetime
 from functools import partial
 
@@ -21,6 +22,7 @@ from waxledger.plans.validation import IntegrityError, violations
 from waxledger.query_index import all_queries
 from waxledger.reports.suite import ReportParameters, load_and_report
 from waxledger.runtime.session import session_builder
+from waxledger.schema import FEEDS, SECRET
 from waxledger.sources.feed_files import MalformedFeed, read_feeds
 from waxledger.sources.landing import landed_log, log_stream
 from waxledger.sources.store import Store
@@ -66,12 +68,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    table_sizes(load(read_feeds(spark, args.feeds), Store(spark, args.store), args.strict)).show()
+    feeds = read_feeds(spark, args.feeds, _file_names(args))
+    table_sizes(load(feeds, Store(spark, args.store), args.strict)).show()
 
 
 def _load_and_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    parameters = ReportParameters(args.owner, args.wisher, args.name_like)
-    load_and_report(spark, args.feeds, args.store, parameters, args.strict).show(truncate=False)
+    asked = ReportParameters(*[getattr(args, field.name) for field in fields(ReportParameters)])
+    summary = load_and_report(spark, args.feeds, args.store, asked, args.strict, _file_names(args))
+    summary.show(truncate=False)
+
+
+def _file_names(args: argparse.Namespace) -> dict[str, str]:
+    given = {feed: getattr(args, f"{feed}_file") for feed in FEEDS}
+    return {feed: name for feed, name in given.items() if name}
 
 
 def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +101,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"caught up at version {job.catch_up(store).version}")
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    snapshot = Store(spark, args.store).snapshot(args.version)
+    if args.table:
+        snapshot.read(args.table).drop(SECRET).show(truncate=60)
+    else:
+        print(*sorted(snapshot.tables), sep="\n")
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     broken = violations(Store(spark, args.store).snapshot().catalog()).collect()
     if broken:
@@ -130,11 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     reporting = command(
         "load-and-report", _load_and_report, "load, and publish the reports too", "feeds", "store"
     )
-    for subparser in (loading, reporting):
-        subparser.add_argument("--strict", action="store_true", help="fail on any bad row")
-    reporting.add_argument("--owner", required=True, help="full name of the collector reported on")
-    reporting.add_argument("--wisher", required=True, help="full name of their trading partner")
-    reporting.add_argument("--name-like", required=True, help="LIKE pattern for full names")
+    _add_load_options(loading)
+    _add_load_options(reporting)
+    _add_report_options(reporting)
 
     applying = command("apply", _apply, "apply a landed log to the catalog", "landing", "store")
     applying.add_argument("job", choices=_MAINTENANCE_JOBS)
@@ -144,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAM_JOBS)
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    showing = command("show", _show, "show a stored table, or list them all", "store")
+    showing.add_argument("table", nargs="?")
+    showing.add_argument("--version", type=int, help="look at an earlier version of the store")
     command("check", _check, "check the stored catalog's constraints", "store")
     command("compact", _compact, "rewrite tables that lie in many pieces", "store")
 
@@ -153,3 +171,21 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the ready-made queries")
     return parser
+
+
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on any bad row")
+    for feed in FEEDS:
+        parser.add_argument(f"--{feed}-file", metavar="NAME", help=f"instead of {feed}.csv")
+
+
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("reports", ReportParameters.__doc__)
+    for field in fields(ReportParameters):
+        flag = "--" + field.name.replace("_", "-")
+        if field.default is MISSING:
+            options.add_argument(flag, required=True)
+        elif isinstance(field.default, tuple):
+            options.add_argument(flag, default=field.default, nargs="+")
+        else:
+            options.add_argument(flag, default=field.default, type=type(field.default))

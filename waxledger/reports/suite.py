@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from waxledger.sources.store import Store
 
 @dataclass(frozen=True)
 class ReportParameters:
-    """Whom and what the reports are about. ``owner`` and ``wisher`` are exact full names."""
+    """Whom and what the reports are about. Owner and wisher are exact full names."""
 
     owner: str
     wisher: str
@@ -64,13 +65,15 @@ def load_and_report(
     output_folder: str,
     parameters: ReportParameters,
     strict: bool = False,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load feed files and answer the standing reports from the stored tables.
 
     Every report becomes a table of the store at ``output_folder``. Catalog and reports are
     published together, or not at all. Returns ``report_no``, ``report`` and ``n_rows``.
     """
-    draft = draft_load(read_feeds(spark, feed_folder), Store(spark, output_folder), strict)
+    feeds = read_feeds(spark, feed_folder, file_names)
+    draft = draft_load(feeds, Store(spark, output_folder), strict)
     reports = standing_reports(draft.catalog(), parameters)
     in_parallel(spark, lambda name: draft.replace(name, reports[name]), reports)
     published = publish_checked(draft)

@@ -71,11 +71,17 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     return _split_into_columns(records.where("line_no > 1"), columns)
 
 
-def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Read the six feeds, each from a subfolder ``NAME`` or else a file ``NAME.csv``."""
+def read_feeds(
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Read the six feeds of a folder.
+
+    A feed is the entry that ``file_names`` gives for it, a subfolder ``NAME`` or a ``NAME.csv``.
+    """
 
     def read(name: str) -> DataFrame:
-        entry = name if Folder(spark, folder).has(name) else f"{name}.csv"
+        usual = name if Folder(spark, folder).has(name) else f"{name}.csv"
+        entry = (file_names or {}).get(name, usual)
         return read_feed(spark, f"{folder}/{entry}", FEEDS[name].columns)
 
     return dict(zip(FEEDS, in_parallel(spark, read, FEEDS)))
