@@ -13,7 +13,9 @@ from waxledger.runtime.scratch import materialize
 TILE_ROWS = 256
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on shared columns so that Spark can split a hot key of ``left`` over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from the join's

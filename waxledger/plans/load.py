@@ -23,8 +23,8 @@ from waxledger.sources.store import Draft, Snapshot, Store
 # Parents come before their children. The feeds of one wave are loaded side by side.
 LOAD_WAVES = (("albums", "users"), ("editions",), ("owned", "tracks", "wishlist"))
 
-# The tables of a feed with this many staged files are written sorted. That costs one shuffle, but
-# filters on a user or year then skip files, and sums per user or album mostly end before theirs.
+# The tables of a feed with this many staged files are written sorted. That costs a shuffle, but
+# later filters on a user or year skip files, and sums per user or album have little to shuffle.
 SORT_FROM_FILES = 64
 
 
