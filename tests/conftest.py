@@ -11,6 +11,8 @@ from waxledger.sources.store import Store
 
 FOR_TINY_JOBS = {
     "spark.sql.shuffle.partitions": "2",
+    "spark.default.parallelism": "2",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.crossJoin.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     # The JVM's optimising compiler would cost more time than it saves.

@@ -52,23 +52,23 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     Headers are skipped unread. Raises ``MalformedFeed`` if any other record is malformed. The
     files are read at once and their lines stored, because a second scan might split them anew.
     """
-    status = delimited.record_status(delimited.split_record(F.col("text")), len(columns))
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS _slice",
         "monotonically_increasing_id() AS _serial",
         "value AS text",
     )
+    written = [f"field_{index}" for index in range(len(columns))]
     is_malformed = F.col("status") != delimited.OK
-    lines, n_doubtful = materialize_measuring(
-        lines.withColumn("status", status), F.count_if(is_malformed)
-    )
+    lines, n_doubtful = materialize_measuring(_split(lines, written), F.count_if(is_malformed))
     records = number_across_slices(lines, ["file"], "line_no")
     if n_doubtful:
-        whole, joined = _rejoin_broken_records(records)
-        records = whole.unionByName(joined.withColumn("status", status))
+        records = _rejoin_broken_records(records, written)
         _refuse_any(records.where("line_no > 1").where(is_malformed))
-    return _split_into_columns(records.where("line_no > 1"), columns)
+
+    # A carriage return outside quotes at the end of a record belongs to its line end.
+    fields = [*map(F.col, written[:-1]), F.rtrim(written[-1], F.lit("\r"))]
+    return records.where("line_no > 1").select(*map(delimited.field_value, fields)).toDF(*columns)
 
 
 def read_feeds(
@@ -87,10 +87,21 @@ def read_feeds(
     return dict(zip(FEEDS, in_parallel(spark, read, FEEDS)))
 
 
-def _rejoin_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines that are whole records, and the records put together from the other lines.
+def _split(records: DataFrame, written: Sequence[str]) -> DataFrame:
+    """Add ``status`` and the fields as written. ``text`` is kept only where it is malformed."""
+    fields = {name: F.get("fields", index) for index, name in enumerate(written)}
+    return (
+        records.withColumn("fields", delimited.split_record(F.col("text")))
+        .withColumns({"status": delimited.record_status(F.col("fields"), len(written)), **fields})
+        .withColumn("text", F.when(F.col("status") != delimited.OK, F.col("text")))
+        .drop("fields")
+    )
+
 
-    Within a file, lines with an odd number of quotes alternately open and close a broken record.
+def _rejoin_broken_records(lines: DataFrame, written: Sequence[str]) -> DataFrame:
+    """Replace the lines of each record that holds line breaks with that record.
+
+    Within a file, lines with an odd number of quotes alternately open and close such a record.
     """
     odd_lines = lines.where(F.col("status") == delimited.OPEN_QUOTE).select(*_LINE)
     spans = (
@@ -101,14 +112,15 @@ def _rejoin_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = materialize(
         spans.select("file", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    text = F.coalesce("text", F.concat_ws(delimited.SEPARATOR, *written)).alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))
     joined = (
         join_on(lines, pieces, _LINE)
         .groupBy("file", "first")
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
         .withColumnRenamed("first", "line_no")
     )
-    return unmatched(lines, pieces, _LINE), materialize(joined)
+    return unmatched(lines, pieces, _LINE).unionByName(materialize(_split(joined, written)))
 
 
 def _refuse_any(malformed: DataFrame) -> None:
@@ -116,9 +128,3 @@ def _refuse_any(malformed: DataFrame) -> None:
     first = malformed.select(*_LINE, "status").orderBy(*_LINE).first()
     if first:
         raise MalformedFeed(f"{first.file}, line {first.line_no}: {first.status}")
-
-
-def _split_into_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    without_line_end = F.expr(r"if(endswith(text, char(13)), left(text, length(text) - 1), text)")
-    split = records.select(delimited.split_record(without_line_end).alias("fields"))
-    return split.select(*delimited.named_values(F.col("fields"), columns))
