@@ -17,7 +17,7 @@ from waxledger.plans.normalize import normalize
 from waxledger.plans.opening import open_catalog
 from waxledger.plans.queries import load_wishlist
 from waxledger.plans.reconciliation import reconcile, table_sizes
-from waxledger.plans.validation import IntegrityError, publish_checked
+from waxledger.plans.validation import IntegrityError, publish_checked, violations
 from waxledger.schema import FEEDS, TABLES
 from waxledger.sources.landing import LandedFeeds
 from waxledger.sources.store import Store
@@ -151,6 +151,21 @@ def test_a_broken_catalog_is_not_published(spark, store):
     assert store.latest_version() == 0
 
 
+def test_each_foreign_key_is_checked_on_its_own(spark):
+    catalog = catalog_of(
+        spark,
+        users=[("ann", "Ann Ash", "", "")],
+        owned=[("ann", *ECHO_VINYL, None), ("ghost", *ECHO_VINYL, None)],
+        wishlist=[("Echo", 1971, "ann"), ("Drift", 1999, None)],
+    )
+    assert dict(rows_of(violations(catalog))) == {
+        "owned: foreign key to users": 1,
+        "owned: foreign key to editions": 1,
+        "wishlist: foreign key to albums": 2,
+        "wishlist: required columns": 1,
+    }
+
+
 def test_appended_rows_are_checked_against_the_stored_ones(spark, store):
     publish(store, normalize(shop_feeds(spark)), ["artists", "albums"])
     albums = [("Echo", 1971, None, "Solo"), (None, 1971, None, "Solo"), ("New", 0, None, "Nobody")]

@@ -182,3 +182,13 @@ LOG_SCHEMAS = {
         "changed_at timestamp_ntz"
     ),
 }
+
+
+def children_of(table: str) -> list[ForeignKey]:
+    """The foreign keys that point at a table."""
+    return [link for link in FOREIGN_KEYS if link.parent == table]
+
+
+def parents_of(table: str) -> list[ForeignKey]:
+    """The foreign keys that a table holds."""
+    return [link for link in FOREIGN_KEYS if link.child == table]
