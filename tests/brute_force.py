@@ -18,7 +18,7 @@ def strong_components(edges) -> set[frozenset]:
     """The components of more than one node."""
     components = set()
     while edges:
-        start, _ = min(edges)
+        start, _ = next(iter(edges))
         upstream = distances({(dst, src) for src, dst in edges}, [start])
         component = frozenset(distances(edges, [start]).keys() & upstream.keys())
         components.add(component)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tests import brute_force
-from tests.helpers import bag, exchange_of, feeds_of, rows_of, stated
+from tests.helpers import bag, exchange_of, feeds_of, rows_of, run_sql, stated
 from waxledger.network import collectors, queries
 from waxledger.network.groups import linked_accounts
 from waxledger.reports.queries import USUAL
@@ -77,6 +77,20 @@ def test_accounts_are_linked_through_chains_of_addresses(spark):
     )
 
 
+def test_linked_accounts_on_supplied_tables(spark, medium_dir):
+    accounts = rows_of(run_sql(medium_dir, "SELECT user_name, email FROM raw_users"))
+    names = {name for name, _ in accounts if name is not None}
+    addresses = [(name, (email or "").strip(" ").lower()) for name, email in accounts]
+    links = {(name, (email,)) for name, email in addresses if name in names and email}
+    both_ways = links | {link[::-1] for link in links}
+
+    expected = {name: (name, name, 1) for name in names}
+    for component in brute_force.strong_components(both_ways):
+        group = component & names
+        expected.update({name: (name, min(group), len(group)) for name in group})
+    assert bag(queries.linked_accounts(spark, medium_dir)) == bag(expected.values())
+
+
 class SuppliedGraph:
     """The graph of a landing folder. A user is the node (name,) and an album (title, year)."""
 
