@@ -12,6 +12,9 @@ from waxledger.runtime.scratch import materialize
 
 TILE_ROWS = 256
 
+# A table of a few numbers per row takes about 50 MB as a broadcast of this many rows.
+BROADCAST_ROWS = 1_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -62,6 +65,11 @@ def absent_from(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFra
     return unmatched(few, narrowed(many, few, keys), keys)
 
 
+def broadcast_if_few(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
+    """A join side of known size, to be broadcast if it is small and shuffled otherwise."""
+    return F.broadcast(narrow_rows) if n_rows <= BROADCAST_ROWS else narrow_rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and missing ones left null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
