@@ -9,14 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.operators.joins import broadcast_if_few
 from waxledger.runtime.scratch import materialize, materialize_measuring
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
-# A table of a few numbers per row takes about 50 MB as a broadcast of this many rows.
-BROADCAST_ROWS = 1_000_000
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,8 +59,7 @@ def stored_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any
 
 def lookup(rows: DataFrame) -> DataFrame:
     """Store narrow rows for a join with texts: broadcast if they are few, shuffled otherwise."""
-    table, n_rows = stored_measuring(rows, F.count("*"))
-    return F.broadcast(table) if n_rows <= BROADCAST_ROWS else table
+    return broadcast_if_few(*stored_measuring(rows, F.count("*")))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
