@@ -53,8 +53,8 @@ def possibly_shared(rows: DataFrame, width: int) -> DataFrame:
 def _parcels(chunk: pa.RecordBatch, width: int, n_lanes: int) -> pa.RecordBatch:
     """A chunk's runs as one row per lane. A run's hash gives both its lane and its fingerprint.
 
-    A run that is frequent in the chunk sends only its first occurrence to its own lane. All its
-    occurrences meet in another lane, which differs from chunk to chunk.
+    A run that is frequent and shared within the chunk sends only its first occurrence to its own
+    lane. All its occurrences meet in another lane, which differs from chunk to chunk.
     """
     words = Words.of(chunk["text"])
     owners, starts = words.windows(width)
@@ -62,6 +62,7 @@ def _parcels(chunk: pa.RecordBatch, width: int, n_lanes: int) -> pa.RecordBatch:
     hashes = window_hashes(words.hashes(), starts, width)
 
     hot = _frequent(hashes)
+    hot = hot[_in_several_documents(np.cumsum(run_starts(hashes[hot])), doc_ids[hot])]
     opens = run_starts(hashes[hot])
     envoys = hot[opens]
     routes = np.concatenate([hashes, hashes[envoys]])
