@@ -51,6 +51,7 @@ _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word
 _NAMING = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_OFF = re.compile(r"<[A-Za-z/!?]")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
@@ -146,6 +147,9 @@ class _Reader(HTMLParser):
             self._link_chars += len(data) * self._in_link
 
     def close(self) -> None:
+        """End the page. A tag or comment that was cut off is no text."""
+        if _CUT_OFF.match(self.rawdata):
+            self.reset()
         super().close()
         self._end_block()
 

@@ -21,8 +21,10 @@ def node_features(forest: Forest) -> np.ndarray:
 
     own_chars = np.array([len(text) for text in forest.texts])
     own_stops = np.array([text.count(".") + text.count(",") for text in forest.texts])
-    own_prose = (own_chars - forest.link_chars) * is_kind["paragraph"][parents]
-    chars, prose = np.maximum(tree.below(own_chars), 1), tree.below(own_prose)
+    unlinked = own_chars - forest.link_chars
+    chars = np.maximum(tree.below(own_chars), 1)
+    prose = tree.below(unlinked * is_kind["paragraph"][parents])
+    in_children = np.bincount(parents[parents], unlinked, len(parents))
     n_blocks, n_titles = tree.below(is_kind["text"]), tree.below(is_kind["title"])
     titles_before, chars_before = bounds_of(is_kind["title"])[:-1], bounds_of(own_chars)[:-1]
     subtree = [
@@ -31,6 +33,7 @@ def node_features(forest: Forest) -> np.ndarray:
         n_titles,
         chars / tree.below(np.ones_like(kinds)),
         chars / chars[page],
+        in_children / chars[page],
         prose / chars,
         prose / np.maximum(prose[page], 1),
         tree.below(forest.link_chars) / chars,
@@ -48,6 +51,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # A wrapper around the title may be named after what else it holds, as in "with-sidebar".
     ancestors = [
         tree.above(is_unwanted & (n_titles == 0)),
+        tree.above(in_children) / chars[page],
         tree.above(has_hint["content"]),
         tree.above(has_hint["header"]),
         *[tree.above(is_kind[name]) for name in ("article", "header", "furniture", "form")],
