@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waxledger.llm.arrays import as_blobs, chunks, from_blobs
@@ -114,28 +114,29 @@ def _shared_buckets(sketches: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Add each member's ``block``. Documents with the same least pivot become neighbours."""
+    """Add each member's ``block``, by the weight of all documents before it.
+
+    Documents with the same least pivot are neighbours. They are sorted into slices of equal size,
+    and blocks run on across slices, so that more partitions do not make more tiles.
+    """
     documents = members.groupBy("doc_id", "component").agg(
         F.min("pivot").alias("anchor"),
         F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
     )
     order = ["anchor", "component", "doc_id"]
+    sliced = stored(documents.orderBy(*order).withColumn("slice", F.spark_partition_id()))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Name each block after its first document."""
-        block, room = None, 0
-        for batch in batches:
-            blocks = []
-            for doc_id, weight in zip(batch["doc_id"].to_pylist(), batch["weight"].to_pylist()):
-                if weight > room:
-                    block, room = doc_id, block_shingles
-                room -= weight
-                blocks.append(block)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "block": pa.array(blocks, "int64")})
-
-    in_order = documents.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = lookup(in_order.mapInArrow(cut, "doc_id long, block long"))
-    return join_on(members, blocks, ["doc_id"])
+    def weight_before(window: WindowSpec) -> Column:
+        return F.sum("weight").over(window) - F.col("weight")
+
+    slices = sliced.groupBy("slice").agg(F.sum("weight").alias("weight"))
+    offsets = slices.select("slice", weight_before(Window.orderBy("slice")).alias("offset"))
+    blocks = (
+        sliced.withColumn("within", weight_before(Window.partitionBy("slice").orderBy(*order)))
+        .join(offsets, "slice")
+        .selectExpr("doc_id", f"(offset + within) div {block_shingles} AS block")
+    )
+    return join_on(members, lookup(blocks), ["doc_id"])
 
 
 def _seats_beside_pivots(members: DataFrame) -> DataFrame:
