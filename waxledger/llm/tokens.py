@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,11 @@ from waxledger.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 
 # What a worker remembers takes about 40 bytes per word.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_PROBE = " Any  words,\ton\ntwo lines. It's 12 3 "
+_PROBE = " Any  words,\ton\ntwo lines. It's 12 3 UNHEARDof qzxw. "
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -51,9 +51,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space leaves no trace in it.
+    """A tokenizer with two shortcuts, each used only if it gives the same ids on a probe.
 
-    Tokenizers that encode white space, such as byte-level ones, are given whole texts.
+    If white space leaves no trace in the ids, each distinct word is encoded only once. If the
+    tokenizer does no more to a plain ASCII word than lower it and split off its full stop or comma,
+    such words go straight to its model. Byte-level tokenizers, for example, are given whole texts.
     """
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
@@ -61,46 +63,73 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._capacity = remembered_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        whole, by_word = self._encode_texts([_PROBE]), self._encode_words(_PROBE.split())
-        self._ignores_space = whole.flatten().equals(by_word.flatten())
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added])
+        words, expected = pa.array(probe.split()), self._encode_texts([probe]).flatten()
+        self._ignores_space = self._encode_words(words).flatten().equals(expected)
+        self._knows_plain_words = self._encode_mostly_plain(words).flatten().equals(expected)
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between them."""
         if self._ignores_space:
             words = Words.of(batch.cast(pa.string()))
-            lists, bounds = self._recall(words.vocabulary).take(words.codes), words.bounds
+            lists = _spelled_out(words, self._recall(words.vocabulary))
         else:
-            lists, bounds = self._encode_texts(batch.to_pylist()), np.arange(len(batch) + 1)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds]
+            lists = self._encode_texts(batch.to_pylist())
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of distinct words. New words are remembered while there is room."""
         found_at = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(found_at >= 0)
         places = np.full(len(vocabulary), -1)
-        places[found_at[known]] = known
+        places[found_at[known]] = np.arange(len(known))
         is_new = places < 0
         new_words = vocabulary.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
-        ids = pa.concat_arrays([self._ids, new_ids])
-        if len(ids) <= self._capacity:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, lengths = [], np.zeros(len(words), np.int64)
+        places[is_new] = len(known) + np.arange(len(new_words))
+        encode = self._encode_mostly_plain if self._knows_plain_words else self._encode_words
+        new_ids = encode(new_words)
+        if len(self._words) < self._capacity:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([self._ids.take(known), new_ids]).take(places)
+
+    def _encode_mostly_plain(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words, "^[A-Za-z]+[.,]?$"))
+        plain = pc.ascii_lower(words.filter(is_plain))
+        for mark in ".,":
+            plain = pc.replace_substring(plain, mark, f" {mark}")
+        pieces, cut = Words.of(plain), self._tokenizer.model.tokenize
+        ids = _id_lists([token.id for token in cut(text)] for text in np.asarray(pieces.vocabulary))
+        lists = [_spelled_out(pieces, ids), self._encode_words(words.filter(~is_plain))]
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, lengths = array("I"), np.zeros(len(words), np.int64)
         for start in range(0, len(words), _WORDS_PER_CALL):
-            part = words[start : start + _WORDS_PER_CALL]
+            part = np.asarray(words[start : start + _WORDS_PER_CALL]).tolist()
             encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
+            ids.extend(encoding.ids)
             word_of_token = np.array(encoding.word_ids, np.int64)
             lengths[start : start + len(part)] = np.bincount(word_of_token, minlength=len(part))
         return as_lists(np.array(ids, np.uint32), bounds_of(lengths))
 
     def _encode_texts(self, batch: list[str]) -> pa.Array:
-        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return as_lists(ids, bounds_of(np.array([len(each) for each in lists])))
+        encode = self._tokenizer.encode
+        return _id_lists(encode(text, add_special_tokens=False).ids for text in batch)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for own in lists:
+        ids.extend(own)
+        bounds.append(len(ids))
+    return as_lists(np.array(ids, np.uint32), np.array(bounds))
+
+
+def _spelled_out(words: Words, vocabulary_ids: pa.Array) -> pa.Array:
+    """The ids of each text, from those of each distinct word."""
+    by_word = vocabulary_ids.take(words.codes)
+    return as_lists(by_word.flatten(), by_word.offsets.to_numpy()[words.bounds])
