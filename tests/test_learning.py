@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import islice
 from random import Random
 from statistics import mean, median
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, catalog_of, exchange_of, rows_of, stated
 from waxledger.catalog import Catalog
-from waxledger.learning import queries, segments
+from waxledger.learning import queries
 from waxledger.learning.genre import predict_genres
 from waxledger.learning.recommendations import recommend_albums
 from waxledger.learning.release_year import predict_release_years
+from waxledger.learning.segments import collector_segments
 from waxledger.plans.opening import open_catalog
 from waxledger.schema import ALBUM
 
@@ -107,11 +109,20 @@ def test_segments_are_tight_and_settled(spark, medium_dir):
     assert (distances <= nearest + 1e-9).mean() > 0.98
 
 
-def test_distances_stay_exact_when_genres_share_axes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_AXES", 3)
+def test_distances_are_exact_on_odd_rows(spark, odd_dir):
     check_segments(queries.collector_segments(spark, odd_dir), odd_dir)
 
 
+def test_tastes_stay_apart_among_more_than_a_thousand_genres(spark):
+    """Each user has one album, with the two genres of their scene and one of its own."""
+    owned = [(f"u{n}", f"t{n}", 0, "CD", 0, "", None) for n in range(1200)]
+    genres = [(f"t{n}", 0, g) for n in range(1200) for g in (f"a{n % 4}", f"b{n % 4}", f"own{n}")]
+    result = collector_segments(catalog_of(spark, owned=owned, genres=genres), n_segments=4)
+
+    assert len({(int(user[1:]) % 4, segment) for user, _, segment, _ in rows_of(result)}) == 4
+    assert result.select("segment").distinct().count() == 4
+
+
 def suggestions_by_user(result) -> dict[str, list[str]]:
     """Assert that ranks count from 1 and scores never rise; return the titles in rank order."""
     lists = defaultdict(list)
@@ -140,7 +151,21 @@ def test_suggestions_find_hidden_albums_better_than_the_chart(spark):
     assert suggestions_by_user(recommend_albums(exchange_of(spark, shelves, {}))) == suggested
 
 
-def test_without_neighbours_everyone_gets_the_most_owned_albums_they_lack(spark):
+def test_suggestions_beat_the_chart_on_supplied_tables(spark, medium_dir):
+    holdings = {(row[0], row[1:3]) for row in rows_of(stated(medium_dir, "shelves"))}
+    wishes = {(row[2], row[:2]) for row in rows_of(stated(medium_dir, "catalog_wishlist"))}
+    n_owners = Counter(album for _, album in holdings)
+    chart = sorted(n_owners, key=lambda album: (-n_owners[album], album))
+    n_chart_hits = 0
+    for user in {user for user, _ in holdings}:
+        lacking = ((user, album) for album in chart if (user, album) not in holdings)
+        n_chart_hits += len(wishes.intersection(islice(lacking, 10)))
+
+    n_hits = queries.recommended_albums(spark, medium_dir).where("wished").count()
+    assert n_hits > 1.25 * n_chart_hits
+
+
+def test_without_a_like_community_everyone_gets_the_most_owned_albums_they_lack(spark):
     shelves = {"dealer": "ABCDEFGHIJKL", "ann": "LLZ", "all": "ABCDEFGHIJKLZ"}
     result = recommend_albums(exchange_of(spark, shelves, {"bo": "Q"}))
     assert suggestions_by_user(result) == {"dealer": ["Z"], "ann": list("ABCDEFGHIJ")}

@@ -1,4 +1,9 @@
-"""Album suggestions from item-to-item nearest neighbours, learned from collections alone."""
+"""Album suggestions from a block model of all collections.
+
+Collectors are grouped into communities of overlapping shelves. The model's estimate that someone
+wants an album is the share of their community that owns it. Fitting and ranking both take work in
+proportion to the holdings: no two albums of a shelf are ever paired.
+"""
 
 from __future__ import annotations
 
@@ -7,76 +12,74 @@ from pyspark.sql import functions as F
 
 from waxledger.catalog import Catalog
 from waxledger.network.exchange import ExchangeGraph
+from waxledger.operators.communities import find_communities
 from waxledger.operators.joins import flag_matches, join_on, spread, stack, unmatched
 from waxledger.operators.numbering import number_rows
 from waxledger.operators.ranking import first_n
 from waxledger.runtime.scratch import materialize
+from waxledger.runtime.session import side_by_side
 from waxledger.schema import ALBUM, USER
-from waxledger.trading.affinity import album_pairs
 
 _HOLDING = ["user", "album"]
 
-# Imaginary owners who have nothing else; they keep a rare album from implying too much.
-_SHRINKAGE = 10
 # A long run of chart places is produced in pieces of this length, by different tasks.
 _PLACES_PER_PIECE = 10_000
 
 
-def recommend_albums(
-    catalog: Catalog, n_suggestions: int = 10, n_neighbours: int = 15, min_owners: int = 4
-) -> DataFrame:
+def recommend_albums(catalog: Catalog, n_suggestions: int = 10) -> DataFrame:
     """Ranked suggestions for everyone who owns something, among the albums that others own.
 
-    An album scores, for each album on the shelf that it is a neighbour of, the share of that
-    album's owners who have both. Users with too few such albums get the most owned ones as well,
-    at score 0. ``wished`` measures the result against the wishlist and has no part in it.
+    These are exactly the best-scoring albums that the user lacks. Ties go to the album with the
+    most owners on the whole exchange, also at score 0, where nobody in the community has it.
+    ``wished`` measures the result against the wishlist and has no part in it.
     """
     graph = ExchangeGraph(catalog)
-    neighbours = _neighbours(graph, n_neighbours, min_owners)
-    scores = (
-        join_on(graph.holdings, neighbours, ["album"])
-        .groupBy("user", F.col("neighbour").alias("album"))
-        .agg(F.round(F.sum("confidence"), 9).alias("score"))
+    holdings = graph.holdings
+    popularity = holdings.groupBy("album").agg((-F.count("*")).alias("obscurity"))
+    members, overall = side_by_side(
+        holdings.sparkSession,
+        lambda: find_communities(holdings.selectExpr("user AS left", "album AS right"))[0],
+        lambda: materialize(number_rows(popularity, ["obscurity", "album"], "place")),
     )
-    unowned = unmatched(scores, graph.holdings, _HOLDING)
-    personal = materialize(first_n(unowned, ["user"], [F.desc("score"), "album"], n_suggestions))
+    members = members.selectExpr("left AS user", "label", f"degree + {n_suggestions} AS depth")
+    charts = _community_charts(holdings, members, overall.drop("place"))
+    best_first = [F.desc("score"), "obscurity", "album"]
 
-    served = personal.where(F.col("rank") == n_suggestions)
-    popular = _popular_unowned(graph.holdings, served, n_suggestions)
+    own = _unowned_leaders(members, charts, ["label"], holdings)
+    personal = materialize(first_n(own, ["user"], best_first, n_suggestions))
+    unserved = unmatched(members, personal.where(F.col("rank") == n_suggestions), ["user"])
     candidates = (
-        stack([personal, popular])
-        .groupBy(*_HOLDING)
-        .agg(F.expr("coalesce(max(score), 0) AS score"), F.min("place").alias("place"))
+        stack([personal, _unowned_leaders(unserved, overall, [], holdings)])
+        .groupBy(*_HOLDING, "obscurity")
+        .agg(F.expr("coalesce(max(score), 0) AS score"))
     )
-    best = first_n(candidates, ["user"], [F.desc("score"), "place", "album"], n_suggestions)
+    best = first_n(candidates, ["user"], best_first, n_suggestions)
     tested = flag_matches(best, graph.wishes, _HOLDING, "wished")
     named = graph.with_album_key(graph.with_user_name(tested, "user"), "album")
     return named.select(*USER, "rank", *ALBUM, "score", "wished")
 
 
-def _neighbours(graph: ExchangeGraph, n_neighbours: int, min_owners: int) -> DataFrame:
-    """The model: for each ``album``, the albums that its owners most often have too."""
-    rules = (
-        album_pairs(graph, min_owners)
-        .selectExpr("n_both", "stack(2, a, b, n_a, b, a, n_b) AS (album, neighbour, n_owners)")
-        .selectExpr("album", "neighbour", f"n_both / (n_owners + {_SHRINKAGE}) AS confidence")
+def _community_charts(holdings: DataFrame, members: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The model: each community's albums with their ``score``, and their ``place`` by it."""
+    owners = join_on(holdings, members, ["user"]).groupBy("label", "album").count()
+    sizes = members.groupBy("label").agg(F.count("*").alias("n_members"))
+    scored = join_on(join_on(owners, sizes, ["label"]), popularity, ["album"]).selectExpr(
+        "label", "album", "obscurity", "count / n_members AS score", "-count AS rarity"
     )
-    nearest = first_n(rules, ["album"], [F.desc("confidence"), "neighbour"], n_neighbours)
-    return materialize(nearest.drop("rank"))
+    return number_rows(scored, ["rarity", "obscurity", "album"], "place", per=["label"])
 
 
-def _popular_unowned(holdings: DataFrame, served: DataFrame, n_wanted: int) -> DataFrame:
-    """For users not yet served: albums they lack, with their ``place`` among the most owned.
+def _unowned_leaders(
+    users: DataFrame, charts: DataFrame, chart_key: list[str], holdings: DataFrame
+) -> DataFrame:
+    """The albums that each user lacks among the first ``depth`` places of their chart.
 
-    Someone with ``n`` albums lacks at least ``n_wanted`` of the first ``n + n_wanted``.
+    Someone with ``n`` albums lacks at least ``k`` of the first ``n + k``.
     """
-    popularity = holdings.groupBy("album").agg((-F.count("*")).alias("obscurity"))
-    chart = number_rows(popularity, ["obscurity", "album"], "place").drop("obscurity")
-    depths = holdings.groupBy("user").agg((F.count("*") + n_wanted).alias("depth"))
-    pieces = unmatched(depths, served, ["user"]).withColumn(
-        "first", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_PIECE}))")
-    )
+    pieces = users.withColumn("first", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_PIECE}))"))
     places = spread(pieces, ["user", "first"]).selectExpr(
-        "user", f"explode(sequence(first, least(first + {_PLACES_PER_PIECE - 1}, depth))) AS place"
+        "user",
+        *chart_key,
+        f"explode(sequence(first, least(first + {_PLACES_PER_PIECE - 1}, depth))) AS place",
     )
-    return unmatched(join_on(places, chart, ["place"]), holdings, _HOLDING)
+    return unmatched(join_on(places, charts, [*chart_key, "place"]), holdings, _HOLDING)

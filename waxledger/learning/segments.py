@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from waxledger.catalog import Catalog
 from waxledger.insights.collecting import genre_counts
@@ -15,10 +16,6 @@ from waxledger.reports.collectors import shelves
 from waxledger.runtime.scratch import materialize, materialize_measuring
 from waxledger.schema import USER
 
-# Genres are free text. Beyond this many, the rarer ones share an axis with a commoner one while
-# the segments are learned, which bounds the size of the model. Distances use the true genres.
-MAX_AXES = 256
-
 
 def collector_segments(catalog: Catalog, n_segments: int = 8) -> DataFrame:
     """Each user with genres on the shelf: ``n_tags``, ``segment`` and ``distance`` to its mean.
@@ -39,19 +36,22 @@ def collector_segments(catalog: Catalog, n_segments: int = 8) -> DataFrame:
 
 
 def _axes(counts: DataFrame) -> DataFrame:
-    genres = counts.groupBy("genre").agg((-F.sum("n_albums")).alias("rarity"))
-    numbered = number_rows(genres, ["rarity", "genre"], "place")
-    return numbered.selectExpr("genre", f"int((place - 1) % {MAX_AXES}) AS axis")
+    numbered = number_rows(counts.select("genre").distinct(), ["genre"], "place")
+    return numbered.selectExpr("genre", "int(place - 1) AS axis")
 
 
 def _points(mixes: DataFrame, axes: DataFrame, n_axes: int) -> DataFrame:
-    """One vector per user, in an order that makes the random start of k-means repeatable."""
-    shares = join_on(mixes, axes, ["genre"]).groupBy(*USER, "axis").sum("share")
-    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "sum(share)")))
-    vector = F.expr(f"transform(sequence(0, {n_axes - 1}), axis -> coalesce(shares[axis], 0D))")
-    users = shares.groupBy(*USER).agg(by_axis.alias("shares"))
-    ordered = spread(users, USER).sortWithinPartitions(*USER)
-    return ordered.select(*USER, array_to_vector(vector).alias("features"))
+    """One sparse vector per user, in an order that makes the random start of k-means repeatable.
+
+    No built-in function makes a sparse vector, but ``from_json`` reads one from its fields.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries")
+    users = join_on(mixes, axes, ["genre"]).groupBy(*USER).agg(entries)
+    fields = F.expr(
+        f"struct(0 AS type, {n_axes} AS size, entries.axis AS indices, entries.share AS values)"
+    )
+    vector = F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+    return spread(users, USER).sortWithinPartitions(*USER).select(*USER, vector.alias("features"))
 
 
 def _with_distances(mixes: DataFrame, members: DataFrame) -> DataFrame:
