@@ -5,7 +5,6 @@ Each task summarises its own rows, and only the summaries are shuffled.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from waxledger.catalog import Catalog
 from waxledger.functions.clock import day_of
 from waxledger.functions.values import in_seconds, to_int
+from waxledger.operators.frequent import frequent_items
 from waxledger.operators.joins import join_on, stack
 from waxledger.plans.normalize import trimmed_genres
 from waxledger.reports.albums import with_artist
@@ -23,8 +23,6 @@ from waxledger.schema import ALBUM, ARTIST, FEEDS
 _HLL_BITS = 14
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
-# A frequent-items sketch of m counters overcounts by at most this many m-ths of all rows.
-_FREQUENT_ITEMS_ERROR = 3.5
 
 
 def distinct_sketch(column: str) -> Column:
@@ -79,20 +77,11 @@ def most_wished(raw_wishlist: DataFrame, share: float = 0.001, error: float = 0.
     None of them is missed. Albums within ``error`` below that share may appear too, and a count
     is off by at most ``error`` times the number of rows.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("expected 0 < error < share <= 1")
     year = to_int(F.col("release_year")).cast("string")
     albums = raw_wishlist.select(F.concat(year, F.lit(":"), "album_title").alias("album"))
-    # Half of the error is allowed to the sketch, and the other half is a margin for the threshold.
-    n_results = math.ceil(1 / (share - error))
-    n_counters = max(math.ceil(_FREQUENT_ITEMS_ERROR / (error / 2)), n_results)
-    summary = albums.selectExpr(
-        "count(album) AS n_rows", f"approx_top_k(album, {n_results + 1}, {n_counters}) AS frequent"
-    )
     return (
-        summary.select("n_rows", F.inline("frequent"))
-        .where(F.isnotnull("item") & (F.col("count") >= F.col("n_rows") * (share - error / 2)))
-        .select(F.split("item", ":", 2).alias("parts"), "count")
+        frequent_items(albums, "album", share, error)
+        .select(F.split("album", ":", 2).alias("parts"), "count")
         .selectExpr("parts[1] AS album_title", "int(parts[0]) AS release_year", "count AS n_wishes")
     )
 
