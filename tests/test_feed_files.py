@@ -57,3 +57,21 @@ def test_a_malformed_record_fails_the_read_without_being_shown(spark, tmp_path,
 
     with pytest.raises(MalformedFeed, match=f"feed.csv, line 3: {problem}$"):
         read_feed(spark, str(file), COLUMNS)
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "problem"),
+    [
+        ('1;Mix 12"', '2;Edit 7"', "open_quote"),
+        ('1;"Heroes', '2;7" Edit', "open_quote"),
+        ('1;"Heroes', '7";Edit', "field_count"),
+    ],
+)
+def test_stray_quotes_far_apart_do_not_swallow_the_lines_between(
+    spark, tmp_path, first, last, problem
+):
+    file = tmp_path / "feed.csv"
+    file.write_text("\n".join(["a;b", first, *["3;4"] * 5000, last]))
+
+    with pytest.raises(MalformedFeed, match=f"feed.csv, line 2: {problem}$"):
+        read_feed(spark, str(file), COLUMNS)

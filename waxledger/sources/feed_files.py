@@ -1,8 +1,8 @@
 """Feeds as UTF-8 text files: one header line each, then semicolon-separated records.
 
-A quoted value may hold line breaks. Spark's multi-line CSV mode would give each file to a single
-task; here files are read in ordinary splits, however large, and only the lines of the records that
-hold a break are shuffled to be put together again.
+A field that stands wholly in quotes may hold line breaks. Spark's multi-line CSV mode would give
+each file to a single task; here files are read in ordinary splits, however large, and only the
+lines of the records that hold a break are shuffled to be put together again.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.functions import delimited
-from waxledger.operators.joins import join_on, unmatched
+from waxledger.operators.joins import broadcast_if_few, join_on
 from waxledger.operators.numbering import number_across_slices, number_rows
 from waxledger.runtime.folder import Folder
 from waxledger.runtime.scratch import materialize, materialize_measuring
 from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS
 
+FILE_ORDER = ["file", "_slice", "_serial"]
+
 _LINE = ["file", "line_no"]
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -52,23 +54,32 @@ def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     Headers are skipped unread. Raises ``MalformedFeed`` if any other record is malformed. The
     files are read at once and their lines stored, because a second scan might split them anew.
     """
+    return read_records(spark, path, columns).select(*columns)
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """``read_feed`` with the columns ``FILE_ORDER``, which sort records as the files hold them."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS _slice",
         "monotonically_increasing_id() AS _serial",
         "value AS text",
     )
+    n_files = len(lines.inputFiles())
     written = [f"field_{index}" for index in range(len(columns))]
-    is_malformed = F.col("status") != delimited.OK
-    lines, n_doubtful = materialize_measuring(_split(lines, written), F.count_if(is_malformed))
-    records = number_across_slices(lines, ["file"], "line_no")
+    is_doubtful = F.col("status") != delimited.OK
+    lines, n_doubtful = materialize_measuring(_split(lines, written), F.count_if(is_doubtful))
+
+    headers = lines.where("_slice = 0").groupBy("file").agg(F.min("_serial").alias("_serial"))
+    headers = broadcast_if_few(materialize(headers.drop("file")), n_files)
+    records = lines.join(headers, "_serial", "left_anti")
     if n_doubtful:
-        records = _rejoin_broken_records(records, written)
-        _refuse_any(records.where("line_no > 1").where(is_malformed))
+        records = _rejoin_broken_records(records, lines, written)
 
     # A carriage return outside quotes at the end of a record belongs to its line end.
     fields = [*map(F.col, written[:-1]), F.rtrim(written[-1], F.lit("\r"))]
-    return records.where("line_no > 1").select(*map(delimited.field_value, fields)).toDF(*columns)
+    values = [delimited.field_value(field).alias(name) for field, name in zip(fields, columns)]
+    return records.select(*values, *FILE_ORDER)
 
 
 def read_feeds(
@@ -98,33 +109,60 @@ def _split(records: DataFrame, written: Sequence[str]) -> DataFrame:
     )
 
 
-def _rejoin_broken_records(lines: DataFrame, written: Sequence[str]) -> DataFrame:
+def _rejoin_broken_records(
+    records: DataFrame, lines: DataFrame, written: Sequence[str]
+) -> DataFrame:
     """Replace the lines of each record that holds line breaks with that record.
 
-    Within a file, lines with an odd number of quotes alternately open and close such a record.
+    Within a file, lines with an odd number of quotes alternately open and close such a record. Its
+    lines are checked where they lie, and are gathered only if no record at all is malformed.
     """
-    odd_lines = lines.where(F.col("status") == delimited.OPEN_QUOTE).select(*_LINE)
+    numbered = number_across_slices(
+        lines.withColumn("place", F.struct("_slice", "_serial")), ["file"], "line_no"
+    ).where("line_no > 1")
+    odd_lines = numbered.where(F.col("status") == delimited.OPEN_QUOTE).select(
+        *_LINE, delimited.ends_in_quoted_field(F.col("text")).alias("opens")
+    )
     spans = (
         number_rows(odd_lines, ["line_no"], "n", per=["file"])
         .groupBy("file", F.expr("(n + 1) div 2"))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .agg(
+            F.min("line_no").alias("first"),
+            F.expr("if(min_by(opens, line_no), max(line_no), min(line_no)) AS last"),
+        )
+        .select("file", "first", "last", F.explode(F.sequence("first", "last")).alias("line_no"))
     )
-    pieces = materialize(
-        spans.select("file", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    spans = broadcast_if_few(*materialize_measuring(spans, F.count("*")))
+    pieces, n_pieces = materialize_measuring(
+        join_on(numbered, spans, _LINE, "left")
+        .where(F.isnotnull("first") | (F.col("status") != delimited.OK))
+        .withColumn("text", F.coalesce("text", F.concat_ws(delimited.SEPARATOR, *written)))
+        .selectExpr(
+            *_LINE, "place", "text", "nvl(first, line_no) AS first", "nvl(last, line_no) AS last"
+        ),
+        F.count("*"),
     )
-    text = F.coalesce("text", F.concat_ws(delimited.SEPARATOR, *written)).alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))
-    joined = (
-        join_on(lines, pieces, _LINE)
-        .groupBy("file", "first")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .withColumnRenamed("first", "line_no")
+    _refuse_malformed(pieces, len(written))
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = pieces.groupBy("file", "first").agg(
+        F.min("place").alias("place"), F.array_join(in_order["text"], "\n").alias("text")
+    )
+    replaced = broadcast_if_few(pieces.select("place._serial"), n_pieces)
+    return records.join(replaced, "_serial", "left_anti").unionByName(
+        materialize(_split(joined.select("file", "place.*", "text"), written))
     )
-    return unmatched(lines, pieces, _LINE).unionByName(materialize(_split(joined, written)))
 
 
-def _refuse_any(malformed: DataFrame) -> None:
-    """Raise for the first record given. Its text stays out: it might hold a password."""
-    first = malformed.select(*_LINE, "status").orderBy(*_LINE).first()
-    if first:
-        raise MalformedFeed(f"{first.file}, line {first.line_no}: {first.status}")
+def _refuse_malformed(pieces: DataFrame, n_fields: int) -> None:
+    """Raise for the first malformed record. Its text stays out: it might hold a password."""
+    separators = delimited.separators_in_piece(
+        F.col("text"), F.expr("line_no > first"), F.expr("line_no < last")
+    )
+    status = F.when(F.count(separators) < F.count("*"), delimited.OPEN_QUOTE).when(
+        F.sum(separators) != n_fields - 1, delimited.FIELD_COUNT
+    )
+    malformed = pieces.groupBy("file", "first").agg(status.alias("status")).dropna()
+    found = malformed.orderBy("file", "first").first()
+    if found:
+        raise MalformedFeed(f"{found.file}, line {found['first']}: {found.status}")
