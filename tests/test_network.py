@@ -138,3 +138,18 @@ def test_core_on_supplied_tables(spark, medium_dir, supplied):
     core = supplied.of_users(brute_force.core_degrees(supplied.holdings, k=5))
     found = queries.collector_core(spark, medium_dir)
     assert bag(found) == bag((user, shelf_sizes[user], degree) for user, degree in core.items())
+
+
+def test_communities_on_supplied_tables_have_a_high_modularity(spark, medium_dir, supplied):
+    found = rows_of(queries.collector_communities(spark, medium_dir))
+    community_of = {(user,): community for user, community, *_ in found}
+    assert set(community_of) == {user for _, user in supplied.holdings}
+
+    n_links = len(supplied.holdings)
+    ends = Counter(community_of[user] for _, user in supplied.holdings)
+    inside = Counter((album, community_of[user]) for album, user in supplied.holdings)
+    surplus = sum(
+        max(inside[album, community] - degree * ends[community] / n_links for community in ends)
+        for album, degree in Counter(album for album, _ in supplied.holdings).items()
+    )
+    assert surplus / n_links > 0.35

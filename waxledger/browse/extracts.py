@@ -13,24 +13,22 @@ from waxledger.sources.store import Store
 
 
 def artist_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a typed table of the artists who have an address, and read it back."""
-    listed = open_catalog(spark, data_dir).artists.dropna(subset=["artist_url"])
-    return _extract(spark, "artists", listed)
+    """Create the catalog's tables in a store that already has the artists, who must survive."""
+    draft = working_copy(spark, data_dir, ["artists"]).draft()
+    for name, table in TABLES.items():
+        draft.create(name, table.types)
+    return draft.publish().read("artists").dropna(subset=["artist_url"])
 
 
 def vinyl_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the vinyl editions into a typed table, and read it back."""
     editions = open_catalog(spark, data_dir).editions
-    return _extract(spark, "editions", editions.where(F.col("format") == USUAL.format_name))
+    draft = Store.temporary(spark).draft()
+    draft.create("editions", TABLES["editions"].types)
+    draft.append("editions", editions.where(F.col("format") == USUAL.format_name))
+    return draft.publish().read("editions")
 
 
 def undated_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the stored albums for those whose release year has still to be researched."""
     return working_copy(spark, data_dir, ["albums"]).snapshot().read("albums").where(~is_known())
-
-
-def _extract(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    draft = Store.temporary(spark).draft()
-    draft.create(table, TABLES[table].types)
-    draft.append(table, rows)
-    return draft.publish().read(table)

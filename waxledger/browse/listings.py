@@ -81,7 +81,7 @@ def other_pressings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each copy of the usual owner beside every edition of its album, to plan upgrades."""
     catalog = open_catalog(spark, data_dir)
     listed = {column: f"listed_{column}" for column in EDITION if column not in ALBUM}
-    copies = of_person(catalog.owned, catalog, USUAL.owner)
+    copies = of_person(catalog, "owned", USUAL.owner)
     pairs = join_on(copies, catalog.editions.withColumnsRenamed(listed), ALBUM)
     return pairs.select(*COPY, *listed.values())
 
@@ -104,8 +104,8 @@ def tracks_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual owner's copies, to be sent only if the usual wisher is looking for anything."""
     catalog = open_catalog(spark, data_dir)
-    is_looking = of_person(catalog.wishlist, catalog, USUAL.wisher).exists()
-    return of_person(catalog.owned, catalog, USUAL.owner).where(is_looking)
+    is_looking = of_person(catalog, "wishlist", USUAL.wisher).exists()
+    return of_person(catalog, "owned", USUAL.owner).where(is_looking)
 
 
 def newest_albums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +123,11 @@ def latest_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_pressings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One edition per album: the earliest of known year, then the first by format and country."""
-    dated = open_catalog(spark, data_dir).editions.where(is_known("edition_year"))
-    return keep_one(dated.select(*ALBUM, "edition_year", "format", "country"), ALBUM)
+    """One edition per album: the earliest, unknown years last, then by format and country."""
+    editions = open_catalog(spark, data_dir).editions
+    undated = (~is_known("edition_year")).alias("undated")
+    ranked = editions.select(*ALBUM, undated, "edition_year", "format", "country")
+    return keep_one(ranked, ALBUM).drop("undated")
 
 
 def longest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
--- The earliest edition of known year of each album.
+-- The earliest edition of each album. Unknown years come last.
 SELECT album_title, release_year, edition_year, format, country
 FROM catalog_editions
-WHERE edition_year > 0
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY album_title, release_year ORDER BY edition_year, format, country
+    PARTITION BY album_title, release_year ORDER BY edition_year <= 0, edition_year, format, country
 )

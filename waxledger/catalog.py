@@ -6,6 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from waxledger.operators.joins import matching
+from waxledger.schema import USER
+
 
 class Catalog:
     """Catalog tables by name. A table is planned on first use, so unused ones cost nothing.
@@ -23,6 +26,10 @@ class Catalog:
             self._tables[name] = self._resolve(name)
         return self._tables[name]
 
+    def of_users(self, name: str, users: DataFrame) -> DataFrame:
+        """The ``owned`` or ``wishlist`` rows of some of the catalog's users, each given once."""
+        return matching(self[name], users, USER)
+
     @property
     def artists(self) -> DataFrame:
         return self["artists"]

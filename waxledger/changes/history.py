@@ -12,6 +12,7 @@ from waxledger.changes.merge import CHANGE_ORDER, counted, screen_changes
 from waxledger.functions.clock import day_of, wall_clock
 from waxledger.operators.joins import stack
 from waxledger.operators.numbering import number_rows
+from waxledger.runtime.scratch import materialize
 from waxledger.schema import COPY, DELETE
 
 OWNED_HISTORY = "owned_history"
@@ -43,10 +44,12 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def daily_stock(history: DataFrame) -> DataFrame:
-    """Per day on which a version starts or ends: its ``net_change`` and closing ``n_copies``."""
+    """``net_change`` and closing ``n_copies`` of every day from the first change to the last."""
     starts = history.select(day_of(F.col("valid_from")).alias("day"), F.lit(1).alias("step"))
     ends = history.dropna(subset=["valid_to"]).select(day_of(F.col("valid_to")), F.lit(-1))
-    days = starts.union(ends).groupBy("day").agg(F.sum("step").alias("net_change"))
+    busy = materialize(starts.union(ends).groupBy("day").agg(F.sum("step").alias("step")))
+    calendar = busy.selectExpr("explode(sequence(min(day), max(day))) AS day", "0L AS step")
+    days = busy.union(calendar).groupBy("day").agg(F.sum("step").alias("net_change"))
     # The window holds one row per day. The loaded copies have no day, and so come first.
     so_far = F.sum("net_change").over(Window.orderBy(F.asc_nulls_first("day")))
     return days.withColumn("n_copies", so_far).dropna(subset=["day"])

@@ -101,9 +101,10 @@ def ownership_cube(catalog: Catalog) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for each of these columns that a row sums over.
     """
     sides = ["format", "country", "condition"]
-    cube = catalog.owned.cube(*sides).agg(
+    per_user = catalog.owned.groupBy(*sides, *USER).count()
+    cube = per_user.cube(*sides).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("n_copies"),
+        F.sum("count").alias("n_copies"),
         F.count_distinct(*USER).alias("n_owners"),
     )
     return cube.select("rolled_up", *sides, "n_copies", "n_owners")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waxledger.catalog import Catalog
 from waxledger.functions.text import comparable_title, name_stem
 from waxledger.functions.values import is_known
-from waxledger.operators.joins import join_on, matching, stack
+from waxledger.operators.joins import flag_matches, join_on, matching, stack
 from waxledger.plans.normalize import normalize
 from waxledger.plans.screening import BAD_PARENT, admit, screen
 from waxledger.reports.albums import with_artist
@@ -61,19 +61,22 @@ def merge_conflicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unlisted_editions(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Editions of catalog albums that registered users own but no feed lists.
+    """Editions that registered users own but no feed lists.
 
     The load refuses those copies. ``n_owners`` tells how well attested the edition is, and
     ``n_other_years`` how many listed editions differ from it only in their year, which would
-    point to a slip of the owner rather than a gap in the catalog.
+    point to a slip of the owner rather than a gap in the catalog. ``album_listed`` is false where
+    the catalog lacks the whole album.
     """
     catalog = normalize(feeds)
     refused = screen(FEEDS["owned"], feeds["owned"], catalog).where(F.col("outcome") == BAD_PARENT)
     claimed = refused.groupBy(*EDITION).agg(F.count_distinct(*USER).alias("n_owners"))
     pressing = [*ALBUM, "format", "country"]
     listed = catalog.editions.groupBy(*pressing).count()
-    compared = join_on(matching(claimed, catalog.albums, ALBUM), listed, pressing, "left")
-    return compared.selectExpr(*EDITION, "n_owners", "coalesce(count, 0) AS n_other_years")
+    flagged = flag_matches(claimed, catalog.albums, ALBUM, "album_listed")
+    return join_on(flagged, listed, pressing, "left").selectExpr(
+        *EDITION, "n_owners", "coalesce(count, 0) AS n_other_years", "album_listed"
+    )
 
 
 def repeated_files(lines: DataFrame) -> DataFrame:

@@ -10,14 +10,16 @@ from waxledger.network.exchange import ExchangeGraph
 from waxledger.network.groups import name_groups
 from waxledger.operators.communities import find_communities
 from waxledger.operators.graph import distances, k_core, page_rank, strong_components
-from waxledger.reports.collectors import of_person
+from waxledger.operators.joins import matching
+from waxledger.reports.collectors import people
 from waxledger.schema import USER
 
 
 def trade_reach(catalog: Catalog, full_name: str) -> DataFrame:
     """Every user whom a person can reach by a chain of asks, and the least number of ``hops``."""
     graph = ExchangeGraph(catalog)
-    starts = of_person(graph.users, catalog, full_name).selectExpr("user AS node")
+    namesakes = people(catalog, F.col("full_name") == full_name)
+    starts = matching(graph.users, namesakes, USER).selectExpr("user AS node")
     reached = graph.with_user_name(distances(graph.asks, starts), "node")
     return reached.selectExpr(*USER, "int(distance div 2) AS hops")
 

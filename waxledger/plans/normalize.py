@@ -21,13 +21,22 @@ from waxledger.schema import ALBUM, ALBUM_IDS, FEEDS, LOADED_TABLES, SOURCE_ID,
 
 def normalize(feeds: Mapping[str, DataFrame]) -> Catalog:
     """The catalog that the feeds describe, as lazy plans. Nothing is written."""
+    return _FeedCatalog(feeds)
 
-    def resolve(name: str) -> DataFrame:
-        table = LOADED_TABLES[name]
-        return build_table(table, admit(FEEDS[table.feed], feeds[table.feed], catalog), catalog)
 
-    catalog = Catalog(resolve)
-    return catalog
+class _FeedCatalog(Catalog):
+    def __init__(self, feeds: Mapping[str, DataFrame]):
+        super().__init__(lambda name: self._build(name, parents=self))
+        self._feeds = feeds
+
+    def of_users(self, name: str, users: DataFrame) -> DataFrame:
+        """Screen the feed as if these were the only users, so that no other row is shuffled."""
+        return self._build(name, Catalog(lambda table: users if table == "users" else self[table]))
+
+    def _build(self, name: str, parents: Catalog) -> DataFrame:
+        table = LOADED_TABLES[name]
+        rows = admit(FEEDS[table.feed], self._feeds[table.feed], parents)
+        return build_table(table, rows, parents)
 
 
 def build_table(table: Table, rows: DataFrame, parents: Catalog) -> DataFrame:

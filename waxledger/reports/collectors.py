@@ -20,9 +20,18 @@ from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, ARTIST, EDITION, USER
 
 
-def of_person(rows: DataFrame, catalog: Catalog, full_name: str) -> DataFrame:
-    """The rows of all users with exactly this full name."""
-    return matching(rows, _people(catalog, F.col("full_name") == full_name), USER)
+def people(catalog: Catalog, is_meant: Column) -> DataFrame:
+    """The users who are asked about.
+
+    They are stored first. Otherwise Spark takes them to be as many as all users, and starts to
+    shuffle every copy and wish before it finds out that it could have broadcast them.
+    """
+    return materialize(catalog.users.where(is_meant).select(*USER, "full_name"))
+
+
+def of_person(catalog: Catalog, table: str, full_name: str) -> DataFrame:
+    """The ``owned`` or ``wishlist`` rows of all users with exactly this full name."""
+    return catalog.of_users(table, people(catalog, F.col("full_name") == full_name))
 
 
 def shelves(catalog: Catalog) -> DataFrame:
@@ -32,24 +41,24 @@ def shelves(catalog: Catalog) -> DataFrame:
 
 def owned_by_format(catalog: Catalog, full_name: str, format_name: str) -> DataFrame:
     """A person's copies in one format, if their edition year is known."""
-    copies = catalog.owned.where((F.col("format") == format_name) & is_known("edition_year"))
-    return of_person(copies, catalog, full_name).select(
+    copies = of_person(catalog, "owned", full_name)
+    return copies.where((F.col("format") == format_name) & is_known("edition_year")).select(
         "format", "album_title", "country", "edition_year"
     )
 
 
 def owned_by_condition(catalog: Catalog, name_like: str, conditions: Sequence[str]) -> DataFrame:
     """Copies in certain conditions, both years known, of people whose name fits a LIKE pattern."""
-    people = _people(catalog, F.col("full_name").like(name_like))
-    copies = catalog.owned.where(
+    owners = people(catalog, F.col("full_name").like(name_like))
+    copies = catalog.of_users("owned", owners).where(
         F.col("condition").isin(*conditions) & is_known() & is_known("edition_year")
     )
-    return join_on(copies, people, USER).select("full_name", *EDITION, "condition")
+    return join_on(copies, owners, USER).select("full_name", *EDITION, "condition")
 
 
 def wishlist_artists(catalog: Catalog, full_name: str) -> DataFrame:
     """The title and artist of each album that a person wishes for."""
-    wishes = of_person(catalog.wishlist, catalog, full_name)
+    wishes = of_person(catalog, "wishlist", full_name)
     return with_artist(wishes, catalog).select("album_title", *ARTIST)
 
 
@@ -59,19 +68,19 @@ def owned_if_wishing(catalog: Catalog, owner: str, wisher: str) -> DataFrame:
     Each copy is listed once for every edition of its album. ``trade_matches`` is the report that
     compares the copies with the wishes.
     """
-    copies = of_person(catalog.owned.where(is_known()), catalog, owner)
+    copies = of_person(catalog, "owned", owner).where(is_known())
     return (
         join_on(copies, edition_totals(catalog), ALBUM)
         .select(*ALBUM, F.explode(F.expr("sequence(1, n_editions)")))
         .select(*ALBUM)
-        .where(of_person(catalog.wishlist, catalog, wisher).exists())
+        .where(of_person(catalog, "wishlist", wisher).exists())
     )
 
 
 def trade_matches(catalog: Catalog, owner: str, wisher: str) -> DataFrame:
     """The owner's editions of the albums of known year that the wisher wishes for."""
-    copies = of_person(catalog.owned.where(is_known()), catalog, owner)
-    wished = of_person(catalog.wishlist, catalog, wisher).select(*ALBUM).distinct()
+    copies = of_person(catalog, "owned", owner).where(is_known())
+    wished = of_person(catalog, "wishlist", wisher).select(*ALBUM).distinct()
     return matching(copies, wished, ALBUM).select(*EDITION)
 
 
@@ -102,12 +111,3 @@ def top_collectors(catalog: Catalog) -> DataFrame:
     """The users who own the most copies, all of them if they tie."""
     sizes = catalog.owned.groupBy(*USER).agg(F.count("*").alias("n_editions"))
     return top_rows(sizes, "n_editions")
-
-
-def _people(catalog: Catalog, is_meant: Column) -> DataFrame:
-    """The users who are asked about.
-
-    They are stored first. Otherwise Spark takes them to be as many as all users, and starts to
-    shuffle every copy and wish before it finds out that it could have broadcast them.
-    """
-    return materialize(catalog.users.where(is_meant).select(*USER, "full_name"))
