@@ -9,8 +9,9 @@ import pytest
 from tests.helpers import bag, log_of, publish, rows_of
 from tests.shop import ECHO_CD, ECHO_VINYL, shop_feeds
 from waxledger.audit.entries import AUDIT, audit_since
-from waxledger.changes.history import as_of, copy_versions
+from waxledger.changes.history import as_of, copy_versions, daily_stock, regrades
 from waxledger.changes.merge import apply_changes, change_quarantine_table, with_last_change
+from waxledger.integrity.rekeying import rekey
 from waxledger.plans.load import load
 from waxledger.plans.normalize import normalize
 
@@ -53,6 +54,16 @@ def test_applying_a_log_again_changes_neither_table_nor_quarantine(spark, shop):
         )
 
 
+def test_a_late_change_still_loses_after_a_rename(spark, shop):
+    publish(shop, normalize(shop_feeds(spark)), ["wishlist"])
+    apply(spark, shop, change(1, 9, "UPDATE", condition="M"))
+    rename = (1, "users", "UPDATE", "ann", *[None] * 4, "anna", *[None] * 4)
+    rekey(shop, log_of(spark, "key_requests", [rename]), "users")
+
+    after = apply(spark, shop, change(2, 5, "UPDATE", "anna", condition="F"))
+    assert bag(with_last_change(after, "owned")) == bag([("anna", *ECHO_VINYL, "M", 1)])
+
+
 def test_a_log_applies_afresh_after_a_full_load(spark, shop):
     apply(spark, shop, change(1, 1, "DELETE"))
     assert load(shop_feeds(spark), shop).read("owned").count() == 1
@@ -70,6 +81,21 @@ def test_collections_can_be_read_as_of_any_time(spark):
     assert [conditions_on(day) for day in (1, 2, 5, 6)] == [["VG"], ["G"], [], [None]]
 
 
+def test_quiet_days_have_a_stock_too_and_only_other_conditions_are_regrades(spark):
+    changes = [
+        change(1, 2, "INSERT", "bo", condition="M"),
+        change(2, 2, "UPDATE", "bo", condition="M"),
+        change(3, 4, "UPDATE", condition="G"),
+        change(4, 5, "DELETE"),
+    ]
+    log = log_of(spark, "collection_changes", changes)
+    history = copy_versions(normalize(shop_feeds(spark)), log)
+
+    stock = [(day.day, *figures) for day, *figures in sorted(rows_of(daily_stock(history)))]
+    assert stock == [(2, 1, 2), (3, 0, 2), (4, 0, 2), (5, -1, 1)]
+    assert rows_of(regrades(history)) == [("VG", "G", 1)]
+
+
 def test_audit_entries_are_numbered_on_from_run_to_run(spark, shop):
     loaded = shop.snapshot()
     assert audit_since(shop, loaded, "nightly", MAY).read(AUDIT).isEmpty()

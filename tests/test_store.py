@@ -67,8 +67,8 @@ def test_the_slower_of_two_writers_fails(store):
     assert set(store.snapshot().tables) == {"winner"}
 
 
-def test_merges_read_the_same_before_and_after_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+def test_merges_read_the_same_before_and_after_folding(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PATCHES_PER_FOLD", 2)
     draft, expected = store.draft(), {1: "a", 2: "b"}
     draft.replace("table", frame(spark, expected.items(), DDL))
 
@@ -79,8 +79,21 @@ def test_merges_read_the_same_before_and_after_compaction(spark, store, monkeypa
         assert bag(draft.read("table")) == bag(expected.items())
     assert len(draft.tables["table"].patches) == 1
 
-    draft.append("table", frame(spark, [(2, "again")], DDL))
-    assert bag(draft.publish().read("table")) == bag([*expected.items(), (2, "again")])
+    draft.append_new("table", frame(spark, [(2, "again"), (3, "taken")], DDL), ["k"])
+    draft.append("table", frame(spark, [(4, "d")], DDL))
+    assert bag(draft.publish().read("table")) == bag([*expected.items(), (2, "again"), (4, "d")])
+
+
+def test_many_small_merges_leave_the_base_folder_untouched(spark, store):
+    draft = store.draft()
+    draft.replace("table", frame(spark, [(-1, "base")], DDL))
+    base = draft.tables["table"].folders
+    for n in range(40):
+        change = frame(spark, [(n % 3, str(n), False)], f"{DDL}, deleted boolean")
+        draft.merge("table", change, ["k"])
+
+    assert (draft.tables["table"].folders, len(draft.tables["table"].patches)) == (base, 5)
+    assert bag(draft.read("table")) == bag([(-1, "base"), (0, "39"), (1, "37"), (2, "38")])
 
 
 def test_filters_and_columns_reach_the_stored_files(spark, store):

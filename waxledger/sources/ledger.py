@@ -7,15 +7,16 @@ changes are cut into batches, ordered or repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.joins import matching
+from waxledger.operators.joins import join_on, matching
 from waxledger.operators.ranking import keep_latest
 from waxledger.runtime.scratch import materialized
 from waxledger.runtime.session import in_parallel
+from waxledger.schema import TABLES
 from waxledger.sources.store import Draft
 
 _PREFIX = "ledger_"
@@ -33,6 +34,25 @@ def drop_ledgers(draft: Draft) -> None:
             draft.drop(name)
 
 
+def follow_key_changes(
+    draft: Draft, table: str, changes: DataFrame, new_names: Mapping[str, str]
+) -> None:
+    """Remember under the new keys what a table has seen under the old ones.
+
+    ``changes`` holds each old value of some key columns once, and the new one under ``new_names``.
+    The old entries stay, so that a log which is read again does not bring an old key back.
+    """
+    ledger = ledger_of(table)
+    if ledger not in draft:
+        return
+    seen, key = draft.read(ledger), TABLES[table].key
+    moved = join_on(seen, changes, list(new_names)).select(
+        *[F.col(new_names.get(column, column)).alias(column) for column in seen.columns]
+    )
+    position = [column for column in seen.columns if column not in key]
+    draft.replace(ledger, keep_latest(seen.union(moved), key, position))
+
+
 def merge_newer(
     draft: Draft, table: str, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> None:

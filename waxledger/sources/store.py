@@ -25,17 +25,19 @@ from waxledger.operators.ranking import keep_latest
 from waxledger.runtime.folder import Folder
 from waxledger.runtime.scratch import scratch_path
 
-MAX_PATCHES = 16
+# This many patches of one size are folded into one patch of the next size.
+PATCHES_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are. ``patches`` hold later changes to them, by ``key``."""
+    """Where a table's rows are. ``patches`` hold the changes of ``n_merges`` merges, by ``key``."""
 
     types: dict[str, str]
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    n_merges: int = 0
 
 
 class Store:
@@ -122,9 +124,7 @@ class Snapshot:
         rows = self.store.read_folders(table.folders, table.types)
         if not table.patches:
             return rows
-        patch_types = {**table.types, "deleted": "boolean", "patch_no": "int"}
-        patches = self.store.read_folders(table.patches, patch_types)
-        latest = keep_latest(patches, table.key, ["patch_no"])
+        latest = self._latest_changes(table, table.patches)
         untouched = unmatched(rows, latest, table.key).select(*table.types)
         return untouched.union(latest.where("NOT deleted").select(*table.types))
 
@@ -132,6 +132,10 @@ class Snapshot:
         """The catalog tables of this version."""
         return Catalog(self.read)
 
+    def _latest_changes(self, table: StoredTable, patches: Sequence[str]) -> DataFrame:
+        patch_types = {**table.types, "deleted": "boolean", "patch_no": "int"}
+        return keep_latest(self.store.read_folders(patches, patch_types), table.key, ["patch_no"])
+
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is out."""
@@ -142,7 +146,7 @@ class Draft(Snapshot):
 
     @property
     def changed_tables(self) -> list[str]:
-        return [name for name, table in self.tables.items() if table != self.base.tables.get(name)]
+        return [name for name in [*self.tables] if self.tables[name] != self.base.tables.get(name)]
 
     def appended_rows(self, name: str) -> DataFrame | None:
         """The rows that the draft added to a published table, or None if it did more than add."""
@@ -184,21 +188,30 @@ class Draft(Snapshot):
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those ``rows`` whose key the table lacks, so that a repeat adds nothing."""
         self.create(name, dict(rows.dtypes))
-        self.append(name, absent_from(rows, self.read(name), key))
+        new_rows = absent_from(rows, self.read(name), key)
+        if self.tables[name].patches:
+            self.merge(name, new_rows.withColumn("deleted", F.lit(False)), key)
+        else:
+            self.append(name, new_rows)
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Upsert one row per key, or delete the key where the column ``deleted`` is true.
 
         Only the changes are written, so the cost follows their size and not the table's. Readers
-        apply them on the fly until ``MAX_PATCHES`` have gathered and the table is compacted.
+        apply them on the fly. Patches are folded into each other like the carries of a counter,
+        so their number grows with the logarithm of the merges. Only ``compact`` rewrites the table.
         """
         patch = self._fit(name, changes, extra=["deleted"])
         table = self.tables[name]
-        numbered = patch.withColumn("patch_no", F.lit(len(table.patches)))
+        n_merges = max(table.n_merges, len(table.patches)) + 1
+        table = dataclasses.replace(table, key=list(key), n_merges=n_merges)
+        numbered = patch.withColumn("patch_no", F.lit(n_merges))
         patches = [*table.patches, self.store.write_folder(name, numbered, "patch")]
-        self.tables[name] = dataclasses.replace(table, patches=patches, key=list(key))
-        if len(patches) >= MAX_PATCHES:
-            self.compact(name)
+        while n_merges % PATCHES_PER_FOLD == 0:
+            folded = self._latest_changes(table, patches[-PATCHES_PER_FOLD:])
+            patches[-PATCHES_PER_FOLD:] = [self.store.write_folder(name, folded, "patch")]
+            n_merges //= PATCHES_PER_FOLD
+        self.tables[name] = dataclasses.replace(table, patches=patches)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder, with its patches applied."""
