@@ -96,8 +96,8 @@ def write_landing(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in LANDED_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 

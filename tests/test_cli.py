@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import bag, write_landing
-from tests.shop import CLEAN_FEEDS, ECHO_CD
+from tests.helpers import bag, publish, write_landing
+from tests.shop import CLEAN_FEEDS, ECHO_CD, shop_feeds
 from waxledger.cli import main
+from waxledger.plans.normalize import normalize
 
 
 def write_csv_feeds(folder, feeds) -> str:
@@ -47,6 +49,27 @@ def test_load_stream_apply_and_query(spark, store, tmp_path, capsys):
     )
 
 
+def test_sql_merge_and_export(spark, store, tmp_path, capsys):
+    publish(store, normalize(shop_feeds(spark)))
+    people = ["--owner", "Ann Ash", "--wisher", "Bo Birch", "--name-like", "%"]
+    main(["merge-albums", "--store", store.root])
+    main(["export", "--store", store.root, "--output", str(tmp_path / "out"), *people])
+    main(["sql", "SELECT * FROM users JOIN owned USING (user_name)", "--store", store.root])
+
+    shown = capsys.readouterr().out
+    assert "Ann Ash" in shown and "Vinyl" in shown and "pw-" not in shown
+    files = sorted(tmp_path.glob("out/report_top_collectors/part-*"))
+    assert files[-1].read_text() == "user_name;n_editions\nann;1\n"
+
+
+def test_the_first_python_example_of_the_readme_runs(spark, tmp_path, capsys):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    example = readme.split("```python")[1].split("```")[0]
+    write_csv_feeds(tmp_path / "feeds", CLEAN_FEEDS)
+    exec(example.replace("/data", str(tmp_path)), {})
+    assert "Echo" in capsys.readouterr().out
+
+
 def test_a_malformed_feed_ends_with_a_message(store, tmp_path):
     feeds = write_csv_feeds(tmp_path / "feeds", {**CLEAN_FEEDS, "tracks": [("1", "No duration")]})
     with pytest.raises(SystemExit, match="nothing was published: .*tracks.csv, line 2"):

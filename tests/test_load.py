@@ -11,11 +11,9 @@ import pytest
 from tests.helpers import bag, catalog_of, publish, rows_of, stated
 from tests.shop import ECHO_VINYL, shop_feeds
 from waxledger.functions.values import in_seconds
-from waxledger.plans import load as load_module
 from waxledger.plans.load import DeliveryRefused, load, quarantined_rows, staging_table
 from waxledger.plans.normalize import normalize
 from waxledger.plans.opening import open_catalog
-from waxledger.plans.queries import load_wishlist
 from waxledger.plans.reconciliation import reconcile, table_sizes
 from waxledger.plans.validation import IntegrityError, publish_checked, violations
 from waxledger.schema import FEEDS, TABLES
@@ -181,9 +179,9 @@ def test_appended_rows_are_checked_against_the_stored_ones(spark, store):
     }
 
 
-def test_a_large_table_is_written_sorted(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(load_module, "SORT_FROM_FILES", 1)
-    [file] = load_wishlist(spark, odd_dir).inputFiles()
+def test_tables_are_written_sorted_on_request(spark, odd_dir, store):
+    snapshot = load(LandedFeeds(spark, odd_dir), store, sort_tables=True)
+    [file] = snapshot.read("wishlist").inputFiles()
 
     layout = ["user_name", "release_year", "album_title"]
     expected = sorted(rows_of(stated(odd_dir, "catalog_wishlist").select(layout)))

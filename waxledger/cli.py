@@ -8,7 +8,7 @@ from dataclasses import MISSING, fields
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.audit.entries import audit_since
 from waxledger.changes.merge import apply_changes
@@ -20,13 +20,18 @@ from waxledger.plans.load import DeliveryRefused, load
 from waxledger.plans.reconciliation import table_sizes
 from waxledger.plans.validation import IntegrityError, violations
 from waxledger.query_index import all_queries
+from waxledger.reports.export import export_reports
 from waxledger.reports.suite import ReportParameters, load_and_report
 from waxledger.runtime.session import session_builder
 from waxledger.schema import FEEDS, SECRET
 from waxledger.sources.feed_files import MalformedFeed, read_feeds
 from waxledger.sources.landing import landed_log, log_stream
 from waxledger.sources.store import Store
+from waxledger.sources.views import open_views
 from waxledger.streaming import auditing, ingest, wishes
+from waxledger.upkeep.duplicates import merge_duplicate_albums
+from waxledger.upkeep.erasure import erase_users
+from waxledger.upkeep.routine import maintain
 
 # Each job with the log that it reads.
 _MAINTENANCE_JOBS = {
@@ -50,6 +55,7 @@ _FOLDER_HELP = {
     "feeds": "folder with the six feeds, each as NAME.csv or a subfolder NAME",
     "landing": "folder with the landed Parquet tables",
     "store": "folder of the published tables",
+    "output": "a new folder",
     "data": "a landing folder, or a store for queries that read only the catalog",
 }
 
@@ -69,13 +75,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     feeds = read_feeds(spark, args.feeds, _file_names(args))
-    table_sizes(load(feeds, Store(spark, args.store), args.strict)).show()
+    table_sizes(load(feeds, Store(spark, args.store), args.strict, args.sorted)).show()
 
 
 def _load_and_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    asked = ReportParameters(*[getattr(args, field.name) for field in fields(ReportParameters)])
-    summary = load_and_report(spark, args.feeds, args.store, asked, args.strict, _file_names(args))
-    summary.show(truncate=False)
+    options = (args.strict, _file_names(args), args.sorted)
+    load_and_report(spark, args.feeds, args.store, _asked(args), *options).show(truncate=False)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    catalog = Store(spark, args.store).snapshot().catalog()
+    print(*export_reports(catalog, _asked(args), args.output), sep="\n")
+
+
+def _asked(args: argparse.Namespace) -> ReportParameters:
+    return ReportParameters(*[getattr(args, field.name) for field in fields(ReportParameters)])
 
 
 def _file_names(args: argparse.Namespace) -> dict[str, str]:
@@ -92,6 +106,22 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
         audit_since(store, before, args.audit_as, datetime.now())
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    logs = partial(landed_log, spark, args.landing)
+    effects = maintain(Store(spark, args.store), logs, args.run_name, args.actor, datetime.now())
+    effects.orderBy("stage_no", "table_name").show(effects.count(), truncate=False)
+
+
+def _merge_albums(spark: SparkSession, args: argparse.Namespace) -> None:
+    table_sizes(merge_duplicate_albums(Store(spark, args.store))).show()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    source, requests = Store(spark, args.store), landed_log(spark, args.landing, "key_requests")
+    effects = erase_users(source.snapshot(), requests, Store(spark, args.output))
+    effects.show(effects.count(), truncate=False)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     define, log = _STREAM_JOBS[args.job]
     job, store = define(log_stream(spark, args.landing, log)), Store(spark, args.store)
@@ -125,9 +155,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = all_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    open_views(Store(spark, args.store))
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(truncate=60)
 
@@ -150,11 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(loading)
     _add_load_options(reporting)
     _add_report_options(reporting)
+    _add_report_options(command("export", _export, "write the reports as text", "store", "output"))
 
     applying = command("apply", _apply, "apply a landed log to the catalog", "landing", "store")
     applying.add_argument("job", choices=_MAINTENANCE_JOBS)
     applying.add_argument("--audit-as", metavar="ACTOR", help="record the effect as this actor")
 
+    upkeep = command("maintain", _maintain, "apply all landed logs, audited", "landing", "store")
+    upkeep.add_argument("run_name", help="a run of this name goes on where it stopped")
+    upkeep.add_argument("--actor", required=True, help="who the audit entries name")
+    command("merge-albums", _merge_albums, "unite albums that differ only in spelling", "store")
+    command("erase", _erase, "copy a store without closed accounts", "landing", "store", "output")
+
     streaming = command("stream", _stream, "work off a log as a stream", "landing", "store")
     streaming.add_argument("job", choices=_STREAM_JOBS)
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -167,7 +212,10 @@ def _parser() -> argparse.ArgumentParser:
 
     querying = command("query", _query, "run a ready-made query", "data")
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="a name from 'list'")
-    querying.add_argument("--output", help="write to this new Parquet folder instead of showing")
+    asking = command("sql", _sql, "run a SQL statement on the catalog's tables", "store")
+    asking.add_argument("statement")
+    for reader in (querying, asking):
+        reader.add_argument("--output", help="write to this new Parquet folder instead of showing")
 
     commands.add_parser("list", help="list the ready-made queries")
     return parser
@@ -175,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on any bad row")
+    parser.add_argument("--sorted", action="store_true", help="sort the tables, for faster queries")
     for feed in FEEDS:
         parser.add_argument(f"--{feed}-file", metavar="NAME", help=f"instead of {feed}.csv")
 

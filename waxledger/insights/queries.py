@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.insights import collecting, discography, quality
+from waxledger.insights import collecting, discography, quality, titles
 from waxledger.plans.opening import open_catalog
 from waxledger.sources.landing import LandedFeeds, landed_log
 
@@ -72,3 +72,8 @@ def unlisted_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files that were sent again under another id."""
     return quality.repeated_files(landed_log(spark, data_dir, "feed_lines"))
+
+
+def unknown_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that are owned or wished for but not in the catalog, and the album likeliest meant."""
+    return titles.match_unknown_albums(LandedFeeds(spark, data_dir))

@@ -15,7 +15,7 @@ from waxledger.plans.normalize import build_table, normalize
 from waxledger.plans.screening import BAD_OUTCOMES, accepted, screen, set_aside
 from waxledger.plans.validation import publish_checked
 from waxledger.runtime.scratch import materialize
-from waxledger.runtime.session import in_parallel
+from waxledger.runtime.session import in_parallel, side_by_side
 from waxledger.schema import FEEDS, LOADED_TABLES, Feed, Table
 from waxledger.sources.ledger import drop_ledgers
 from waxledger.sources.store import Draft, Snapshot, Store
@@ -23,10 +23,6 @@ from waxledger.sources.store import Draft, Snapshot, Store
 # Parents come before their children. The feeds of one wave are loaded side by side.
 LOAD_WAVES = (("albums", "users"), ("editions",), ("owned", "tracks", "wishlist"))
 
-# The tables of a feed with this many staged files are written sorted. That costs a shuffle, but
-# later filters on a user or year skip files, and sums per user or album have little to shuffle.
-SORT_FROM_FILES = 64
-
 
 class DeliveryRefused(RuntimeError):
     """A strict load met bad rows and published nothing. ``bad_rows`` lists them."""
@@ -51,33 +47,42 @@ def tables_of(feed: Feed) -> list[Table]:
     return [table for table in LOADED_TABLES.values() if table.feed == feed.name]
 
 
-def load(feeds: Mapping[str, DataFrame], store: Store, strict: bool = False) -> Snapshot:
+def load(
+    feeds: Mapping[str, DataFrame], store: Store, strict: bool = False, sort_tables: bool = False
+) -> Snapshot:
     """Replace the store's catalog with the one that the six feeds describe.
 
     Bad rows are quarantined, or with ``strict`` raise ``DeliveryRefused`` before any table is
     written. Readers see all of the new tables or none. A load that was stopped goes on where it
     was when it is given the same feeds again, and repeating a finished one changes nothing.
+
+    ``sort_tables`` costs a shuffle per table, but later filters on a user or year skip files, and
+    sums per user or album have little to shuffle.
     """
-    return publish_checked(draft_load(feeds, store, strict))
+    return publish_checked(draft_load(feeds, store, strict, sort_tables))
 
 
-def draft_load(feeds: Mapping[str, DataFrame], store: Store, strict: bool = False) -> Draft:
+def draft_load(
+    feeds: Mapping[str, DataFrame], store: Store, strict: bool = False, sort_tables: bool = False
+) -> Draft:
     """All of ``load`` but the publishing, for jobs that add more tables to the same version."""
     if strict:
         _refuse_bad_rows(feeds, store)
-    draft, resume_key = store.draft(), _fingerprint(feeds)
+    draft, resume_key = store.draft(), _fingerprint(feeds) + ("_sorted" if sort_tables else "")
     drop_ledgers(draft)
 
     def stage(name: str) -> None:
         draft.replace(staging_table(name), feeds[name].select(*FEEDS[name].columns), resume_key)
 
-    def load_staged(name: str) -> None:
-        feed, staged = FEEDS[name], draft.read(staging_table(name))
-        load_feed(draft, feed, staged, draft.catalog(), tables_of(feed), resume_key)
+    def build(name: str) -> None:
+        feed, parents = FEEDS[name], draft.catalog()
+        load_feed(draft, feed, feeds[name], parents, tables_of(feed), resume_key, sort_tables)
+
+    def build_in_waves() -> None:
+        for wave in LOAD_WAVES:
+            in_parallel(store.spark, build, wave)
 
-    in_parallel(store.spark, stage, FEEDS)
-    for wave in LOAD_WAVES:
-        in_parallel(store.spark, load_staged, wave)
+    side_by_side(store.spark, build_in_waves, lambda: in_parallel(store.spark, stage, FEEDS))
     return draft
 
 
@@ -88,15 +93,15 @@ def load_feed(
     parents: Catalog,
     tables: Iterable[Table],
     resume_key: str | None = None,
+    sort_tables: bool = False,
 ) -> None:
     """Screen one feed once, and write from it both its quarantine and the given tables."""
-    is_large = len(raw.inputFiles()) >= SORT_FROM_FILES
     screened = screen(feed, raw, parents).persist()
     outputs = {quarantine_table(feed.name): set_aside(feed, screened)}
     for table in tables:
         draft.create(table.name, table.types)
         rows = build_table(table, accepted(screened), parents)
-        outputs[table.name] = rows.orderBy(*table.layout) if is_large else rows
+        outputs[table.name] = rows.orderBy(*table.layout) if sort_tables else rows
     try:
         in_parallel(
             draft.store.spark, lambda name: draft.replace(name, outputs[name], resume_key), outputs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from waxledger.plans.normalize import normalize
 from waxledger.runtime.session import in_parallel
 from waxledger.schema import TABLES
 from waxledger.sources.landing import LandedFeeds
-from waxledger.sources.store import Store
+from waxledger.sources.store import Snapshot, Store
 
 
 def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
@@ -24,12 +24,14 @@ def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def working_copy(spark: SparkSession, data_dir: str, tables: Iterable[str] = TABLES) -> Store:
     """A temporary store with some of the folder's catalog tables, for a job to change."""
-    catalog, store = open_catalog(spark, data_dir), Store.temporary(spark)
-    draft = store.draft()
+    catalog = open_catalog(spark, data_dir)
+    return publish_tables(Store.temporary(spark), catalog.__getitem__, tables).store
 
-    def copy(name: str) -> DataFrame:
-        return draft.replace(name, catalog[name])
 
-    in_parallel(spark, copy, tables)
-    draft.publish()
-    return store
+def publish_tables(
+    store: Store, rows_of: Callable[[str], DataFrame], names: Iterable[str]
+) -> Snapshot:
+    """Write the named tables side by side, and publish them together."""
+    draft = store.draft()
+    in_parallel(store.spark, lambda name: draft.replace(name, rows_of(name)), names)
+    return draft.publish()

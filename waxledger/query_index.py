@@ -20,6 +20,7 @@ _QUERY_MODULES = (
     "integrity.queries",
     "changes.queries",
     "audit.queries",
+    "upkeep.queries",
     "insights.queries",
     "trading.queries",
     "network.queries",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waxledger.plans.opening import open_catalog
-from waxledger.reports import albums, collectors
+from waxledger.plans.opening import open_catalog, working_copy
+from waxledger.reports import albums, collectors, export
 from waxledger.reports.suite import ReportParameters
+from waxledger.runtime.scratch import scratch_path
 
 USUAL = ReportParameters(
     owner="Ondrel Vázmira Quélmez",
@@ -90,3 +91,10 @@ def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who own the most copies."""
     return collectors.top_collectors(open_catalog(spark, data_dir))
+
+
+def exported_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the twelve reports as delimited text, and return every record of those files."""
+    catalog = working_copy(spark, data_dir).snapshot().catalog()
+    folder = scratch_path(spark, "reports")
+    return export.read_export(spark, folder, export.export_reports(catalog, USUAL, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from waxledger.catalog import Catalog
 from waxledger.operators.joins import stack
 from waxledger.plans.load import draft_load
-from waxledger.plans.validation import publish_checked
+from waxledger.plans.validation import check_draft
 from waxledger.reports import albums, collectors
-from waxledger.runtime.session import in_parallel
+from waxledger.runtime.session import in_parallel, side_by_side
 from waxledger.sources.feed_files import read_feeds
 from waxledger.sources.store import Store
 
@@ -35,28 +35,23 @@ class ReportParameters:
     released_before: int = 2000
 
 
-def standing_reports(catalog: Catalog, asked: ReportParameters) -> dict[str, DataFrame]:
-    """The twelve reports by name, in the order in which they are numbered."""
-    return {
-        "report_track_counts": albums.track_counts(catalog, asked.more_tracks_than),
-        "report_owned_by_format": collectors.owned_by_format(
-            catalog, asked.owner, asked.format_name
-        ),
-        "report_longest_album": albums.longest_albums(catalog),
-        "report_wishlist_artists": collectors.wishlist_artists(catalog, asked.owner),
-        "report_editions_in_range": albums.editions_in_range(
-            catalog, asked.first_year, asked.last_year
-        ),
-        "report_genre_artists": albums.genre_artists(catalog, asked.genre),
-        "report_album_durations": albums.album_durations(catalog, asked.released_before),
-        "report_owned_if_wishing": collectors.owned_if_wishing(catalog, asked.owner, asked.wisher),
-        "report_owned_by_condition": collectors.owned_by_condition(
-            catalog, asked.name_like, asked.conditions
-        ),
-        "report_collection_stats": collectors.collection_stats(catalog),
-        "report_artist_editions": albums.artist_editions(catalog, asked.more_editions_than),
-        "report_top_collectors": collectors.top_collectors(catalog),
-    }
+# The twelve reports by name, in the order in which they are numbered.
+STANDING_REPORTS: dict[str, Callable[[Catalog, ReportParameters], DataFrame]] = {
+    "report_track_counts": lambda c, p: albums.track_counts(c, p.more_tracks_than),
+    "report_owned_by_format": lambda c, p: collectors.owned_by_format(c, p.owner, p.format_name),
+    "report_longest_album": lambda c, p: albums.longest_albums(c),
+    "report_wishlist_artists": lambda c, p: collectors.wishlist_artists(c, p.owner),
+    "report_editions_in_range": lambda c, p: albums.editions_in_range(c, p.first_year, p.last_year),
+    "report_genre_artists": lambda c, p: albums.genre_artists(c, p.genre),
+    "report_album_durations": lambda c, p: albums.album_durations(c, p.released_before),
+    "report_owned_if_wishing": lambda c, p: collectors.owned_if_wishing(c, p.owner, p.wisher),
+    "report_owned_by_condition": (
+        lambda c, p: collectors.owned_by_condition(c, p.name_like, p.conditions)
+    ),
+    "report_collection_stats": lambda c, p: collectors.collection_stats(c),
+    "report_artist_editions": lambda c, p: albums.artist_editions(c, p.more_editions_than),
+    "report_top_collectors": lambda c, p: collectors.top_collectors(c),
+}
 
 
 def load_and_report(
@@ -66,6 +61,7 @@ def load_and_report(
     parameters: ReportParameters,
     strict: bool = False,
     file_names: Mapping[str, str] | None = None,
+    sort_tables: bool = False,
 ) -> DataFrame:
     """Load feed files and answer the standing reports from the stored tables.
 
@@ -73,15 +69,20 @@ def load_and_report(
     published together, or not at all. Returns ``report_no``, ``report`` and ``n_rows``.
     """
     feeds = read_feeds(spark, feed_folder, file_names)
-    draft = draft_load(feeds, Store(spark, output_folder), strict)
-    reports = standing_reports(draft.catalog(), parameters)
-    in_parallel(spark, lambda name: draft.replace(name, reports[name]), reports)
-    published = publish_checked(draft)
+    draft = draft_load(feeds, Store(spark, output_folder), strict, sort_tables)
+
+    def answer(name: str) -> None:
+        draft.replace(name, STANDING_REPORTS[name](draft.catalog(), parameters))
+
+    side_by_side(
+        spark, lambda: check_draft(draft), lambda: in_parallel(spark, answer, STANDING_REPORTS)
+    )
+    published = draft.publish()
     return stack(
         published.read(name).select(
             F.lit(number).alias("report_no"),
             F.lit(name).alias("report"),
             F.count("*").alias("n_rows"),
         )
-        for number, name in enumerate(reports, start=1)
+        for number, name in enumerate(STANDING_REPORTS, start=1)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -35,10 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-running job leaves nothing."""
-    with Folder(spark, _own_folder(spark, shared_folder(spark))).borrowed_child("batch") as folder:
+    with borrowed_folder(spark, "batch") as folder:
         yield _write_and_read(spark, rows, f"{folder}/rows")
 
 
+def borrowed_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new scratch folder that is removed when the block ends."""
+    return Folder(spark, _own_folder(spark, shared_folder(spark))).borrowed_child(label)
+
+
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also the value of one aggregate, taken during the write."""
     observation = Observation()

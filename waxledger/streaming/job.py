@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waxledger.runtime.scratch import materialized
 from waxledger.sources.store import Draft, Snapshot, Store
 
+BATCH_MARK = "last_batch_"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,7 +53,7 @@ class StreamJob:
         # Storing the batch runs its stateful operators exactly once, also on a replay, and hands
         # the rows to the store's session, where adaptive execution is not switched off.
         with materialized(store.spark, batch) as rows:
-            draft, mark = store.draft(), f"last_batch_{self.name}"
+            draft, mark = store.draft(), BATCH_MARK + self.name
             if batch_id > draft.marks.get(mark, -1):
                 self.apply_batch(draft, rows)
                 draft.marks[mark] = batch_id
