@@ -2,8 +2,8 @@
 
 1. A sieve discards the suffixes that are sure to leave the tree above its deep nodes. What remains
    forms passages, and only these travel as text.
-2. Equal passages would run along the same paths, so only the first of them enters the tree. The
-   others hang from its leaves.
+2. Equal passages would run along the same paths, so only those of the first document enter the
+   tree. The others hang from their leaves.
 3. The deep internal nodes tell which suffixes begin like one of an earlier document.
 4. Such suffixes at neighbouring places are joined into maximal repeats, which are cut out.
 """
@@ -69,15 +69,16 @@ def maximal_repeats(
     if min_words < 1:
         raise ValueError("expected min_words >= 1")
     passages = stored(_passages(texts(docs), min_words))
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id", "start"))
+    place = F.rank().over(Window.partitionBy("digest").orderBy("doc_id"))
     firsts, n_suffixes = stored_measuring(
         passages.withColumn("place", place).where("place = 1"), F.sum("n_suffixes")
     )
     leaves = repeated_suffixes(
         firsts.select("doc_id", "start", "text"), n_suffixes or 0, min_words, group_words
     )
+    origins = firsts.selectExpr("digest", "doc_id AS first").distinct()
     copies = (
-        join_on(passages.drop("text"), firsts.selectExpr("digest", "doc_id AS first"), ["digest"])
+        join_on(passages.drop("text"), origins, ["digest"])
         .where("doc_id > first")
         .selectExpr("doc_id", "start", f"start + n_suffixes + {min_words - 1} AS stop")
     )

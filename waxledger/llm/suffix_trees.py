@@ -113,8 +113,9 @@ def _deal_suffixes(
 ) -> pa.RecordBatch:
     """The suffixes of a chunk of passages, each with the ``group`` of its prefix.
 
-    A path that is crowded to its end cannot be split further. Its leaves in this chunk go to a
-    group of their own, and only the earliest of them meets those of the other chunks.
+    A path that is crowded to its end cannot be split further. Only its leaves from the chunk's
+    earliest document meet those of other chunks. The later ones go to a group of their own, with a
+    copy of the earliest leaf.
     """
     words = Words.of(chunk["text"])
     owners, starts = words.windows(depth)
@@ -130,9 +131,11 @@ def _deal_suffixes(
 
     inside = inside[np.argsort(doc_ids[inside], kind="stable")]
     leaves, nodes = deep_nodes(paths_of(inside))
-    alike, envoys = inside[leaves], inside[leaves[run_starts(nodes)]]
-    keys = np.concatenate([prefixes, prefixes[envoys]])
-    keys[alike] = _extended(prefixes[alike], doc_ids[envoys][nodes].view(np.uint64))
+    alike = inside[leaves]
+    envoys, later = alike[run_starts(nodes)], _after_first_document(doc_ids[alike], nodes)
+    own_keys = _extended(prefixes[envoys], doc_ids[envoys].view(np.uint64))
+    keys = np.concatenate([prefixes, own_keys])
+    keys[alike[later]] = own_keys[nodes[later]]
 
     sent = np.concatenate([np.arange(len(starts)), envoys])
     spelled = words.vocabulary.take(paths_of(sent).ravel())
