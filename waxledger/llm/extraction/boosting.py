@@ -12,6 +12,9 @@ import numpy as np
 
 _BINS = 32
 
+# Examples with a smaller error take part in the choice of splits only now and then.
+_SETTLED_SLOPE = 0.5
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -23,22 +26,19 @@ class BoostedTrees:
 
     def log_odds(self, columns: np.ndarray) -> np.ndarray:
         """The score of each example, given a row per feature and a column per example."""
-        n_examples, n_splits = columns.shape[1], self.features.shape[1]
-        values, examples, scores = columns.ravel(), np.arange(n_examples), np.zeros(n_examples)
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
-            rows, at = features * n_examples, np.zeros(n_examples, np.intp)
-            for _ in range(n_splits.bit_length()):
-                at = 2 * at + 1 + (values.take(rows.take(at) + examples) > thresholds.take(at))
-            scores += leaves.take(at - n_splits)
-        return scores
+        columns = np.ascontiguousarray(columns)
+        return sum(
+            leaves.take(_leaves_reached(features, thresholds, columns))
+            for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves)
+        )
 
 
 @dataclass(frozen=True)
 class Boosting:
     """How trees are grown. Each tree sees a random ``feature_share`` of the features."""
 
-    n_trees: int = 60
-    depth: int = 5
+    n_trees: int = 80
+    depth: int = 6
     rate: float = 0.3
     l2: float = 1.0
     feature_share: float = 0.5
@@ -46,6 +46,7 @@ class Boosting:
 
     def fit(self, columns: np.ndarray, labels: np.ndarray) -> BoostedTrees:
         """Fit boolean labels, given a row per feature and a column per example."""
+        columns = np.ascontiguousarray(columns)
         edges = np.quantile(columns, np.arange(_BINS - 1) / (_BINS - 1), axis=1, method="lower").T
         bins = np.array([cuts.searchsorted(row) for cuts, row in zip(edges, columns)], np.uint8)
         edges = np.pad(edges, ((0, 0), (0, 1)), constant_values=np.inf)
@@ -54,17 +55,23 @@ class Boosting:
             seen = random.permutation(len(bins))[: max(1, round(self.feature_share * len(bins)))]
             chance = 0.5 + 0.5 * np.tanh(scores / 2)
             slopes, curvatures = chance - labels, chance * (1 - chance)
-            splits, cuts, leaf = self._grow(bins[seen], slopes, curvatures)
+            odds = np.minimum(np.abs(slopes) / _SETTLED_SLOPE, 1)
+            drawn = np.flatnonzero(random.random(len(odds)) < odds)
+            splits, cuts = self._grow(
+                bins[np.ix_(seen, drawn)], *(x[drawn] / odds[drawn] for x in (slopes, curvatures))
+            )
+            features, thresholds = seen[splits], edges[seen[splits], cuts]
+            leaf = _leaves_reached(features, thresholds, columns)
             slope, curvature = (np.bincount(leaf, x, 1 << self.depth) for x in (slopes, curvatures))
             steps = -self.rate * slope / (curvature + self.l2)
             scores += steps[leaf]
-            trees.append((seen[splits], edges[seen[splits], cuts], steps))
+            trees.append((features, thresholds, steps))
         return BoostedTrees(*map(np.array, zip(*trees)))
 
     def _grow(
         self, bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One tree's split features and bins, and the leaf of each example."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The feature and the bin of each split of one tree."""
         examples, node = np.arange(len(slopes)), np.zeros(len(slopes), np.intp)
         features, cuts = [], []
         for level in range(self.depth):
@@ -74,7 +81,7 @@ class Boosting:
             node = 2 * node + (bins[feature[node], examples] > cut[node])
             features.append(feature)
             cuts.append(cut)
-        return np.concatenate(features), np.concatenate(cuts), node
+        return np.concatenate(features), np.concatenate(cuts)
 
     def _gains(
         self, cells: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, n_nodes: int
@@ -86,3 +93,12 @@ class Boosting:
         )
         left = slope**2 / (curvature + self.l2)
         return left + (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + self.l2)
+
+
+def _leaves_reached(features: np.ndarray, limits: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The leaf of one tree in which each example ends."""
+    examples, values = np.arange(columns.shape[1]), columns.ravel()
+    rows, at = features * len(examples), np.zeros(len(examples), np.intp)
+    for _ in range(len(features).bit_length()):
+        at = 2 * at + 1 + (values.take(rows.take(at) + examples) > limits.take(at))
+    return at - len(features)

@@ -51,6 +51,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # A wrapper around the title may be named after what else it holds, as in "with-sidebar".
     ancestors = [
         tree.above(is_unwanted & (n_titles == 0)),
+        tree.above((is_unwanted | is_kind["furniture"] | is_kind["form"]) & (n_titles == 0)),
         tree.above(in_children) / chars[page],
         tree.above(has_hint["content"]),
         tree.above(has_hint["header"]),

@@ -38,9 +38,18 @@ class _Page:
         columns = [self._wrapped(middle), self._some(self._sidebar)]
         self._chance.shuffle(columns)
         after = self._some(self._advert, self._footer, self._footer, self._notice)
+        if self._maybe(0.08):
+            columns = [self._in_table(columns)]
         body = self._wrapped(before + self._wrapped("".join(columns)) + after)
+        if self._maybe(0.03):
+            body = _tag("form", body)
         return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
 
+    def _in_table(self, columns: list[str]) -> str:
+        rows = [[self._words(1, 8)], [self._link_list(3), *columns], [self._words(3, 30)]]
+        cells = ("".join(_tag("td", cell) for cell in row) for row in rows)
+        return _tag("table", "".join(_tag("tr", row) for row in cells))
+
     def _article(self) -> str:
         level = self._chance.choice(["h1"] * 7 + ["h2"])
         title = _tag(level, self._kept(1, 12)) if self._maybe(0.9) else ""
@@ -48,9 +57,10 @@ class _Page:
             title = self._part("header", "header", title)
         extras = [self._heading, self._list, self._table, self._quote, self._figure, self._insert]
         variety = self._chance.choice([0, 0.2, 0.5])
-        blocks = []
+        blocks, is_bare = [], self._maybe(0.08)
         for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 12, 30])):
-            blocks.append(_tag(self._paragraph, self._linked(self._kept(1, 300))))
+            text = self._linked(self._kept(1, 300))
+            blocks.append(f"{text}<br>" if is_bare else _tag(self._paragraph, text))
             if self._maybe(variety):
                 blocks.append(self._chance.choice(extras)())
         if self._maybe(0.2):
@@ -100,15 +110,21 @@ class _Page:
 
     def _advert(self) -> str:
         text = self._link(2, 20) if self._maybe(0.4) else self._words(2, 40)
-        return self._part("div", "advert", _tag("p", text) if self._maybe(0.3) else text)
+        return self._message("advert", text)
 
     def _notice(self) -> str:
         text = self._words(6, 60) + (self._link(1, 3) if self._maybe(0.6) else "")
-        return self._part("div", "notice", _tag("p", text) if self._maybe(0.6) else text)
+        return self._message("notice", text)
+
+    def _message(self, hint: str, text: str) -> str:
+        if self._maybe(0.2 * self._name_rate):
+            return _tag("p", text, self._chance.choice(HINTS[hint].split()))
+        tag = self._chance.choice(["div", "div", "div", "aside", "section"])
+        return self._part(tag, hint, _tag("p", text) if self._maybe(0.4) else text)
 
     def _form(self) -> str:
-        labels = self._several(1, 3, lambda: _tag(self._paragraph, self._words(1, 25) + "<input>"))
-        return _tag("form", labels)
+        tag = self._chance.choice(["p", "div", "label"])
+        return _tag("form", self._several(1, 3, lambda: _tag(tag, self._words(1, 25) + "<input>")))
 
     def _sidebar(self) -> str:
         def teaser() -> str:
@@ -120,6 +136,8 @@ class _Page:
         tag, signed = self._chance.choice(["div", "div", "li", "article"]), self._maybe(0.8)
 
         def comment() -> str:
+            if tag == "div" and not signed:
+                return self._message("comments", self._words(4, 200))
             author = _tag("div", self._chance.choice([self._link, self._words])(1, 4)) * signed
             said = self._several(1, 2, lambda: _tag(self._paragraph, self._words(4, 200)))
             return self._part(tag, "comments", author + said)

@@ -76,7 +76,7 @@ def fit_extractor(
     return boosting.fit(columns, sample["label"].to_numpy())
 
 
-def default_extractor(n_pages: int = 600, boosting: Boosting = Boosting()) -> BoostedTrees:
+def default_extractor(n_pages: int = 1500, boosting: Boosting = Boosting()) -> BoostedTrees:
     """A model of common article layouts, fitted in a few seconds and the same in every run."""
     return boosting.fit(*labelled_nodes(example_pages(n_pages, boosting.seed)))
 
