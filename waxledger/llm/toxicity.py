@@ -80,21 +80,23 @@ class Ftrl:
 
     def fit(self, rows: list[Row], labels: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The weights and the intercept for rows of present features and labels of 0 or 1."""
-        scale = _evidence(rows, labels, bits)
-        intercept = len(scale) - 1
-        pull, squares = np.zeros_like(scale), np.zeros_like(scale)
+        evidence, intercept = _Evidence(rows, labels, bits), 1 << bits
+        pull, squares = np.zeros((2, intercept + 1), np.float32)
         random = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for example in random.permutation(len(rows)):
-                present = rows[example][0]
-                active = np.append(present[random.random(len(present)) >= self.dropout], intercept)
-                values, z, n = scale[active], pull[active], squares[active]
+                present, label = rows[example][0], int(labels[example])
+                shown = present[random.random(len(present)) >= self.dropout]
+                active, values = np.append(shown, intercept), np.append(evidence(shown, label), 1)
+                z, n = pull[active], squares[active]
                 weights = self._weights(z, n)
-                gradient = (sigmoid(weights @ values) - float(labels[example])) * values
+                gradient = (sigmoid(weights @ values) - label) * values
                 grown = n + gradient**2
                 pull[active] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
                 squares[active] = grown
-        weights = self._weights(pull, squares) * scale
+        weights = self._weights(pull, squares)
+        used = np.flatnonzero(weights[:intercept])
+        weights[used] *= evidence(used)
         return weights[:intercept], weights[intercept:].astype(float)
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -147,17 +149,20 @@ def fit_toxicity(
     return ToxicityModel(grams, weights)
 
 
-def _evidence(rows: list[Row], labels: np.ndarray, bits: int) -> np.ndarray:
-    """The value that each feature takes when present, and a last 1 for the intercept.
+class _Evidence:
+    """The value that a feature takes when present: the log ratio of its rates in the two classes.
 
-    It is the log ratio of the feature's smoothed rates in the two classes (Wang and Manning,
-    "Baselines and bigrams", 2012), which quiets the thousands of neutral features of a long text.
+    This quiets the thousands of neutral features of a long text (Wang and Manning, "Baselines and
+    bigrams", 2012). An example is left out of its own rates, or its rare words would all look apt.
     """
-    counts = np.zeros((2, (1 << bits) + 1), np.float32)
-    for (indices, _), label in zip(rows, labels):
-        counts[label, indices] += 1
-    toxic_share = np.float32((labels.sum() + 1) / (len(labels) + 2))
-    evidence = np.log(counts[1] / toxic_share + _SMOOTHING)
-    evidence -= np.log(counts[0] / (1 - toxic_share) + _SMOOTHING)
-    evidence[-1] = 1
-    return evidence
+
+    def __init__(self, rows: list[Row], labels: np.ndarray, bits: int):
+        self._counts = np.zeros((2, 1 << bits), np.float32)
+        for (indices, _), label in zip(rows, labels):
+            self._counts[label, indices] += 1
+        self._toxic_share = (int(labels.sum()) + 1) / (len(labels) + 2)
+
+    def __call__(self, indices: np.ndarray, own_label: int | None = None) -> np.ndarray:
+        clean = (self._counts[0, indices] - (own_label == 0)) / (1 - self._toxic_share)
+        toxic = (self._counts[1, indices] - (own_label == 1)) / self._toxic_share
+        return np.log((toxic + _SMOOTHING) / (clean + _SMOOTHING))
