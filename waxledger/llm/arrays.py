@@ -6,7 +6,6 @@ Lists of varying length are held as flat values and ``bounds``: list ``i`` is
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # The constants of the SplitMix64 generator (Steele et al., 2014).
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -29,15 +28,6 @@ def slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(edges)]
 
 
-def chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Batches cut by the size of a text column, which bounds a task's working memory."""
-    for batch in batches:
-        for rows in slices(batch[column], n_bytes):
-            yield batch[rows]
-
-
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of lists with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -7,24 +7,23 @@ nothing in it. Decoding picks the likeliest choice for the whole page that has n
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.arrays import as_blobs, chunks, from_blobs
+from waxledger.llm.arrays import as_blobs, from_blobs
 from waxledger.llm.corpus import or_empty
 from waxledger.llm.extraction.boosting import BoostedTrees, Boosting
 from waxledger.llm.extraction.dom import Forest
 from waxledger.llm.extraction.features import Ancestry, node_features
 from waxledger.llm.extraction.layouts import example_pages
+from waxledger.llm.tasks import map_chunks
 
 MAX_NODES = 200_000
 
-_CHUNK_BYTES = 1 << 20
-
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its ``n_chars`` for each row, without a shuffle.
@@ -36,13 +35,13 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     and no rows give no rows.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "html", _CHUNK_BYTES):
-            found = pa.array(main_texts(chunk["html"].to_pylist(), model), pa.string())
-            yield chunk.drop_columns("html").append_column("text", found)
+    def extract(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array(main_texts(chunk["html"].to_pylist(), model), pa.string())
+        return chunk.drop_columns("html").append_column("text", found)
 
     markup = pages.select("page_id", "url", or_empty("html").alias("html"))
-    extracted = markup.mapInArrow(extract, markup.withColumnRenamed("html", "text").schema)
+    schema = markup.withColumnRenamed("html", "text").schema
+    extracted = map_chunks(markup, extract, schema, column="html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -55,16 +54,15 @@ def fit_extractor(
     sample of at most ``max_nodes`` distinct ones. Nulls are empty texts.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "html", _CHUNK_BYTES):
-            pairs = list(zip(chunk["html"].to_pylist(), chunk["text"].to_pylist()))
-            columns, labels = labelled_nodes(pairs)
-            blobs = as_blobs(columns.T, np.arange(len(labels) + 1) * len(columns))
-            yield pa.record_batch({"features": blobs, "label": labels})
+    def label(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        pairs = list(zip(chunk["html"].to_pylist(), chunk["text"].to_pylist()))
+        columns, labels = labelled_nodes(pairs)
+        blobs = as_blobs(columns.T, np.arange(len(labels) + 1) * len(columns))
+        return pa.record_batch({"features": blobs, "label": labels})
 
+    pages = annotated.select(or_empty("html").alias("html"), or_empty("text").alias("text"))
     sample = (
-        annotated.select(or_empty("html").alias("html"), or_empty("text").alias("text"))
-        .mapInArrow(label, "features binary, label boolean")
+        map_chunks(pages, label, "features binary, label boolean", column="html")
         .distinct()
         .orderBy(F.xxhash64("features", "label", F.lit(boosting.seed)))
         .limit(max_nodes)

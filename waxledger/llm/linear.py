@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waxledger.llm.arrays import bounds_of, owners_of, run_starts, slices
 from waxledger.llm.corpus import or_empty, stored_measuring, texts
+from waxledger.llm.tasks import limit_arrow_batches, release_memory
 
 MAX_EXAMPLES = 50_000
 SHARD_BYTES = 16 << 20
@@ -96,11 +97,13 @@ def fit_averaged(
     if not n_bytes:
         return Weights(np.zeros(0, np.int32), np.zeros(0, np.float32), learn([], np.zeros(0))[1])
     n_shards = math.ceil(n_bytes / SHARD_BYTES)
+    limit_arrow_batches(docs.sparkSession)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         batch = shard["text"].combine_chunks()
         rows = [row for part in slices(batch) for row in featurize(batch[part]).rows()]
+        release_memory()
         weights, intercepts = learn(rows, shard["label"].to_numpy())
         used = np.flatnonzero(weights)
         # Intercepts travel under negative indices.
@@ -125,6 +128,7 @@ def fit_averaged(
 
 def margin(spark: SparkSession, weights: Weights, featurize: Featurizer, bits: int) -> Column:
     """The weighted sum of the features of ``text``. At most ``2 ** bits`` weights are broadcast."""
+    limit_arrow_batches(spark)
     shared = spark.sparkContext.broadcast((weights.indices, weights.values))
 
     @F.arrow_udf("double")
@@ -136,6 +140,7 @@ def margin(spark: SparkSession, weights: Weights, featurize: Featurizer, bits: i
             for part in slices(batch):
                 sums[part] = featurize(batch[part]).dot(dense)
             yield pa.array(sums)
+        release_memory()
 
     return weighted_sums(or_empty("text"))
 

@@ -12,17 +12,16 @@ task verifies one *tile*, which holds documents of at most two blocks. There are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waxledger.llm.arrays import as_blobs, chunks, from_blobs
+from waxledger.llm.arrays import as_blobs, from_blobs
 from waxledger.llm.corpus import lookup, stored, stored_measuring, texts, whole_row
 from waxledger.llm.minhash import MinHash, Verifier
+from waxledger.llm.tasks import map_chunks
 from waxledger.operators.graph import connected_components
 from waxledger.operators.joins import join_on, matching, spread
 
@@ -30,7 +29,6 @@ from waxledger.operators.joins import join_on, matching, spread
 BLOCK_SHINGLES = 1 << 20
 
 _LEAST_WEIGHT = 1024
-_CHUNK_BYTES = 1 << 20
 
 
 def near_copy_groups(
@@ -76,21 +74,20 @@ def _sketch(rows: DataFrame, scheme: MinHash, with_sets: bool) -> DataFrame:
     """Each text's ``n_shingles``, ``signature``, and its set as ``shingles`` or as a ``digest``."""
     form = "shingles" if with_sets else "digest"
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, n_bytes=_CHUNK_BYTES):
-            shingles, bounds = scheme.shingles(chunk["text"])
-            sets = as_blobs(shingles, bounds)
-            signatures = scheme.signatures(shingles, bounds)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_shingles": np.diff(bounds),
-                    "signature": as_blobs(signatures, np.arange(len(bounds)) * scheme.n_hashes),
-                    form: sets if with_sets else [*map(xxhash.xxh3_128_digest, sets.to_pylist())],
-                }
-            )
-
-    return rows.mapInArrow(sketch, f"doc_id long, n_shingles long, signature binary, {form} binary")
+    def sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, bounds = scheme.shingles(chunk["text"])
+        sets, signatures = as_blobs(shingles, bounds), scheme.signatures(shingles, bounds)
+        return pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_shingles": np.diff(bounds),
+                "signature": as_blobs(signatures, np.arange(len(bounds)) * scheme.n_hashes),
+                form: sets if with_sets else [*map(xxhash.xxh3_128_digest, sets.to_pylist())],
+            }
+        )
+
+    schema = f"doc_id long, n_shingles long, signature binary, {form} binary"
+    return map_chunks(rows, sketch, schema)
 
 
 def _shared_buckets(sketches: DataFrame, scheme: MinHash) -> DataFrame:

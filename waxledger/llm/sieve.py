@@ -8,7 +8,6 @@ direction only: every shared run passes, and so do a few in ten thousand of the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.arrays import as_blobs, bounds_of, chunks, from_blobs, mix, run_starts
+from waxledger.llm.arrays import as_blobs, bounds_of, from_blobs, mix, run_starts
 from waxledger.llm.corpus import shuffle_partitions
+from waxledger.llm.tasks import map_chunks
 from waxledger.llm.words import Words, window_hashes
 
 # A task compares the fingerprints of about this much text at a time.
 LANE_BYTES = 8 << 20
 
+_CHUNK_BYTES = 2 << 20
 _HOT_IN_CHUNK = 8
 
 
@@ -34,10 +35,6 @@ def possibly_shared(rows: DataFrame, width: int) -> DataFrame:
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_lanes = max(math.ceil(n_bytes / LANE_BYTES), shuffle_partitions(rows))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield _parcels(chunk, width, n_lanes)
-
     def compare(lane: pa.Table) -> pa.Table:
         counts = from_blobs(lane["counts"], np.int32)[0]
         doc_ids = np.repeat(from_blobs(lane["doc_ids"], np.int64)[0], counts)
@@ -46,8 +43,8 @@ def possibly_shared(rows: DataFrame, width: int) -> DataFrame:
         return pa.table({"doc_id": doc_ids[shared], "start": starts[shared]})
 
     parcels = "lane long, doc_ids binary, counts binary, starts binary, prints binary"
-    lanes = rows.mapInArrow(deal, parcels).groupBy("lane")
-    return lanes.applyInArrow(compare, "doc_id long, start int")
+    dealt = map_chunks(rows, lambda chunk: _parcels(chunk, width, n_lanes), parcels, _CHUNK_BYTES)
+    return dealt.groupBy("lane").applyInArrow(compare, "doc_id long, start int")
 
 
 def _parcels(chunk: pa.RecordBatch, width: int, n_lanes: int) -> pa.RecordBatch:

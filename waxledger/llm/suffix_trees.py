@@ -13,7 +13,6 @@ suffix travels as that many words. Words are compared as text, never by a hash.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.arrays import GOLDEN_GAMMA, as_lists, chunks, mix, run_starts
+from waxledger.llm.arrays import GOLDEN_GAMMA, as_lists, mix, run_starts
 from waxledger.llm.corpus import shuffle_partitions
+from waxledger.llm.tasks import map_chunks
 from waxledger.llm.words import Words
 
 GROUP_WORDS = 1 << 20
@@ -31,7 +31,6 @@ GROUP_WORDS = 1 << 20
 # this many prefixes of each length.
 _LEAST_CROWDED_SHARE = 2**-19
 _SUBTREES_PER_GROUP = 8
-_CHUNK_BYTES = 1 << 20
 
 
 def repeated_suffixes(
@@ -47,9 +46,8 @@ def repeated_suffixes(
     trie = crowded_prefixes(passages, n_suffixes, depth, share)
     shared_trie = passages.sparkSession.sparkContext.broadcast(trie)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, n_bytes=_CHUNK_BYTES):
-            yield _deal_suffixes(chunk, shared_trie.value, depth, n_groups)
+    def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        return _deal_suffixes(chunk, shared_trie.value, depth, n_groups)
 
     def search(group: pa.Table) -> pa.Table:
         paths = Words.of(group["path"].combine_chunks()).codes.reshape(-1, depth)
@@ -58,7 +56,7 @@ def repeated_suffixes(
         return group.select(["doc_id", "start"]).take(leaves[later])
 
     return (
-        passages.mapInArrow(deal, "group long, doc_id long, start long, path string")
+        map_chunks(passages, deal, "group long, doc_id long, start long, path string")
         .groupBy("group")
         .applyInArrow(search, "doc_id long, start long")
     )
@@ -88,22 +86,20 @@ def crowded_prefixes(passages: DataFrame, n_suffixes: int, depth: int, share: fl
     the share. So a prefix that is not listed begins less than twice that share of the suffixes.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, n_bytes=_CHUNK_BYTES):
-            words = Words.of(chunk["text"])
-            word_hashes, starts = words.hashes(), words.windows(depth)[1]
-            prefixes, least = np.zeros(len(starts), np.uint64), share * len(starts)
-            for level in range(depth):
-                prefixes = _extended(prefixes, word_hashes[starts + level])
-                distinct, place = np.unique(prefixes, return_inverse=True)
-                counts = np.bincount(place)
-                frequent = counts >= least
-                yield pa.record_batch(
-                    {"prefix": distinct[frequent].view(np.int64), "n": counts[frequent]}
-                )
-                prefixes, starts = prefixes[frequent[place]], starts[frequent[place]]
-
-    totals = passages.mapInArrow(count, "prefix long, n long").groupBy("prefix").sum("n")
+    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words, levels = Words.of(chunk["text"]), []
+        word_hashes, starts = words.hashes(), words.windows(depth)[1]
+        prefixes, least = np.zeros(len(starts), np.uint64), share * len(starts)
+        for level in range(depth):
+            prefixes = _extended(prefixes, word_hashes[starts + level])
+            distinct, place = np.unique(prefixes.view(np.int64), return_inverse=True)
+            counts = np.bincount(place)
+            frequent = counts >= least
+            levels.append(pa.record_batch({"prefix": distinct[frequent], "n": counts[frequent]}))
+            prefixes, starts = prefixes[frequent[place]], starts[frequent[place]]
+        return pa.concat_batches(levels)
+
+    totals = map_chunks(passages, count, "prefix long, n long").groupBy("prefix").sum("n")
     crowded = totals.where(F.col("sum(n)") >= max(share * n_suffixes, 2)).select("prefix")
     return np.sort(crowded.toArrow()["prefix"].to_numpy().view(np.uint64))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from waxledger.llm.arrays import as_blobs, as_lists, bounds_of, chunks
+from waxledger.llm.arrays import as_blobs, as_lists, bounds_of
 from waxledger.llm.corpus import texts
+from waxledger.llm.tasks import ARROW_BATCH_BYTES, map_chunks
 from waxledger.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -21,7 +22,6 @@ ID_TYPE = np.dtype("<u4")
 # What a worker remembers takes about 40 bytes per word.
 REMEMBERED_WORDS = 1_000_000
 
-_CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _PROBE = " Any  words,\ton\ntwo lines. It's 12 3 UNHEARDof qzxw. "
 
@@ -37,17 +37,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         {"definition": Path(tokenizer_file).read_text(encoding="utf-8")}
     )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
         # A worker keeps its copy of a broadcast from task to task, and so keeps its encoder too.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for chunk in chunks(batches, n_bytes=_CHUNK_BYTES):
-            ids, bounds = shared.value["encoder"].encode(chunk["text"])
-            ended = np.insert(ids.astype(ID_TYPE, copy=False), bounds[1:], end_id)
-            blobs = as_blobs(ended, bounds + np.arange(len(bounds)))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": blobs})
+        ids, bounds = shared.value["encoder"].encode(chunk["text"])
+        ended = np.insert(ids.astype(ID_TYPE, copy=False), bounds[1:], end_id)
+        blobs = as_blobs(ended, bounds + np.arange(len(bounds)))
+        return pa.record_batch({"doc_id": chunk["doc_id"], "ids": blobs})
 
-    return texts(docs).mapInArrow(encode, "doc_id long, ids binary")
+    return map_chunks(texts(docs), encode, "doc_id long, ids binary", ARROW_BATCH_BYTES)
 
 
 class Encoder:
