@@ -6,9 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, final_plan, frame
-from waxledger.runtime.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
+from waxledger.runtime.scratch import (
+    CHECKPOINT_SETTING,
+    Succession,
+    materialize,
+    materialized,
+    shared_folder,
+)
 from waxledger.sources import store as store_module
 
 DDL = "k int, v string"
@@ -118,6 +125,16 @@ def test_a_borrowed_table_is_removed_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_only_the_latest_state_of_an_iteration_is_kept(spark):
+    states = Succession()
+    first, _ = states.store(spark.range(3, numPartitions=1), F.sum("id"))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    second, total = states.store(first.selectExpr("id + 1 AS id"), F.sum("id"))
+
+    assert not file.exists()
+    assert (second.count(), total) == (3, 6)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import join_on, matching, spread, stack
-from waxledger.runtime.scratch import materialize, materialize_measuring
+from waxledger.runtime.scratch import Succession, materialize, materialize_measuring
 from waxledger.runtime.session import in_parallel
 
 BLOCK_EDGES = 20_000
@@ -99,9 +99,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("src != dst").selectExpr(
         "greatest(src, dst) AS node", "least(src, dst) AS lower"
     )
-    n_moved = None
+    states, n_moved = Succession(), None
     while n_moved != 0:
-        links, n_moved = materialize_measuring(_small_star(_large_star(links)), F.count_if("moved"))
+        links, n_moved = states.store(_small_star(_large_star(links)), F.count_if("moved"))
     return links.selectExpr("explode(array(node, lower)) AS node", "lower AS component").distinct()
 
 
@@ -135,10 +135,11 @@ def page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: floa
     """The ``score`` of every ``node``. Nodes without edges share theirs among all nodes."""
     n_nodes = max(nodes.count(), 1)
     state = nodes.select("node", F.lit(1 / n_nodes).alias("value"), F.lit(True).alias("active"))
+    states = Succession()
     with Adjacency(edges) as graph:
         for _ in range(iterations):
             heard = graph.send(state, "value / degree", F.sum).drop("value")
-            heard, sent = materialize_measuring(heard, F.sum("received"))
+            heard, sent = states.store(heard, F.sum("received"))
             # Scores add up to 1, so whatever did not travel along an edge is shared evenly.
             base = (1 - damping * (sent or 0)) / n_nodes
             score = F.coalesce("received", F.lit(0.0)) * damping + base
@@ -171,10 +172,11 @@ def _until_quiet(
     shortcut: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Repeat a step until no node is active, with a shortcut after each write if there is one."""
+    states = Succession()
     while True:
         for _ in range(_STEPS_PER_WRITE):
             state = step(state)
-        state, n_active = materialize_measuring(state, F.count_if("active"))
+        state, n_active = states.store(state, F.count_if("active"))
         if not n_active:
             return state
         if shortcut:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -43,17 +43,25 @@ class Folder:
 
     def new_temporary_child(self, prefix: str) -> str:
         """Make a new, empty subfolder that is removed when the application ends."""
+        return self.new_removable_child(prefix)[0]
+
+    def new_removable_child(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """``new_temporary_child``, and a function that removes this subfolder sooner."""
         child = self._path_of(self._path, f"{prefix}-{uuid4().hex}")
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
-        return child.toString()
+
+        def remove() -> None:
+            self._files.cancelDeleteOnExit(child)
+            self._files.delete(child, True)
+
+        return child.toString(), remove
 
     @contextmanager
     def borrowed_child(self, prefix: str) -> Iterator[str]:
         """Make a new, empty subfolder that is removed when the block ends."""
-        child = self._path_of(self.new_temporary_child(prefix))
+        child, remove = self.new_removable_child(prefix)
         try:
-            yield child.toString()
+            yield child
         finally:
-            self._files.cancelDeleteOnExit(child)
-            self._files.delete(child, True)
+            remove()

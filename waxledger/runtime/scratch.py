@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import Any
@@ -51,6 +51,24 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
+class Succession:
+    """The states of an iteration. Storing one removes the one that it was computed from."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """``materialize_measuring`` for the next state."""
+        spark, observation = rows.sparkSession, Observation()
+        parent = Folder(spark, _own_folder(spark, shared_folder(spark)))
+        folder, remove = parent.new_removable_child("state")
+        observed = rows.observe(observation, aggregate.alias("value"))
+        stored = _write_and_read(spark, observed, f"{folder}/rows")
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored, observation.get["value"]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
