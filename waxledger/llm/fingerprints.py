@@ -14,8 +14,8 @@ Everything here is a built-in Spark function.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,8 @@ class IMatch:
 
     min_idf: float = 0.2
     max_idf: float = 0.85
-    n_subsets: int = 40
-    shrink: float = 0.85
+    n_subsets: int = 64
+    shrink: float = 0.87
     min_terms: int = 5
     seed: int = 0
 
@@ -46,7 +46,7 @@ class IMatch:
             raise ValueError("expected 0 <= min_idf <= max_idf <= 1 and 0 < shrink < 1 < n_subsets")
 
     def lexicon(self, docs: DataFrame) -> DataFrame:
-        """The 64-bit hashes of the terms within the band, counted over all rows with an id.
+        """The even 64-bit hashes of the terms within the band, counted over all rows with an id.
 
         A term is a run of letters and digits, in lower case. A repeated row counts each time.
         """
@@ -81,11 +81,12 @@ class IMatch:
             F.sort_array(F.collect_set("known")).alias("terms"),
         )
         whole = F.when(F.size("terms") >= self.min_terms, F.hex(F.xxhash64("terms")))
-        subsets = F.array(*[self._terms_in(subset) for subset in range(1, self.n_subsets)])
-        fingerprint = F.concat_ws(
-            ".", whole.otherwise(F.left("text_sha256", F.lit(16))), F.transform(subsets, _signature)
+        borders, subsets = self._subsets()
+        first = whole.otherwise(F.left("text_sha256", F.lit(16)))
+        fingerprint = F.concat_ws(".", first, F.transform(F.lit(subsets), _signature))
+        return documents.withColumn("cuts", _places_among_terms(borders)).select(
+            "doc_id", "text_sha256", F.lower(fingerprint).alias("fingerprint")
         )
-        return documents.select("doc_id", "text_sha256", F.lower(fingerprint).alias("fingerprint"))
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """From 0 to 1: an estimate of the Jaccard similarity of two fingerprints' lexicon terms.
@@ -100,16 +101,32 @@ class IMatch:
         n_agreeing = F.size(F.array_remove(agreements, False))
         return F.when(one == other, 1.0).otherwise(1 - F.pow(F.lit(self.shrink), n_agreeing))
 
-    def _terms_in(self, subset: int) -> Column:
-        """A document's sorted terms that belong to one random subset of the lexicon."""
-        limit = math.floor(self.shrink**subset * 2**32) - 2**31
-        salt = F.xxhash64(F.lit(self.seed), F.lit(subset))
-        return F.filter("terms", lambda term: F.hash(term.bitwiseXOR(salt)) < limit)
+    def _subsets(self) -> tuple[list[int], list[list[int]]]:
+        """Rising borders in the range of the term hashes, and the two that enclose each subset.
+
+        A random range of hashes is a random subset of the lexicon, and a slice of sorted terms.
+        """
+        random, ranges = Random(self.seed), []
+        for subset in range(1, self.n_subsets):
+            width = max(int(self.shrink**subset * 2**64), 2)
+            low = random.randrange(-(2**63), 2**63 - width)
+            ranges.append((low | 1, low + width | 1))
+        borders = sorted({border for pair in ranges for border in pair})
+        return borders, [[borders.index(low), borders.index(high)] for low, high in ranges]
+
+
+def _places_among_terms(borders: list[int]) -> Column:
+    """Where the borders come when they are sorted in among the terms. Only borders are odd."""
+    merged = F.sort_array(F.concat("terms", F.lit(borders)))
+    places = F.transform(merged, lambda value, at: F.when(value % 2 != 0, at).otherwise(-1))
+    return F.array_remove(places, -1)
 
 
-def _signature(terms: Column) -> Column:
-    """A 32-bit hash of sorted terms, or the empty text if there are none."""
-    return F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms).bitwiseAND(0xFFFFFFFF))).otherwise("")
+def _signature(borders: Column) -> Column:
+    """A 32-bit hash of the sorted terms between two borders; empty if there are none."""
+    start, stop = (F.get("cuts", borders[end]) - borders[end] for end in range(2))
+    digest = F.xxhash64(F.slice("terms", start + 1, stop - start))
+    return F.when(start < stop, F.hex(F.shiftrightunsigned(digest, 32))).otherwise("")
 
 
 def _terms() -> Column:
@@ -117,4 +134,4 @@ def _terms() -> Column:
 
 
 def _hashed() -> Column:
-    return F.xxhash64("term").alias("term")
+    return F.shiftleft(F.xxhash64("term"), 1).alias("term")
