@@ -62,11 +62,6 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_few(*stored_measuring(rows, F.count("*")))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

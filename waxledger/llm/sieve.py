@@ -7,8 +7,6 @@ direction only: every shared run passes, and so do a few in ten thousand of the
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.arrays import as_blobs, bounds_of, from_blobs, mix, run_starts
-from waxledger.llm.corpus import shuffle_partitions
-from waxledger.llm.tasks import map_chunks
+from waxledger.llm.tasks import even_group_count, map_chunks, map_groups
 from waxledger.llm.words import Words, window_hashes
 
 # A task compares the fingerprints of about this much text at a time.
@@ -33,7 +30,7 @@ def possibly_shared(rows: DataFrame, width: int) -> DataFrame:
     A run may be listed twice.
     """
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_lanes = max(math.ceil(n_bytes / LANE_BYTES), shuffle_partitions(rows))
+    n_lanes = even_group_count(rows.sparkSession, n_bytes / LANE_BYTES)
 
     def compare(lane: pa.Table) -> pa.Table:
         counts = from_blobs(lane["counts"], np.int32)[0]
@@ -42,9 +39,9 @@ def possibly_shared(rows: DataFrame, width: int) -> DataFrame:
         starts = from_blobs(lane["starts"], np.int32)[0]
         return pa.table({"doc_id": doc_ids[shared], "start": starts[shared]})
 
-    parcels = "lane long, doc_ids binary, counts binary, starts binary, prints binary"
+    parcels = "group int, doc_ids binary, counts binary, starts binary, prints binary"
     dealt = map_chunks(rows, lambda chunk: _parcels(chunk, width, n_lanes), parcels, _CHUNK_BYTES)
-    return dealt.groupBy("lane").applyInArrow(compare, "doc_id long, start int")
+    return map_groups(dealt, compare, "doc_id long, start int")
 
 
 def _parcels(chunk: pa.RecordBatch, width: int, n_lanes: int) -> pa.RecordBatch:
@@ -75,7 +72,7 @@ def _parcels(chunk: pa.RecordBatch, width: int, n_lanes: int) -> pa.RecordBatch:
     counts = np.diff(np.flatnonzero(opens_document), append=len(sent))
     return pa.record_batch(
         {
-            "lane": lanes[opens_lane],
+            "group": lanes[opens_lane].astype(np.int32),
             "doc_ids": as_blobs(doc_ids[sent[opens_document]], document_bounds),
             "counts": as_blobs(counts.astype(np.int32), document_bounds),
             "starts": as_blobs((starts - words.bounds[owners]).astype(np.int32)[sent], bounds),

@@ -82,14 +82,17 @@ def maximal_repeats(
         .where("doc_id > first")
         .selectExpr("doc_id", "start", f"start + n_suffixes + {min_words - 1} AS stop")
     )
-    found = leaves.selectExpr("doc_id", "int(start)", f"int(start + {min_words}) AS stop")
-    ends = found.union(copies).groupBy("doc_id").agg(_sorted("start"), _sorted("stop"))
+    found = stored(leaves).selectExpr("doc_id", "int(start)", f"int(start + {min_words}) AS stop")
+    pieces = F.collect_set(F.struct("start", "stop"))
+    sorted_ends = [F.sort_array(pieces[end]).alias(f"{end}s") for end in ("start", "stop")]
+    ends = found.union(copies).groupBy("doc_id").agg(*sorted_ends)
     return stored(ends.select("doc_id", _joined("starts", "stops", gap=0).alias("spans")))
 
 
 def _passages(rows: DataFrame, min_words: int) -> DataFrame:
     """The longest stretches of text in which every run of ``min_words`` passes the sieve."""
-    starts = possibly_shared(rows, min_words).groupBy("doc_id").agg(_sorted("start"))
+    passed = possibly_shared(rows, min_words)
+    starts = passed.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
     stretches = stored(starts.select("doc_id", _joined("starts", "starts", gap=1).alias("runs")))
     text = f"array_join(slice(words, start + 1, n_suffixes + {min_words - 1}), ' ')"
     return (
@@ -102,13 +105,8 @@ def _passages(rows: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _sorted(column: str) -> Column:
-    """All values of one document, of which there are about as many as it has words at most."""
-    return F.sort_array(F.collect_list(column)).alias(f"{column}s")
-
-
 def _joined(starts: str, stops: str, gap: int) -> Column:
-    """The union of intervals given by their sorted ends, joined across at most ``gap``."""
+    """The union of a document's intervals, given by their sorted ends, joined across ``gap``."""
     opening = f"filter({starts}, (x, i) -> coalesce(x - get({stops}, i - 1) > {gap}, true))"
     closing = f"filter({stops}, (x, i) -> coalesce(get({starts}, i + 1) - x > {gap}, true))"
     pairs = "(start, stop) -> named_struct('start', start, 'stop', stop)"

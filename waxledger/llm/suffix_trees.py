@@ -12,8 +12,6 @@ suffix travels as that many words. Words are compared as text, never by a hash.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.arrays import GOLDEN_GAMMA, as_lists, mix, run_starts
-from waxledger.llm.corpus import shuffle_partitions
-from waxledger.llm.tasks import map_chunks
+from waxledger.llm.tasks import even_group_count, map_chunks, map_groups
 from waxledger.llm.words import Words
 
 GROUP_WORDS = 1 << 20
@@ -41,7 +38,7 @@ def repeated_suffixes(
     A passage is a ``text`` that begins at word ``start`` of document ``doc_id``. Its suffixes of at
     least ``depth`` words are the leaves, and ``n_suffixes`` is their number in all passages.
     """
-    n_groups = max(math.ceil(n_suffixes * depth / group_words), shuffle_partitions(passages))
+    n_groups = even_group_count(passages.sparkSession, n_suffixes * depth / group_words)
     share = max(1 / (_SUBTREES_PER_GROUP * n_groups), _LEAST_CROWDED_SHARE)
     trie = crowded_prefixes(passages, n_suffixes, depth, share)
     shared_trie = passages.sparkSession.sparkContext.broadcast(trie)
@@ -55,11 +52,8 @@ def repeated_suffixes(
         later = _after_first_document(group["doc_id"].to_numpy()[leaves], nodes)
         return group.select(["doc_id", "start"]).take(leaves[later])
 
-    return (
-        map_chunks(passages, deal, "group long, doc_id long, start long, path string")
-        .groupBy("group")
-        .applyInArrow(search, "doc_id long, start long")
-    )
+    suffixes = map_chunks(passages, deal, "group int, doc_id long, start long, path string")
+    return map_groups(suffixes, search, "doc_id long, start long")
 
 
 def deep_nodes(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +133,7 @@ def _deal_suffixes(
     places = chunk["start"].to_numpy()[owners] + starts - words.bounds[owners]
     return pa.record_batch(
         {
-            "group": (keys % np.uint64(n_groups)).view(np.int64),
+            "group": (keys % np.uint64(n_groups)).astype(np.int32),
             "doc_id": doc_ids[sent],
             "start": places[sent],
             "path": pc.binary_join(paths, " "),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -34,6 +35,20 @@ def map_chunks(
     return rows.mapInArrow(run, schema)
 
 
+def even_group_count(spark: SparkSession, at_least: float) -> int:
+    """The fewest groups, from ``at_least`` on, that give every shuffle partition equally many."""
+    n_partitions = _shuffle_partitions(spark)
+    return n_partitions * max(math.ceil(at_least / n_partitions), 1)
+
+
+def map_groups(
+    rows: DataFrame, transform: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Transform one numbered ``group`` at a time. Groups are dealt in turn; hashes would clump."""
+    dealt = rows.repartitionById(_shuffle_partitions(rows.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(transform, schema)
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Give the session a small limit on Arrow batches, unless it has one of its own.
 
@@ -47,3 +62,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 def release_memory() -> None:
     """Return what Arrow has freed to the system, since a worker lives on after its task."""
     pa.default_memory_pool().release_unused()
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
