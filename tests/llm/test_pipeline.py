@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import table_rows
+from tests.llm.corpora import prose, table_rows
+from waxledger.llm import recipe
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, medium_dir, monkeypatch):
@@ -37,3 +39,21 @@ def test_the_decisions_of_every_stage_take_effect(spark, medium_dir, monkeypatch
     assert set(mixed) < set(dissimilar) and abs(n_after - n_before) < 100
     packed = Counter(doc_id for doc_id, *_ in rows_of(pieces.where("start = 0")))
     assert packed == Counter(doc_id for doc_id, _ in mixed)
+
+
+def test_the_corpus_example_of_the_readme_runs(spark, tmp_path):
+    # The junk in every third document is made up.
+    rows = [
+        (n, prose(n, 30) if n % 3 else "$$$ " * 30, ["books", "web"][n % 2], 5 if n % 3 else 1)
+        for n in range(30)
+    ]
+    rated = frame(spark, rows, "doc_id bigint, text string, source string, grade int")
+    rated.write.parquet(str(tmp_path / "documents"))
+    (tmp_path / "ratings").symlink_to(tmp_path / "documents")
+    (tmp_path / "tokenizer.json").symlink_to(recipe.tokenizer_file())
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
+    example = readme.split("```python")[2].split("```")[0]
+    exec(example.replace("/data", str(tmp_path)), {"spark": spark})
+
+    packed = spark.read.parquet(str(tmp_path / "packed"))
+    assert {doc_id % 3 for doc_id, *_ in rows_of(packed)} == {1, 2}
