@@ -7,7 +7,10 @@ task verifies one *tile*, which holds documents of at most two blocks. There are
 1. Each document meets its own block and the first document of each of its buckets. That unites a
    group of true near copies, however large, with work in proportion to its size.
 2. In buckets that still hold several components, each document meets every block that has a
-   member from another component. So no candidate is left out and no bucket is capped.
+   member from another component. Documents with so many shingles of their own that they cannot
+   reach the threshold are excused, which empties the buckets that mere boilerplate has filled.
+
+So no candidate that could be a link is left out, and no bucket is capped.
 """
 
 from __future__ import annotations
@@ -49,11 +52,12 @@ def near_copy_groups(
     sets = stored(_sketch(candidates, scheme, with_sets=True))
 
     members = _with_blocks(members.withColumn("component", F.col("doc_id")), block_shingles)
-    components = _components(_verify(_seats_beside_pivots(members), sets, scheme))
+    components = connected_components(_verify(_seats_beside_pivots(members), sets, scheme))
     unsettled, n_unsettled = stored_measuring(_unsettled(members, components), F.count("*"))
     if n_unsettled:
-        seats = _seats_across_components(_with_blocks(unsettled, block_shingles))
-        components = _components(_verify(seats, sets, scheme).union(components))
+        hopeful = stored(_able_to_link(unsettled, sets, scheme.threshold))
+        seats = _seats_across_components(_with_blocks(hopeful, block_shingles))
+        components = connected_components(_verify(seats, sets, scheme).union(components))
 
     firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     represented = join_on(sketches.drop("signature"), firsts, ["digest"], "left")
@@ -158,6 +162,28 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return matching(labelled, buckets, ["bucket"]).drop("found", "block")
 
 
+def _able_to_link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that could reach the threshold with the smallest set of their bucket.
+
+    A set can have no more in common with another than the shingles that any other member has too.
+    """
+    shingles = (
+        sets.join(lookup(members.select("doc_id").distinct()), "doc_id", "left_semi")
+        .selectExpr("doc_id", "shingles", "explode(sequence(1, length(shingles), 8)) AS at")
+        .selectExpr("doc_id", "xxhash64(substring(shingles, at, 8)) AS shingle")
+    )
+    own = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    n_own = own.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    most_shared = F.expr("n_shingles - nvl(n_own, 0)")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
+    return (
+        join_on(join_on(members, lookup(smallest), ["bucket"]), lookup(n_own), ["doc_id"], "left")
+        .where(most_shared >= F.floor(threshold * least_union))
+        .select(*members.columns)
+    )
+
+
 def _seats_across_components(members: DataFrame) -> DataFrame:
     """Seat each document with the blocks in which its buckets have another component."""
     spans = members.groupBy("bucket", "block").agg(
@@ -197,8 +223,4 @@ def _verify(seats: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
 
     tile = ["tile_row", "tile_column"]
     seated = spread(join_on(seats, sets, ["doc_id"]), tile)
-    return seated.groupBy(*tile).applyInArrow(verify_tile, "src long, dst long")
-
-
-def _components(edges: DataFrame) -> DataFrame:
-    return connected_components(stored(edges))
+    return stored(seated.groupBy(*tile).applyInArrow(verify_tile, "src long, dst long"))
