@@ -11,6 +11,7 @@ import pytest
 from tests.helpers import bag, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, edited, prose
+from waxledger.llm import near_dedup
 from waxledger.llm.minhash import MinHash, Verifier, posterior_of_reaching
 from waxledger.llm.near_dedup import drop_near_copies, near_copy_groups
 
@@ -74,6 +75,22 @@ def test_groups_match_brute_force_however_small_the_blocks(spark, block_shingles
     assert bag(found) == bag(expected)
 
 
+def test_buckets_full_of_boilerplate_cost_a_few_seats_per_document(spark, monkeypatch):
+    n_seats, verify = [], near_dedup._verify
+
+    def counting(seats, *more):
+        n_seats.append(seats.count())
+        return verify(seats, *more)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    texts = [f"{prose('boilerplate', 170)} {prose(seed, 30)}" for seed in range(1500)]
+    docs = documents_of(spark, enumerate([*texts, edited(texts[700], 2, "copy")]))
+    dropped = near_copy_groups(docs, block_shingles=30 * 1024).where("NOT kept")
+
+    assert rows_of(dropped.select("doc_id", "component_id")) == [(1500, 700)]
+    assert sum(n_seats) < 12 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [numbered(0, 404), numbered(0, 504), numbered(1000, 1404), numbered(1000, 1505)]
     kept = drop_near_copies(documents_of(spark, enumerate(texts)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waxledger.llm.arrays import as_blobs, from_blobs
-from waxledger.llm.corpus import lookup, stored, stored_measuring, texts, whole_row
+from waxledger.llm.corpus import lookup, stored, texts, whole_row
 from waxledger.llm.minhash import MinHash, Verifier
 from waxledger.llm.tasks import map_chunks
 from waxledger.operators.graph import connected_components
@@ -53,10 +53,9 @@ def near_copy_groups(
 
     members = _with_blocks(members.withColumn("component", F.col("doc_id")), block_shingles)
     components = connected_components(_verify(_seats_beside_pivots(members), sets, scheme))
-    unsettled, n_unsettled = stored_measuring(_unsettled(members, components), F.count("*"))
-    if n_unsettled:
-        hopeful = stored(_able_to_link(unsettled, sets, scheme.threshold))
-        seats = _seats_across_components(_with_blocks(hopeful, block_shingles))
+    unsettled = _unsettled(members, components, sets, scheme.threshold)
+    if not unsettled.isEmpty():
+        seats = _seats_across_components(_with_blocks(unsettled, block_shingles))
         components = connected_components(_verify(seats, sets, scheme).union(components))
 
     firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
@@ -151,15 +150,23 @@ def _seats_beside_pivots(members: DataFrame) -> DataFrame:
     return _seats(join_on(members, blocks, ["bucket"]).withColumn("partners", partners))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled(
+    members: DataFrame, components: DataFrame, sets: DataFrame, threshold: float
+) -> DataFrame:
     """The members of buckets in which the first pass may have left a link untried."""
+
+    def in_buckets_with(rows: DataFrame, condition: str) -> DataFrame:
+        is_open = F.expr(f"min(component) < max(component) AND {condition} AS is_open")
+        buckets = rows.groupBy("bucket").agg(is_open).where("is_open")
+        return stored(matching(rows, buckets, ["bucket"]))
+
     labels = components.selectExpr("node AS doc_id", "component AS found")
     labelled = join_on(members, lookup(labels), ["doc_id"], "left").withColumn(
         "component", F.coalesce("found", "doc_id")
     )
-    is_open = F.expr("count(*) > 2 AND min(component) < max(component) AND min(block) < max(block)")
-    buckets = labelled.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    return matching(labelled, buckets, ["bucket"]).drop("found", "block")
+    divided = in_buckets_with(labelled.drop("found"), "count(*) > 2")
+    hopeful = _able_to_link(divided, sets, threshold)
+    return in_buckets_with(hopeful, "min(block) < max(block)").drop("block")
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
