@@ -12,6 +12,7 @@ from tests.helpers import bag, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, edited, prose
 from waxledger.llm import near_dedup
+from waxledger.llm.corpus import stored
 from waxledger.llm.minhash import MinHash, Verifier, posterior_of_reaching
 from waxledger.llm.near_dedup import drop_near_copies, near_copy_groups
 
@@ -91,6 +92,20 @@ def test_buckets_full_of_boilerplate_cost_a_few_seats_per_document(spark, monkey
     assert sum(n_seats) < 12 * len(texts)
 
 
+def test_a_bucket_of_many_blocks_is_seated_without_pairing_members_and_blocks(spark):
+    """One stray text beside a huge group. Members times blocks would be twenty billion steps."""
+    n_members, n_blocks = 200_000, 100_000
+    columns = ["7L AS bucket", "id AS doc_id", "0L AS pivot", "id div 2 AS block"]
+    members = stored(spark.range(n_members).selectExpr(*columns))
+    apart = members.selectExpr("*", "doc_id AS component")
+    assert near_dedup._seats_beside_pivots(apart).count() == 2 * n_members + n_blocks - 3
+
+    united = members.selectExpr("*", "if(doc_id = 5, 5L, 0L) AS component")
+    seats = near_dedup._seats_across_components(united)
+    beside_the_stray = seats.where("2 IN (tile_row, tile_column)")
+    assert seats.count() == beside_the_stray.count() == n_members + n_blocks - 1
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [numbered(0, 404), numbered(0, 504), numbered(1000, 1404), numbered(1000, 1505)]
     kept = drop_near_copies(documents_of(spark, enumerate(texts)))

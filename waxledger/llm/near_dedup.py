@@ -26,7 +26,7 @@ from waxledger.llm.corpus import lookup, stored, texts, whole_row
 from waxledger.llm.minhash import MinHash, Verifier
 from waxledger.llm.tasks import map_chunks
 from waxledger.operators.graph import connected_components
-from waxledger.operators.joins import join_on, matching, spread
+from waxledger.operators.joins import join_on, matching, spread, tiled_join
 
 # A block holds about this many shingles, and a document counts for at least 1,024.
 BLOCK_SHINGLES = 1 << 20
@@ -140,14 +140,12 @@ def _with_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _seats_beside_pivots(members: DataFrame) -> DataFrame:
-    """Seat each document with its own block and with its pivots, and each pivot with theirs."""
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    blocks = members.groupBy("bucket").agg(
-        F.collect_set("block").alias("blocks"),
-        F.max(F.when(is_pivot, F.col("block"))).alias("home"),
-    )
-    partners = F.when(is_pivot, F.col("blocks")).otherwise(F.array("block", "home"))
-    return _seats(join_on(members, blocks, ["bucket"]).withColumn("partners", partners))
+    """Seat each document with its own block, and together with each of its pivots."""
+    followers = members.select("doc_id", "block", "pivot").distinct()
+    homes = members.where("doc_id = pivot").selectExpr("pivot", "block AS home").distinct()
+    visits = "stack(3, doc_id, block, doc_id, home, pivot, home) AS (doc_id, partner)"
+    meetings = join_on(followers, homes, ["pivot"]).selectExpr("block", visits)
+    return _seats(meetings.withColumn("component", F.col("doc_id")))
 
 
 def _unsettled(
@@ -192,28 +190,36 @@ def _able_to_link(members: DataFrame, sets: DataFrame, threshold: float) -> Data
 
 
 def _seats_across_components(members: DataFrame) -> DataFrame:
-    """Seat each document with the blocks in which its buckets have another component."""
-    spans = members.groupBy("bucket", "block").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+    """Seat each document with the blocks in which its buckets have another component.
+
+    The members of a bucket's largest component are only joined with the blocks that hold an
+    outsider. So a stray text beside a huge group costs work in proportion to that group.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest"))
+    guests = stored(
+        join_on(members, largest, ["bucket"])
+        .withColumn("is_outsider", F.expr("component != largest.component"))
+        .select("bucket", "doc_id", "component", "block", "is_outsider")
+    )
+    spans = guests.groupBy("bucket", F.col("block").alias("partner")).agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.expr("if(any(is_outsider), array(true, false), array(true)) AS invited"),
     )
-    blocks = spans.groupBy("bucket").agg(F.expr("collect_list(struct(block, low, high)) AS blocks"))
-    partners = F.expr("filter(blocks, b -> b.low != component OR b.high != component).block")
-    return _seats(join_on(members, blocks, ["bucket"]).withColumn("partners", partners))
+    hosts = spans.withColumn("is_outsider", F.explode("invited")).drop("invited")
+    meetings = tiled_join(guests, hosts, ["bucket", "is_outsider"])
+    return _seats(meetings.where("low != component OR high != component"))
 
 
-def _seats(members: DataFrame) -> DataFrame:
+def _seats(meetings: DataFrame) -> DataFrame:
     """One row per document and tile, however many buckets ask for that meeting."""
-    return (
-        members.groupBy("doc_id", "component", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners"))
-        .withColumn("partner", F.explode("partners"))
-        .selectExpr(
-            "doc_id",
-            "component",
-            "least(block, partner) AS tile_row",
-            "greatest(block, partner) AS tile_column",
-        )
-    )
+    return meetings.selectExpr(
+        "doc_id",
+        "component",
+        "least(block, partner) AS tile_row",
+        "greatest(block, partner) AS tile_column",
+    ).distinct()
 
 
 def _verify(seats: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
