@@ -140,7 +140,7 @@ def margin(spark: SparkSession, weights: Weights, featurize: Featurizer, bits: i
             for part in slices(batch):
                 sums[part] = featurize(batch[part]).dot(dense)
             yield pa.array(sums)
-        release_memory()
+            release_memory()
 
     return weighted_sums(or_empty("text"))
 

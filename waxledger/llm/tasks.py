@@ -30,7 +30,7 @@ def map_chunks(
         for batch in batches:
             for part in slices(batch[column], n_bytes):
                 yield transform(batch[part])
-        release_memory()
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -60,7 +60,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Return what Arrow has freed to the system, since a worker lives on after its task."""
+    """Return what Arrow has freed to the system, or it would pile up from batch to batch."""
     pa.default_memory_pool().release_unused()
 
 
