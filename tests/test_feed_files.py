@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from tests.helpers import bag, frame, settings
+from waxledger.sources import feed_files
 from waxledger.sources.feed_files import MalformedFeed, read_feed, write_feed
 
 COLUMNS = ["a", "b"]
@@ -40,6 +41,22 @@ def test_columns_bind_by_position_under_any_header_and_line_end(spark, tmp_path)
     assert bag(read_feed(spark, str(file), COLUMNS)) == bag(expected)
 
 
+def test_only_files_with_a_broken_record_get_line_numbers(spark, tmp_path, monkeypatch):
+    n_numbered, number = [], feed_files.number_across_slices
+
+    def counting(lines, *more):
+        n_numbered.append(lines.count())
+        return number(lines, *more)
+
+    monkeypatch.setattr(feed_files, "number_across_slices", counting)
+    (tmp_path / "plain.csv").write_text("one title\n" + "1;2\n" * 100)
+    (tmp_path / "broken.csv").write_text('a;b\n3;"x\ny"\n4;5\n')
+
+    expected = [("1", "2")] * 100 + [("3", "x\ny"), ("4", "5")]
+    assert bag(read_feed(spark, str(tmp_path), COLUMNS)) == bag(expected)
+    assert n_numbered == [4]
+
+
 # These lines are damaged on purpose, and the password in them is made up.
 @pytest.mark.parametrize(
     ("line", "problem"),

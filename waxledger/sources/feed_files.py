@@ -74,7 +74,8 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     headers = broadcast_if_few(materialize(headers.drop("file")), n_files)
     records = lines.join(headers, "_serial", "left_anti")
     if n_doubtful:
-        records = _rejoin_broken_records(records, lines, written)
+        affected = _in_files_of(lines, records.where(is_doubtful), n_files)
+        records = _rejoin_broken_records(records, affected, written)
 
     # A carriage return outside quotes at the end of a record belongs to its line end.
     fields = [*map(F.col, written[:-1]), F.rtrim(written[-1], F.lit("\r"))]
@@ -109,6 +110,13 @@ def _split(records: DataFrame, written: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_files_of(lines: DataFrame, records: DataFrame, n_files: int) -> DataFrame:
+    """All lines of the files that hold one of the records. Other files need no line numbers."""
+    file_key = F.xxhash64("file").alias("file_key")
+    files = broadcast_if_few(materialize(records.select(file_key).distinct()), n_files)
+    return lines.select("*", file_key).join(files, "file_key", "left_semi").drop("file_key")
+
+
 def _rejoin_broken_records(
     records: DataFrame, lines: DataFrame, written: Sequence[str]
 ) -> DataFrame:
