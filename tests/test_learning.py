@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, catalog_of, exchange_of, rows_of, stated
 from waxledger.catalog import Catalog
-from waxledger.learning import queries
+from waxledger.learning import queries, recommendations
 from waxledger.learning.genre import predict_genres
 from waxledger.learning.recommendations import recommend_albums
 from waxledger.learning.release_year import predict_release_years
@@ -165,6 +165,25 @@ def test_suggestions_beat_the_chart_on_supplied_tables(spark, medium_dir):
     assert n_hits > 1.25 * n_chart_hits
 
 
+@pytest.mark.parametrize("n_albums", [500, 4000])
+def test_candidates_grow_with_the_holdings_among_six_dealers(spark, monkeypatch, n_albums):
+    n_candidates, unmatched = [], recommendations.unmatched
+
+    def counting(rows, other, keys):
+        if "album" in keys:
+            n_candidates.append(rows.count())
+        return unmatched(rows, other, keys)
+
+    monkeypatch.setattr(recommendations, "unmatched", counting)
+    titles = [f"t{n}" for n in range(n_albums)]
+    dealers = {f"dealer{n}": sorted(set(titles) - set(titles[n::10])) for n in range(6)}
+    shelves = dealers | {f"u{n}": titles[n : n + 5] for n in range(0, n_albums, 4)}
+    suggested = suggestions_by_user(recommend_albums(exchange_of(spark, shelves, {})))
+
+    assert all(len(set(suggested[user]) - set(shelf)) == 10 for user, shelf in shelves.items())
+    assert 0 < sum(n_candidates) <= 2 * sum(len(shelf) + 10 for shelf in shelves.values())
+
+
 def test_without_a_like_community_everyone_gets_the_most_owned_albums_they_lack(spark):
     shelves = {"dealer": "ABCDEFGHIJKL", "ann": "LLZ", "all": "ABCDEFGHIJKLZ"}
     result = recommend_albums(exchange_of(spark, shelves, {"bo": "Q"}))
