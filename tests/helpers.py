@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -138,6 +138,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job as if no table were small enough to broadcast, and size its shuffle files."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in blocks.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    earlier = sizes()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job()
+    return sum(size for file, size in sizes().items() if file not in earlier)
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return _frozen(list(value.values()))
