@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, catalog_of, exchange_of, rows_of, stated
+from tests.helpers import bag, catalog_of, exchange_of, rows_of, settings, shuffled_bytes, stated
 from waxledger.catalog import Catalog
 from waxledger.learning import queries, recommendations
 from waxledger.learning.genre import predict_genres
@@ -188,3 +188,19 @@ def test_without_a_like_community_everyone_gets_the_most_owned_albums_they_lack(
     shelves = {"dealer": "ABCDEFGHIJKL", "ann": "LLZ", "all": "ABCDEFGHIJKLZ"}
     result = recommend_albums(exchange_of(spark, shelves, {"bo": "Q"}))
     assert suggestions_by_user(result) == {"dealer": ["Z"], "ann": list("ABCDEFGHIJ")}
+
+
+def test_votes_are_not_shuffled_once_per_album_and_genre(spark):
+    titles = [f"the same few words {n}" for n in range(2000)]
+    catalog = catalog_of(
+        spark,
+        albums=[(title, 0, None, f"artist {n % 200}") for n, title in enumerate(titles)],
+        genres=[(title, 0, f"genre {n % 200}") for n, title in enumerate(titles)],
+    )
+
+    def predict():
+        predicted = dict(rows_of(predict_genres(catalog).select("album_title", "predicted_genre")))
+        assert predicted == {title: f"genre {n % 200}" for n, title in enumerate(titles)}
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert shuffled_bytes(spark, predict) < 5 * 2000 * 200

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from waxledger.catalog import Catalog
 from waxledger.learning.holdout import split_albums
-from waxledger.operators.joins import flag_matches, join_on, stack
+from waxledger.operators.joins import broadcast_if_few, flag_matches, join_on, spread, stack
+from waxledger.operators.numbering import with_sorted_ids
 from waxledger.plans.normalize import trimmed_genres
 from waxledger.runtime.scratch import materialize, materialize_measuring
 from waxledger.schema import ALBUM
@@ -22,46 +23,56 @@ from waxledger.schema import ALBUM
 _ARTIST_SMOOTHING = 0.5
 _WORD_SMOOTHING = 100.0
 
+# A clue's weights travel as lists of about this many genres at most.
+_GENRES_PER_LIST = 1024
+
 
 def predict_genres(catalog: Catalog) -> DataFrame:
     """Every album with ``labelled``, ``held_out`` and ``predicted_genre``; none without labels."""
     genres = materialize(trimmed_genres(catalog.genres))
     flagged = flag_matches(catalog.albums, genres.select(*ALBUM).distinct(), ALBUM, "has_genre")
     albums = split_albums(flagged, F.col("has_genre"))
-    labels = genres.join(albums.where("training").select(*ALBUM), ALBUM)
+    albums = materialize(albums.withColumn("album", F.monotonically_increasing_id()))
+    labels = materialize(genres.join(albums.where("training"), ALBUM).select("album", "genre"))
     genre_sizes, n_labels = materialize_measuring(labels.groupBy("genre").count(), F.sum("count"))
-    result = albums.select(*ALBUM, "labelled", "held_out")
+    columns = [*ALBUM, "labelled", "held_out"]
     if not n_labels:
-        return result.withColumn("predicted_genre", F.lit("")).limit(0)
+        return albums.select(*columns).withColumn("predicted_genre", F.lit("")).limit(0)
 
     priors = genre_sizes.select("genre", (F.col("count") / n_labels).alias("prior"))
-    clues = materialize(_clues(albums, catalog.tracks))
-    weights = materialize(_weights(clues, labels, priors))
-    votes = join_on(clues.drop("smoothing"), weights, ["clue"])
+    priors = with_sorted_ids(priors, ["genre"], "genre_no")
+    n_genres = priors.count()
     # A genre without a vote scores its prior alone, so among those only the commonest can win.
-    commonest, prior = priors.orderBy(F.desc("prior"), "genre").first()
-    default = albums.select(*ALBUM).withColumns(
-        {"genre": F.lit(commonest), "prior": F.lit(prior), "weight": F.lit(0.0)}
-    )
-    scores = (
-        stack([votes, default])
-        .groupBy(*ALBUM, "genre")
-        .agg(F.expr("round(ln(max(prior)) + sum(weight), 9) AS score"))
+    commonest = priors.orderBy(F.desc("prior"), "genre").first().genre_no
+    default = albums.selectExpr("album", f"array({commonest}L) AS voted", "array(0D) AS weights")
+    priors = broadcast_if_few(priors, n_genres)
+
+    clues = materialize(_clues(albums, catalog.tracks))
+    weights = materialize(_as_lists(_weights(clues, labels, priors), n_genres))
+    votes = stack([join_on(clues, weights, ["clue"]).select(*default.columns), default])
+    # The lists are opened only after the shuffle, and each album is decided where they arrive.
+    sums = (
+        spread(votes, ["album"])
+        .selectExpr("album", "weights", "posexplode(voted) AS (i, genre_no)")
+        .groupBy("album", "genre_no")
+        .agg(F.expr("sum(weights[i]) AS weight"))
     )
-    best = F.min_by("genre", F.struct(-F.col("score"), "genre")).alias("predicted_genre")
-    return result.join(scores.groupBy(*ALBUM).agg(best), ALBUM)
+    best = F.expr("min_by(genre, struct(-round(ln(prior) + weight, 9), genre)) AS predicted_genre")
+    predictions = join_on(sums, priors, ["genre_no"]).groupBy("album").agg(best)
+    return albums.join(predictions, "album").select(*columns, "predicted_genre")
 
 
 def _clues(albums: DataFrame, tracks: DataFrame) -> DataFrame:
     """One row per album and hashed ``clue``, with the ``smoothing`` of the clue's kind."""
+    tracks = join_on(tracks, albums.select(*ALBUM, "album"), ALBUM)
     sources = [
         (albums, "artist", F.col("artist_name"), _ARTIST_SMOOTHING),
         (albums, "title", _each_word("album_title"), _WORD_SMOOTHING),
         (tracks, "track", _each_word("track_title"), _WORD_SMOOTHING),
     ]
     return stack(
-        rows.select(*ALBUM, text.alias("text")).select(
-            *ALBUM,
+        rows.select("album", text.alias("text")).select(
+            "album",
             F.xxhash64(F.lit(kind), "text").alias("clue"),
             F.lit(smoothing).alias("smoothing"),
         )
@@ -75,7 +86,14 @@ def _each_word(column: str) -> Column:
 
 def _weights(clues: DataFrame, labels: DataFrame, priors: DataFrame) -> DataFrame:
     """How much each clue raises the log-odds of each genre that it was seen with."""
-    counts = join_on(clues, labels, ALBUM).groupBy("clue", "smoothing", "genre").count()
+    counts = join_on(clues, labels, ["album"]).groupBy("clue", "smoothing", "genre").count()
     return join_on(counts, priors, ["genre"]).selectExpr(
-        "clue", "genre", "prior", "log1p(count / (smoothing * prior)) AS weight"
+        "clue", "genre_no", "log1p(count / (smoothing * prior)) AS weight"
     )
+
+
+def _as_lists(weights: DataFrame, n_genres: int) -> DataFrame:
+    """The genres that each clue has ``voted`` for and their ``weights``, as parallel lists."""
+    part = F.pmod(F.xxhash64("genre_no"), n_genres // _GENRES_PER_LIST + 1)
+    lists = weights.groupBy("clue", part).agg(F.expr("collect_list(struct(genre_no, weight)) AS v"))
+    return lists.selectExpr("clue", "v.genre_no AS voted", "v.weight AS weights")
