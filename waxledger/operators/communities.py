@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.operators.graph import Adjacency, reverse
 from waxledger.operators.joins import join_on, unmatched
 from waxledger.runtime.scratch import materialize, materialize_measuring
 
@@ -26,59 +27,72 @@ def find_communities(links: DataFrame, tolerance: float = 0.03) -> tuple[DataFra
     ``tolerance``. Single moves cannot heal a community that came out in pieces, so fragments are
     then absorbed, and the search goes on if that helped.
     """
-    links, n_links = materialize_measuring(_with_degrees(links), F.expr("greatest(count(*), 1)"))
-    left, modularity, has_stalled = materialize(_first_labels(links, n_links)), 0.0, False
-    while True:
-        right = materialize(_choose(links, left, "left", "right", n_links))
-        left, reached = materialize_measuring(
-            _choose(links, right, "right", "left", n_links),
-            F.expr("coalesce(sum(surplus), 0)") / n_links,
-        )
-        gain, modularity = reached - modularity, reached
-        if gain < tolerance and has_stalled:
-            return left, right
-        has_stalled = gain < tolerance
-        if has_stalled:
-            left = materialize(_absorb_fragments(links, left, right, n_links))
-
-
-def _with_degrees(links: DataFrame) -> DataFrame:
-    rows = links
-    for side in ("left", "right"):
-        rows = join_on(rows, links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), [side])
-    return rows
-
-
-def _first_labels(links: DataFrame, n_links: int) -> DataFrame:
+    n_links, edges = max(links.count(), 1), links.selectExpr("left AS src", "right AS dst")
+    with Adjacency(edges) as rightward, Adjacency(reverse(edges)) as leftward:
+        left = materialize(_first_labels(links, leftward, n_links))
+        modularity, has_stalled = 0.0, False
+        while True:
+            votes = _votes(rightward, left, "left")
+            right = materialize(_choose(votes, "right", leftward.hubs, n_links))
+            left, reached = materialize_measuring(
+                _choose(_votes(leftward, right, "right"), "left", rightward.hubs, n_links),
+                F.expr("coalesce(sum(surplus), 0)") / n_links,
+            )
+            gain, modularity = reached - modularity, reached
+            if gain < tolerance and has_stalled:
+                return left, right
+            has_stalled = gain < tolerance
+            if has_stalled:
+                left = materialize(_absorb_fragments(rightward, left, right, n_links))
+
+
+def _first_labels(links: DataFrame, leftward: Adjacency, n_links: int) -> DataFrame:
     """Name each left node after its best-connected neighbour that is no hub, if it has one."""
-    degree = F.col("right_degree")
+    degree = F.col("count")
     is_hub = degree > n_links**0.5
     preference = F.struct(is_hub, F.when(is_hub, degree).otherwise(-degree), "right")
-    return links.groupBy("left", F.col("left_degree").alias("degree")).agg(
-        F.min_by("right", preference).alias("label")
+    neighbours = leftward.deliver(links.groupBy("right").count().withColumn("node", F.col("right")))
+    return neighbours.groupBy(F.col("node").alias("left")).agg(
+        F.count("*").alias("degree"), F.min_by("right", preference).alias("label")
     )
 
 
-def _choose(
-    links: DataFrame, labels: DataFrame, labelled: str, choosing: str, n_links: int
-) -> DataFrame:
-    """The best label for each node of the choosing side, and its ``surplus`` of links to it."""
-    shares = labels.groupBy("label").agg((F.sum("degree") / n_links).alias("share"))
-    offered = join_on(labels.select(labelled, "label"), shares, ["label"])
-    degree = F.col(f"{choosing}_degree").alias("degree")
-    votes = join_on(links, offered, [labelled]).groupBy(choosing, degree, "label", "share").count()
-    option = F.expr("struct(count - degree * share AS surplus, label, degree, count AS inside)")
-    return votes.groupBy(choosing).agg(F.max(option).alias("best")).select(choosing, "best.*")
+def _votes(graph: Adjacency, labels: DataFrame, side: str) -> DataFrame:
+    """Each ``node`` with the ``label`` of each neighbour, and that label's ``volume`` of links."""
+    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    return graph.deliver(join_on(labels.selectExpr(f"{side} AS node", "label"), volumes, ["label"]))
+
+
+def _choose(votes: DataFrame, side: str, hubs: DataFrame | None, n_links: int) -> DataFrame:
+    """The best label for each node of the choosing side, and its ``surplus`` of links to it.
+
+    The votes of an ordinary node take one shuffle. Those of a hub are counted by many tasks.
+    """
+
+    def best(tallies: DataFrame) -> DataFrame:
+        surplus = f"count - degree * (volume / {n_links}) AS surplus"
+        option = F.expr(f"max(struct({surplus}, label, degree, count AS inside)) AS best")
+        return tallies.groupBy("node").agg(option).selectExpr(f"node AS {side}", "best.*")
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        tallies = rows.select(*votes.columns).repartition("node").groupBy(*votes.columns).count()
+        return best(tallies.withColumn("degree", F.expr("sum(count) OVER (PARTITION BY node)")))
+
+    if hubs is None:
+        return in_one_task(votes)
+    sized = join_on(votes, hubs, ["node"], "left")
+    of_hubs = sized.where("degree IS NOT NULL").groupBy(*sized.columns).count()
+    return in_one_task(sized.where("degree IS NULL")).union(best(of_hubs))
 
 
 def _absorb_fragments(
-    links: DataFrame, left: DataFrame, right: DataFrame, n_links: int
+    rightward: Adjacency, left: DataFrame, right: DataFrame, n_links: int
 ) -> DataFrame:
     """The left nodes, with those of each fragment relabelled for the community it belongs to."""
     by_chance = f"small.lefts / {n_links} * large.rights + large.lefts / {n_links} * small.rights"
     own_surplus = F.expr(f"small.inside - small.lefts / {n_links} * small.rights")
     hosts = materialize(
-        _borders(links, left, right)
+        _borders(rightward, left, right)
         .withColumn("surplus", F.col("count") - F.expr(by_chance))
         .where(F.col("surplus") > _FRAGMENT_SHARE * own_surplus)
         .groupBy(F.col("small.label").alias("label"))
@@ -90,7 +104,7 @@ def _absorb_fragments(
     )
 
 
-def _borders(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def _borders(rightward: Adjacency, left: DataFrame, right: DataFrame) -> DataFrame:
     """The ``count`` of links between each two communities, a ``small`` and a ``large`` one.
 
     Both are structs of the links ``inside``, the link ends ``lefts`` and ``rights``, and ``label``.
@@ -101,7 +115,7 @@ def _borders(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("inside", "lefts", "rights")]
     sizes = members.groupBy("label").agg(F.struct(*sums, "label"))
 
-    ends = join_on(links, left.selectExpr("left", "label AS a"), ["left"])
+    ends = rightward.deliver(left.selectExpr("left AS node", "label")).toDF("right", "a")
     ends = join_on(ends, right.selectExpr("right", "label AS b"), ["right"]).where("a != b")
     borders = ends.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
     for end in ("a", "b"):

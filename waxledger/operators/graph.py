@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.joins import join_on, matching, spread, stack
+from waxledger.operators.joins import broadcast_if_few, join_on, matching, spread, stack
 from waxledger.runtime.scratch import Succession, materialize, materialize_measuring
 from waxledger.runtime.session import in_parallel
 
@@ -61,20 +61,34 @@ class Adjacency:
         The message may use the sender's ``value`` and ``degree``. The result has a row for each
         ``node`` that has a state or got a message, with its ``value`` and what it ``received``.
         """
-        if self._n_hubs:
-            state = join_on(state, self._hubs.drop("degree"), ["node"], "left").withColumn(
-                "block", F.expr("explode(sequence(0, coalesce(n_blocks, 1) - 1))")
-            )
         # A node is its own first recipient, which carries its value over without a second join.
         recipients = "concat(array(node), if(active AND targets IS NOT NULL, targets, array()))"
         return (
-            state.join(self._blocks.hint("merge"), self._key, "left")
+            self._with_targets(state)
             .selectExpr("value", f"{message} AS message", f"posexplode({recipients}) AS (i, node)")
             .selectExpr("node", "if(i = 0, value, null) AS own", "if(i > 0, message, null) AS got")
             .groupBy("node")
             .agg(F.max("own").alias("value"), combine("got").alias("received"))
         )
 
+    @property
+    def hubs(self) -> DataFrame | None:
+        """Each ``node`` that is cut into blocks, with its ``degree``; None if there is none."""
+        hubs = self._hubs.select("node", "degree")
+        return broadcast_if_few(hubs, self._n_hubs) if self._n_hubs else None
+
+    def deliver(self, state: DataFrame) -> DataFrame:
+        """The row of each ``node`` once for each of its edges, with the target as its ``node``."""
+        carried = [column for column in state.columns if column != "node"]
+        return self._with_targets(state).select(F.explode("targets").alias("node"), *carried)
+
+    def _with_targets(self, state: DataFrame) -> DataFrame:
+        if self._n_hubs:
+            state = join_on(state, self._hubs.drop("degree"), ["node"], "left").withColumn(
+                "block", F.expr("explode(sequence(0, coalesce(n_blocks, 1) - 1))")
+            )
+        return state.join(self._blocks.hint("merge"), self._key, "left")
+
 
 def reverse(edges: DataFrame) -> DataFrame:
     """The edges, pointing the other way."""
