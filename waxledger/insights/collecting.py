@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.catalog import Catalog
-from waxledger.operators.joins import join_on, stack
+from waxledger.operators.joins import join_on, spread, stack
 from waxledger.plans.normalize import trimmed_genres
 from waxledger.reports.albums import edition_totals, playing_times, with_artist
 from waxledger.reports.collectors import shelves
@@ -102,9 +102,16 @@ def ownership_cube(catalog: Catalog) -> DataFrame:
     """
     sides = ["format", "country", "condition"]
     per_user = catalog.owned.groupBy(*sides, *USER).count()
-    cube = per_user.cube(*sides).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("count").alias("n_copies"),
-        F.count_distinct(*USER).alias("n_owners"),
+    bits = zip(sides, (4, 2, 1))
+    kept = [f"if((rolled_up & {bit}) = 0, {side}, null) AS {side}" for side, bit in bits]
+    # With all of a user's rows in one task, owners are counted there and only totals are shuffled.
+    cells = (
+        spread(per_user, USER)
+        .withColumn("rolled_up", F.expr("explode(sequence(0, 7))"))
+        .selectExpr(*USER, "rolled_up", *kept, "count")
+        .groupBy(*USER, "rolled_up", *sides)
+        .agg(F.sum("count").alias("n_copies"))
+    )
+    return cells.groupBy("rolled_up", *sides).agg(
+        F.sum("n_copies").alias("n_copies"), F.count("*").alias("n_owners")
     )
-    return cube.select("rolled_up", *sides, "n_copies", "n_owners")
