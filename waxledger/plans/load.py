@@ -75,8 +75,12 @@ def draft_load(
         draft.replace(staging_table(name), feeds[name].select(*FEEDS[name].columns), resume_key)
 
     def build(name: str) -> None:
-        feed, parents = FEEDS[name], draft.catalog()
-        load_feed(draft, feed, feeds[name], parents, tables_of(feed), resume_key, sort_tables)
+        feed, raw = FEEDS[name], feeds[name]
+        outputs = [quarantine_table(name), *[table.name for table in tables_of(feed)]]
+        if all(store.finished_folder(output, resume_key) for output in outputs):
+            # The finished folders are taken over as they are, which needs only the column types.
+            raw = raw.limit(0)
+        load_feed(draft, feed, raw, draft.catalog(), tables_of(feed), resume_key, sort_tables)
 
     def build_in_waves() -> None:
         for wave in LOAD_WAVES:
