@@ -10,7 +10,7 @@ from waxledger.functions.values import in_seconds
 from waxledger.insights.quality import spelling_variants
 from waxledger.integrity.rekeying import with_new_keys
 from waxledger.integrity.requests import new_names
-from waxledger.operators.joins import join_on, matching, stack, unmatched
+from waxledger.operators.joins import join_few, join_on, narrowed, stack, unmatched
 from waxledger.operators.ranking import keep_one
 from waxledger.plans.validation import publish_checked
 from waxledger.runtime.scratch import materialize
@@ -43,14 +43,16 @@ def merge_duplicate_albums(store: Store) -> Snapshot:
     draft.create(ABSORBED_ALBUMS, dict(absorbed.dtypes))
     if absorbed.isEmpty():
         return draft.publish()
+    spellings = absorbed.select(*ALBUM).union(absorbed.select(*_SURVIVOR.values())).distinct()
 
     def unite(name: str) -> None:
         rows, table = draft.base.read(name), LOADED_TABLES[name]
         if name == "albums":
             draft.replace(name, unmatched(rows, absorbed, ALBUM))
             return
-        moved = with_new_keys(rows, absorbed, _SURVIVOR)
-        draft.replace(name, keep_one(moved, table.key) if table.values else moved.distinct())
+        moved = with_new_keys(materialize(narrowed(rows, spellings, ALBUM)), absorbed, _SURVIVOR)
+        united = keep_one(moved, table.key) if table.values else moved.distinct()
+        draft.replace(name, stack([united, join_few(rows, spellings, ALBUM, "left_anti")]))
         follow_key_changes(draft, name, absorbed, _SURVIVOR)
 
     keyed_by_album = [name for name, table in LOADED_TABLES.items() if {*ALBUM} <= {*table.key}]
@@ -63,7 +65,7 @@ def choose_survivors(catalog: Catalog) -> DataFrame:
     """Each album that is to go, and the spelling with the most copies, then the least title."""
     group = ["group_title", "release_year"]
     variants = materialize(spelling_variants(catalog))
-    copies = matching(catalog.owned, variants, ALBUM).groupBy(*ALBUM).count()
+    copies = narrowed(catalog.owned, variants, ALBUM).groupBy(*ALBUM).count()
     survivor = F.expr("min_by(album_title, struct(-coalesce(count, 0), album_title)) AS survivor")
     survivors = variants.join(copies, ALBUM, "left").groupBy(*group).agg(survivor)
     absorbed = join_on(variants, survivors, group).where("album_title != survivor")
