@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.operators.joins import broadcast_if_few
-from waxledger.runtime.scratch import materialize, materialize_measuring
+from waxledger.runtime.scratch import freeing_shuffles, materialize, materialize_measuring
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -47,26 +43,16 @@ def word_count(text: Column | str) -> Column:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space, and free the shuffle files that led to them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
 def stored_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Like ``stored``, and also the value of one aggregate, taken during the write."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return materialize_measuring(rows, aggregate)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
     """Store narrow rows for a join with texts: broadcast if they are few, shuffled otherwise."""
     return broadcast_if_few(*stored_measuring(rows, F.count("*")))
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
