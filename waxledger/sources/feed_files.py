@@ -68,7 +68,9 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     n_files = len(lines.inputFiles())
     written = [f"field_{index}" for index in range(len(columns))]
     is_doubtful = F.col("status") != delimited.OK
-    lines, n_doubtful = materialize_measuring(_split(lines, written), F.count_if(is_doubtful))
+    lines, n_doubtful = materialize_measuring(
+        _split(lines, written), F.count_if(is_doubtful), dense=True
+    )
 
     headers = lines.where("_slice = 0").groupBy("file").agg(F.min("_serial").alias("_serial"))
     headers = broadcast_if_few(materialize(headers.drop("file")), n_files)
