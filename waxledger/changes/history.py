@@ -25,7 +25,8 @@ def copy_versions(catalog: Catalog, changes: DataFrame) -> DataFrame:
     each ends the version before it; a DELETE starts none. A version without an end is current.
     """
     log = counted(screen_changes(changes, catalog, "owned"), "owned").distinct()
-    numbered = number_rows(log, CHANGE_ORDER, "version", per=COPY)
+    # Stored, because Spark takes minutes to plan a filter above the numbering's seven-column join.
+    numbered = materialize(number_rows(log, CHANGE_ORDER, "version", per=COPY))
     loaded = catalog.owned.withColumn("version", F.lit(0).cast("long"))
     started = numbered.where(F.col("operation") != DELETE).selectExpr(
         *COPY, "version", "condition", "changed_at AS valid_from"
