@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.helpers import bag
+from tests.helpers import bag, frame
 from waxledger.runtime.folder import file_size
 from waxledger.sources.feed_files import read_feed, write_feed
 
@@ -27,3 +27,12 @@ def test_stored_texts_are_compressed_although_none_repeats(spark, store):
     stored = store.draft().replace("titles", rows)
     assert bag(stored) == bag(rows)
     assert stored_bytes(stored) < 24 * N_ROWS
+
+
+def test_a_gzipped_feed_gives_every_value_back(spark, tmp_path):
+    values = [None, "", "NULL", "a;b", 'say "hi"', "two\nlines", "end\r", " ü "]
+    rows = [(first, second) for first in values for second in values] * 200
+    folder = tmp_path / "feed"
+    write_feed(frame(spark, rows, "a string, b string"), str(folder), compression="gzip")
+    assert bag(read_feed(spark, str(folder), ["a", "b"])) == bag(rows)
+    assert sum(file.stat().st_size for file in folder.glob("part-*")) < len(rows)

@@ -32,20 +32,35 @@ class MalformedFeed(ValueError):
     """A feed file holds a record with an open quote or the wrong number of fields."""
 
 
-def write_feed(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> None:
-    """Write text columns as a new folder of feed files, each starting with the header."""
+def write_feed(
+    rows: DataFrame,
+    folder: str,
+    header: Sequence[str] | None = None,
+    compression: str | None = None,
+) -> None:
+    """Write text columns as a new folder of feed files, each starting with the header.
+
+    With a ``compression`` such as ``gzip``, each file is written and read back by one task.
+    """
     header_line = delimited.SEPARATOR.join(header or rows.columns)
     records = rows.select(delimited.format_record(map(F.col, rows.columns)).alias("record"))
     # Spark writes a file for the first partition even if it is empty; this gives it a header.
     no_record = rows.sparkSession.range(1, numPartitions=1).selectExpr("string(null) AS record")
     starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     text = F.concat_ws("\n", F.when(starts_file, header_line), "record")
-    no_record.union(records).select(text).write.option("maxRecordsPerFile", 0).text(folder)
+    writer = no_record.union(records).select(text).write.option("maxRecordsPerFile", 0)
+    writer.text(folder, compression=compression)
 
 
-def write_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str) -> None:
+def write_feeds(
+    spark: SparkSession, feeds: Mapping[str, DataFrame], folder: str, compression: str | None = None
+) -> None:
     """Write each feed to a subfolder of its name."""
-    in_parallel(spark, lambda name: write_feed(feeds[name], f"{folder}/{name}"), feeds)
+
+    def write(name: str) -> None:
+        write_feed(feeds[name], f"{folder}/{name}", compression=compression)
+
+    in_parallel(spark, write, feeds)
 
 
 def read_feed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
