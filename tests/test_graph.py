@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tests import brute_force
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, shuffled_bytes
 from waxledger.operators import graph
 
 
@@ -74,3 +74,34 @@ def test_k_core(spark, edges, block_edges):
 def test_a_long_ring_is_one_strong_component_after_few_iterations(spark):
     ring = [(n, (n + 1) % 1000) for n in range(1000)]
     assert groups_of(graph.strong_components(edge_frame(spark, ring))) == {frozenset(range(1000))}
+
+
+def random_edges(n_nodes: int, degree: int) -> set[tuple[int, int]]:
+    random = Random(7)
+    return {(node, random.randrange(n_nodes)) for node in range(n_nodes) for _ in range(degree)}
+
+
+def test_a_round_of_page_rank_shuffles_little_more_than_its_sums(spark):
+    n_nodes, n_rounds = 20_000, 12
+    arcs = random_edges(n_nodes, 3)
+    expected = brute_force.page_rank(arcs, [*range(n_nodes)], n_rounds)
+
+    def rank():
+        nodes = spark.range(n_nodes).toDF("node")
+        found = graph.page_rank(edge_frame(spark, arcs), nodes, n_rounds, 0.85)
+        assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-9)
+
+    assert shuffled_bytes(spark, rank) < 24 * n_nodes * n_rounds
+
+
+def test_page_rank_keeps_a_few_packed_rows_between_rounds(spark, monkeypatch):
+    store, n_stored = graph.Succession.store, []
+
+    def counting(states, rows, aggregate):
+        stored, value = store(states, rows, aggregate)
+        n_stored.append(stored.count())
+        return stored, value
+
+    monkeypatch.setattr(graph.Succession, "store", counting)
+    graph.page_rank(edge_frame(spark, random_edges(500, 3)), spark.range(500).toDF("node"), 2, 0.85)
+    assert 0 < sum(n_stored) < 50
