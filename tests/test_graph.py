@@ -105,3 +105,13 @@ def test_page_rank_keeps_a_few_packed_rows_between_rounds(spark, monkeypatch):
     monkeypatch.setattr(graph.Succession, "store", counting)
     graph.page_rank(edge_frame(spark, random_edges(500, 3)), spark.range(500).toDF("node"), 2, 0.85)
     assert 0 < sum(n_stored) < 50
+
+
+def test_nodes_near_the_best_connected_one_never_send_their_own_tags(spark):
+    arcs = random_edges(5000, 30)
+
+    def search():
+        found = graph.strong_components(edge_frame(spark, arcs))
+        assert groups_of(found) == {frozenset(range(5000))}
+
+    assert shuffled_bytes(spark, search) < 43 * len(arcs)

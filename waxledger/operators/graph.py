@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators import rank_lanes
-from waxledger.operators.joins import broadcast_if_few, join_on, matching, spread, stack
+from waxledger.operators.joins import broadcast_if_few, join_few, join_on, matching, spread, stack
 from waxledger.runtime.scratch import Succession, materialize, materialize_measuring
 from waxledger.runtime.session import in_parallel
 
@@ -223,12 +223,8 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     return core.selectExpr("node", "value AS core_degree")
 
 
-def _until_quiet(
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    shortcut: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Repeat a step until no node is active, with a shortcut after each write if there is one."""
+def _until_quiet(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Repeat a step until no node is active."""
     states = Succession()
     while True:
         for _ in range(_STEPS_PER_WRITE):
@@ -236,8 +232,17 @@ def _until_quiet(
         state, n_active = states.store(state, F.count_if("active"))
         if not n_active:
             return state
-        if shortcut:
-            state = shortcut(state)
+
+
+def _spread_least(graph: Adjacency, state: DataFrame) -> DataFrame:
+    """Pass the least values on for a few steps, in which only the lowered nodes take part."""
+    earlier, lowered = state.selectExpr("node", "value AS earlier"), state.where("active")
+    for _ in range(_STEPS_PER_WRITE):
+        lowered = _relax(graph, lowered, "value").join(earlier, "node")
+        lowered = lowered.where("value < earlier").drop("earlier")
+    return earlier.join(lowered, "node", "left").selectExpr(
+        "node", "coalesce(value, earlier) AS value", "coalesce(active, false) AS active"
+    )
 
 
 def _relax(graph: Adjacency, state: DataFrame, message: str) -> DataFrame:
@@ -280,24 +285,35 @@ def _least_tags(edges: DataFrame) -> DataFrame:
 
     A tag is a one-to-one hash of the node's number, which orders the nodes without regard to the
     graph. The best-connected node gets the least tag of all, so that its component, usually the
-    giant one, is settled at once.
+    giant one, is settled at once. Its tag gets a head start, and the nodes that it reaches early
+    never send their own.
     """
-    pivot = _ways_through(edges).agg(F.max_by("node", "n_ways")).first()[0] or 0
-    tag = f"xxhash64(node) ^ xxhash64({pivot}L) ^ shiftleft(1L, 63)"
-    nodes = materialize(edges.selectExpr("explode(array(src, dst)) AS node").distinct())
-    start = nodes.selectExpr("node", f"{tag} AS value", "true AS active")
+    nodes, pivot = materialize_measuring(_ways_through(edges), F.max_by("node", "n_ways"))
+    pivot = f"{pivot or 0}L"
+    tag = f"xxhash64(node) ^ xxhash64({pivot}) ^ shiftleft(1L, 63)"
+    start = nodes.selectExpr("node", f"{tag} AS value", f"node = {pivot} AS active")
 
     def jump(state: DataFrame) -> DataFrame:
         """Take over the value of the node whose tag one holds, which shortens long chains."""
+        is_least = F.expr("value = shiftleft(1L, 63)")
+        others = state.where(~is_least)
         origins = state.selectExpr(f"{tag} AS value", "value AS further")
-        return join_on(state, origins, ["value"]).selectExpr(
+        jumped = join_on(others, origins, ["value"]).selectExpr(
             "node", "further AS value", "active OR further < value AS active"
         )
+        return state.where(is_least).unionByName(jumped)
 
     def flood(arcs: DataFrame) -> DataFrame:
+        states, count_active = Succession(), F.count_if("active")
         with Adjacency(arcs) as graph:
-            settled = _until_quiet(start, lambda state: _relax(graph, state, "value"), jump)
-        return settled.select("node", "value")
+            has_news = F.expr(f"active OR (node != {pivot} AND value = ({tag}))")
+            state = _spread_least(graph, start).withColumn("active", has_news)
+            state, n_active = states.store(state, count_active)
+            while n_active:
+                state, n_active = states.store(_spread_least(graph, state), count_active)
+                if n_active:
+                    state, _ = states.store(jump(state), count_active)
+        return state.select("node", "value")
 
     upstream, downstream = in_parallel(edges.sparkSession, flood, [edges, reverse(edges)])
     return upstream.toDF("node", "upstream").join(downstream.toDF("node", "downstream"), "node")
@@ -306,6 +322,6 @@ def _least_tags(edges: DataFrame) -> DataFrame:
 def _edges_within(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges whose two nodes are in ``groups`` and agree on all its other columns."""
     labels = [column for column in groups.columns if column != "node"]
-    labelled = join_on(edges, groups.withColumnRenamed("node", "src"), ["src"])
+    labelled = join_few(edges, groups.withColumnRenamed("node", "src"), ["src"], "inner")
     inside = matching(labelled, groups.withColumnRenamed("node", "dst"), ["dst", *labels])
     return materialize(inside.select("src", "dst"))
