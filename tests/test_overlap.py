@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, shuffled_bytes
 from waxledger.operators.overlap import overlapping_sets, similar_sets
 
 
@@ -49,3 +49,15 @@ def test_an_item_in_every_set_pairs_nothing(spark):
     members = spark.range(500_000).selectExpr("id div 5 AS set", "if(id % 5 = 0, 0, id) AS item")
     assert overlapping_sets(members, 5).isEmpty()
     assert similar_sets(members, Fraction(1, 2), min_size=5).isEmpty()
+
+
+def test_pairs_that_meet_once_take_few_bytes_of_a_shuffle(spark):
+    """The sets are the cells of a grid and hold their row and column. Only one cell has a twin."""
+    side = 120
+    cells = {n: {n // side, side + n % side, -1 - n} for n in range(side**2)}
+    members = members_of(spark, {n: {*items, 999} for n, items in {**cells, -1: {0, side}}.items()})
+
+    def pair():
+        assert bag(overlapping_sets(members, 3)) == bag([(-1, 0, 3)])
+
+    assert shuffled_bytes(spark, pair) < 4 * side**3

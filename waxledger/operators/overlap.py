@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waxledger.operators.joins import join_on, matching, tiled_join
 from waxledger.operators.numbering import number_rows
+from waxledger.operators.pair_counts import frequent_pairs
 from waxledger.operators.ranking import first_n
 from waxledger.runtime.scratch import materialize
 
@@ -25,17 +26,22 @@ def overlapping_sets(members: DataFrame, min_shared: int) -> DataFrame:
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2, or every common item pairs all its sets")
     n_heavy = min_shared - 1
-    entries = materialize(_with_heavy_items(members, n_heavy))
+    entries = materialize(_with_heavy_items(members, n_heavy), dense=True)
     # Each shared item that is light in at least one set gives one row. The items that are heavy in
     # both give none, and are counted from the two short lists instead.
     meetings = tiled_join(
         _suffixed(entries.where("light"), "x"), _suffixed(entries, "y"), ["item"]
     ).where("NOT light_y OR set_x < set_y")
     both_heavy = " + ".join(f"int(array_contains(heavy_y, heavy_x[{i}]))" for i in range(n_heavy))
-    pairs = meetings.groupBy(*_ordered_pair()).agg(
-        F.expr(f"count(*) + max({both_heavy}) AS n_shared")
+    # A pair is counted with its smaller set, so that the partners of a huge set never gather.
+    is_smaller = "magnitude_x < magnitude_y OR (magnitude_x = magnitude_y AND set_x < set_y)"
+    pairs = meetings.selectExpr(
+        f"if({is_smaller}, set_x, set_y) AS first",
+        f"if({is_smaller}, set_y, set_x) AS second",
+        f"{both_heavy} AS bonus",
     )
-    return pairs.where(F.col("n_shared") >= min_shared)
+    found = frequent_pairs(pairs, _count_meetings(entries), min_shared)
+    return found.toDF("set_x", "set_y", "n_shared").select(*_ordered_pair(), "n_shared")
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -82,6 +88,12 @@ def _likely_similar(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _count_meetings(entries: DataFrame) -> int:
+    """How often two sets share an item that is light in at least one of them."""
+    holders = entries.groupBy("item").agg(F.count("*").alias("n"), F.count_if("light").alias("m"))
+    return holders.agg(F.expr("sum(m * (2 * n - m - 1) div 2)")).first()[0] or 0
+
+
 def _with_frequency(members: DataFrame) -> DataFrame:
     return join_on(members, members.groupBy("item").agg(F.count("*").alias("frequency")), ["item"])
 
@@ -89,7 +101,7 @@ def _with_frequency(members: DataFrame) -> DataFrame:
 def _with_heavy_items(members: DataFrame, n_heavy: int) -> DataFrame:
     """Add each set's commonest items as the list ``heavy``; its other items are ``light``.
 
-    Sets without a light item are left out.
+    Sets without a light item are left out. ``magnitude`` is the rounded logarithm of a set's size.
     """
     commonest = first_n(
         _with_frequency(members), ["set"], [F.desc("frequency"), "item"], n_heavy + 1
@@ -98,7 +110,9 @@ def _with_heavy_items(members: DataFrame, n_heavy: int) -> DataFrame:
         F.expr(f"collect_list(item) FILTER (WHERE rank <= {n_heavy}) AS heavy"),
         F.expr(f"max(rank) > {n_heavy} AS has_light"),
     )
-    listed = join_on(members, lists.where("has_light").drop("has_light"), ["set"])
+    sizes = members.groupBy("set").agg(F.expr("int(log2(count(*))) AS magnitude"))
+    lists = lists.where("has_light").drop("has_light").join(sizes, "set")
+    listed = join_on(members, lists, ["set"])
     return listed.withColumn("light", F.expr("NOT array_contains(heavy, item)"))
 
 

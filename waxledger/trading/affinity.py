@@ -11,18 +11,22 @@ from waxledger.catalog import Catalog
 from waxledger.network.exchange import ExchangeGraph
 from waxledger.operators.joins import join_on
 from waxledger.operators.overlap import overlapping_sets, similar_sets
+from waxledger.schema import ALBUM
 
 
 def album_pairs(graph: ExchangeGraph, min_owners: int) -> DataFrame:
     """The albums ``a`` < ``b`` that enough users own both: ``n_both``, out of ``n_a`` and ``n_b``.
 
-    A dealer who owns nearly everything counts for every pair but proposes none.
+    Each comes with its title and year. A dealer who owns nearly everything counts for every pair
+    but proposes none.
     """
     members = graph.holdings.selectExpr("album AS set", "user AS item")
     pairs = overlapping_sets(members, min_owners).toDF("a", "b", "n_both")
     owner_counts = graph.holdings.groupBy("album").count()
+    albums = owner_counts.join(graph.albums, "album").select("album", "count", *ALBUM)
     for side in ("a", "b"):
-        pairs = join_on(pairs, owner_counts.toDF(side, f"n_{side}"), [side])
+        named = albums.toDF(side, f"n_{side}", f"title_{side}", f"year_{side}")
+        pairs = join_on(pairs, named, [side])
     return pairs
 
 
@@ -31,8 +35,6 @@ def co_owned_albums(catalog: Catalog, min_owners: int = 5) -> DataFrame:
     graph = ExchangeGraph(catalog, with_wishes=False)
     n_collectors = graph.holdings.agg(F.count_distinct("user").cast("double")).scalar()
     pairs = album_pairs(graph, min_owners)
-    for side in ("a", "b"):
-        pairs = graph.with_album_key(pairs, side, [f"title_{side}", f"year_{side}"])
     n_both, n_a, n_b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
     return pairs.select(
         "title_a",
