@@ -6,11 +6,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from waxledger import plain_sql
 from waxledger.catalog import Catalog
@@ -156,6 +157,22 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(size for file, size in sizes().items() if file not in earlier)
 
 
+def planned_scans(job: Callable[[], object]) -> list[str]:
+    """Run a job, and list the folders of every file scan in the plans of its writes."""
+    scans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                scans.append(leaf.relation().location().rootPaths().mkString(","))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        job()
+    return scans
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return _frozen(list(value.values()))

load_catalog: make fewer passes over each feed

Symptom: Loading 6.5 million feed rows read 118.5 million rows, and most passes decoded the feed text again.
Evidence: The owned feed was scanned eight times, twice for its table and twice for its quarantine (the two slowest stages, 30 s and 22 s of task time); a full scratch copy was then scanned three times, and the stored table twice for its key.
Fix: Each pass hands its result on: a first load takes its fingerprint while staging, screening reads the staged rows and stores the doubtful and repeated ones once for both outputs, and key validation rereads a table only if a hash repeats or a file holds nulls.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3630 -> 2617 s, shuffle 4.20 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.26 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 16796 -> 9870 s, shuffle 26.72 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 54.21 -> 37.96 GB, longest task 185 -> 37 s, peak JVM execution memory of a task 1179 -> 1141 MB; with hot keys, at 1 GB of input CPU 3240 -> 2465 s, shuffle 6.28 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 7.95 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 303 -> 537 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.values import any_null
 from waxledger.operators.joins import flag_likely, unmatched
+from waxledger.runtime.scratch import materialize
 
 
 def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -29,15 +30,21 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.where("n_rows > 1")
 
 
-def flag_repeats(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_repeats(
+    rows: DataFrame, keys: Sequence[str], flag: str, stored: bool = False
+) -> DataFrame:
     """Add a boolean that is true for every key that repeats and seldom for another.
 
-    The rows are read twice, and only the hashes of their keys are shuffled.
+    The rows are read twice, and only the hashes of their keys are shuffled. With ``stored`` the
+    hashes that repeat are found now and kept, for a result that several jobs will read.
     """
     hashed = rows.withColumn("_digest", F.xxhash64(*keys))
     # Nearly all hashes differ, so counting them ahead of the shuffle would only fill the memory.
     counts = hashed.select("_digest").repartition("_digest").groupBy("_digest").count()
-    return flag_likely(hashed, counts.where("count > 1"), ["_digest"], flag).drop("_digest")
+    repeated = counts.where("count > 1").select("_digest")
+    if stored:
+        repeated = materialize(repeated)
+    return flag_likely(hashed, repeated, ["_digest"], flag).drop("_digest")
 
 
 def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,7 +60,9 @@ def flag_likely(rows: DataFrame, few: DataFrame, keys: Sequence[str], flag: str)
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (40, 46, 52))
     words = few.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    is_likely = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    # In this form a filter on the flag makes the join an inner one, which Spark does not run at all
+    # if there are no keys.
+    is_likely = F.expr(f"_bits IS NOT NULL AND (({bits}) & ~_bits) = 0")
     return probed.withColumn(flag, is_likely).drop("_word", "_bits")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from waxledger import __version__
@@ -15,7 +15,7 @@ from waxledger.plans.normalize import build_table, normalize
 from waxledger.plans.screening import BAD_OUTCOMES, accepted, screen, set_aside
 from waxledger.plans.validation import publish_checked
 from waxledger.runtime.scratch import materialize
-from waxledger.runtime.session import in_parallel, side_by_side
+from waxledger.runtime.session import in_parallel
 from waxledger.schema import FEEDS, LOADED_TABLES, Feed, Table
 from waxledger.sources.ledger import drop_ledgers
 from waxledger.sources.store import Draft, Snapshot, Store
@@ -68,25 +68,20 @@ def draft_load(
     """All of ``load`` but the publishing, for jobs that add more tables to the same version."""
     if strict:
         _refuse_bad_rows(feeds, store)
-    draft, resume_key = store.draft(), _fingerprint(feeds) + ("_sorted" if sort_tables else "")
+    draft = store.draft()
     drop_ledgers(draft)
-
-    def stage(name: str) -> None:
-        draft.replace(staging_table(name), feeds[name].select(*FEEDS[name].columns), resume_key)
+    resume_key = _stage(draft, feeds, "_sorted" if sort_tables else "")
 
     def build(name: str) -> None:
-        feed, raw = FEEDS[name], feeds[name]
+        feed, raw = FEEDS[name], draft.read(staging_table(name))
         outputs = [quarantine_table(name), *[table.name for table in tables_of(feed)]]
         if all(store.finished_folder(output, resume_key) for output in outputs):
             # The finished folders are taken over as they are, which needs only the column types.
             raw = raw.limit(0)
         load_feed(draft, feed, raw, draft.catalog(), tables_of(feed), resume_key, sort_tables)
 
-    def build_in_waves() -> None:
-        for wave in LOAD_WAVES:
-            in_parallel(store.spark, build, wave)
-
-    side_by_side(store.spark, build_in_waves, lambda: in_parallel(store.spark, stage, FEEDS))
+    for wave in LOAD_WAVES:
+        in_parallel(store.spark, build, wave)
     return draft
 
 
@@ -100,7 +95,7 @@ def load_feed(
     sort_tables: bool = False,
 ) -> None:
     """Screen one feed once, and write from it both its quarantine and the given tables."""
-    screened = screen(feed, raw, parents)
+    screened = screen(feed, raw, parents, find_repeats=True)
     # A large feed has had its keys looked up by now, and is cheaper to read again than to cache.
     if not is_large(raw):
         screened.persist()
@@ -138,16 +133,48 @@ def _refuse_bad_rows(feeds: Mapping[str, DataFrame], store: Store) -> None:
         raise DeliveryRefused(bad_rows, f"{store.root}/{folder}")
 
 
-def _fingerprint(feeds: Mapping[str, DataFrame]) -> str:
-    """A digest of the feeds' rows, whatever their order, and of the version of the load rules."""
-    hashed = stack(
-        feeds[name].select(
-            F.lit(name).alias("feed"),
-            # The hash passes over nulls, so their positions are hashed separately.
-            F.xxhash64(*feed.columns, *map(F.isnull, feed.columns)).alias("row_hash"),
-        )
-        for name, feed in FEEDS.items()
+def _stage(draft: Draft, feeds: Mapping[str, DataFrame], variant: str) -> str:
+    """Keep the feeds as staging tables, and return the resume key of their load.
+
+    A store's first load takes the fingerprint while it writes. Any later one may find its feeds
+    staged already, and so has to read them for it beforehand.
+    """
+    store = draft.store
+    texts = {name: feeds[name].select(*feed.columns) for name, feed in FEEDS.items()}
+
+    def measure(name: str) -> dict:
+        return texts[name].agg(*_checksums(FEEDS[name])).first().asDict()
+
+    def stage(name: str) -> None:
+        draft.replace(staging_table(name), texts[name], resume_key)
+
+    def stage_and_measure(name: str) -> dict:
+        sums = Observation()
+        draft.replace(staging_table(name), texts[name].observe(sums, *_checksums(FEEDS[name])))
+        return sums.get
+
+    if any(store.has_folders(staging_table(name)) for name in FEEDS):
+        resume_key = _fingerprint(in_parallel(store.spark, measure, FEEDS)) + variant
+        in_parallel(store.spark, stage, FEEDS)
+    else:
+        resume_key = _fingerprint(in_parallel(store.spark, stage_and_measure, FEEDS)) + variant
+        for name in FEEDS:
+            draft.set_resume_key(staging_table(name), resume_key)
+    return resume_key
+
+
+def _checksums(feed: Feed) -> list[Column]:
+    """Aggregates of a feed's rows that do not depend on their order."""
+    # The hash passes over nulls, so their positions are hashed separately.
+    row_hash = F.xxhash64(*feed.columns, *map(F.isnull, feed.columns))
+    return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(38)")).alias("hash_sum")]
+
+
+def _fingerprint(checksums: Iterable[Mapping]) -> str:
+    """A digest of the checksums of all feeds, and of the version of the load rules."""
+    per_feed = sorted(
+        (name, sums["n_rows"], sums["hash_sum"])
+        for name, sums in zip(FEEDS, checksums)
+        if sums["n_rows"]
     )
-    sums = hashed.groupBy("feed").agg(F.count("*"), F.sum(F.col("row_hash").cast("decimal(38)")))
-    per_feed = sorted(tuple(row) for row in sums.collect())
     return hashlib.sha256(repr((__version__, per_feed)).encode()).hexdigest()[:24]

@@ -16,7 +16,7 @@ from waxledger.functions.values import split_genres
 from waxledger.operators.constraints import flag_repeats
 from waxledger.operators.joins import is_large, join_on
 from waxledger.operators.ranking import keep_one
-from waxledger.plans.screening import accepted, admit, screen, well_formed
+from waxledger.plans.screening import MAY_REPEAT, accepted, admit, screen, well_formed
 from waxledger.runtime.scratch import materialize
 from waxledger.schema import ALBUM, ALBUM_IDS, EDITION, FEEDS, LOADED_TABLES, SOURCE_ID, Table
 
@@ -58,14 +58,17 @@ class _FeedCatalog(Catalog):
 def build_table(table: Table, rows: DataFrame, parents: Catalog) -> DataFrame:
     """One table from the typed, accepted rows of its feed.
 
-    Of a large, bulky table, only the rows whose key may repeat are shuffled.
+    Of a large, bulky table, only the rows whose key may repeat are shuffled. They are looked for
+    here unless the screening has marked them.
     """
-    candidates = _candidates(table, rows, parents).select(*table.columns)
-    if table.name not in _BULKY_TABLES or not is_large(rows):
-        return _one_per_key(table, candidates)
-    flagged = flag_repeats(materialize(candidates, dense=True), table.key, "may_repeat")
-    unique = flagged.where("NOT may_repeat").select(*table.columns)
-    return unique.union(_one_per_key(table, flagged.where("may_repeat")))
+    candidates = _candidates(table, rows, parents)
+    if MAY_REPEAT not in rows.columns:
+        if table.name not in _BULKY_TABLES or not is_large(rows):
+            return _one_per_key(table, candidates)
+        stored = materialize(candidates.select(*table.columns), dense=True)
+        candidates = flag_repeats(stored, table.key, MAY_REPEAT)
+    unique = candidates.where(~F.col(MAY_REPEAT)).select(*table.columns)
+    return unique.union(_one_per_key(table, candidates.where(MAY_REPEAT)))
 
 
 def trimmed_genres(genres: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ from waxledger.runtime.scratch import scratch_path
 # This many patches of one size are folded into one patch of the next size.
 PATCHES_PER_FOLD = 8
 
+# Parquet readers pass over files whose name starts with an underscore.
+_LABEL = "_LABEL-"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -84,11 +87,20 @@ class Store:
         rows.write.parquet(f"{self.root}/{folder}", compression="zstd")
         return folder
 
+    def has_folders(self, table: str) -> bool:
+        """Whether any job has begun to write this table, published or not."""
+        return Folder(self.spark, self.root).has(table)
+
+    def label_folder(self, folder: str, prefix: str) -> None:
+        """Let a completely written folder be found under a prefix that its name lacks."""
+        Folder(self.spark, f"{self.root}/{folder}").write_new(f"{_LABEL}{prefix}", "")
+
     def finished_folder(self, table: str, prefix: str) -> str | None:
         """A completely written folder of the table with this prefix, published or not."""
         parent = Folder(self.spark, f"{self.root}/{table}")
         for name in parent.names():
-            if name.startswith(f"{prefix}-") and parent.has(f"{name}/_SUCCESS"):
+            marker = "_SUCCESS" if name.startswith(f"{prefix}-") else f"{_LABEL}{prefix}"
+            if parent.has(f"{name}/{marker}"):
                 return f"{table}/{name}"
         return None
 
@@ -185,6 +197,11 @@ class Draft(Snapshot):
         self.tables[name] = StoredTable(self.tables[name].types, [folder])
         return self.read(name)
 
+    def set_resume_key(self, name: str, resume_key: str) -> None:
+        """Give a table that was just replaced the ``resume_key`` that was not known then."""
+        [folder] = self.tables[name].folders
+        self.store.label_folder(folder, resume_key)
+
     def revise(self, name: str, rows: DataFrame, touched: DataFrame) -> None:
         """``replace`` a table in which only rows with the ``touched`` values come, go or change."""
         old = self.tables[name]
