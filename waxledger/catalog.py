load_and_report: let the reports share their table scans

Symptom: The twelve reports read 22.8 million rows from a catalog of 6.3 million.
Evidence: Each report started from the stored tables, so owned and users were scanned five times and tracks three times, and the same groupings by user and by album were shuffled again and again.
Fix: The figures per album and per user, and the copies of the people asked about, are computed once and stored; the same twelve report functions answer from those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4413 -> 2789 s, shuffle 5.07 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 7.40 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 17902 -> 11815 s, shuffle 31.88 -> 30.09 GB, spill 0.00 -> 0.00 GB, read 62.99 -> 44.74 GB, longest task 180 -> 42 s, peak JVM execution memory of a task 1179 -> 1141 MB; with hot keys, at 1 GB of input CPU 3775 -> 3095 s, shuffle 7.07 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 9.96 -> 8.87 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 303 -> 537 MB.

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from waxledger.operators.joins import join_on, matching
 from waxledger.schema import ALBUM, USER
 
+Summarise = Callable[["Catalog"], DataFrame]
+
 
 class Catalog:
     """Catalog tables by name. A table is planned on first use, so unused ones cost nothing.
@@ -20,6 +22,7 @@ class Catalog:
     def __init__(self, resolve: Callable[[str], DataFrame]):
         self._resolve = resolve
         self._tables: dict[str, DataFrame] = {}
+        self._summaries: dict[Summarise, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -30,6 +33,14 @@ class Catalog:
         """From now on, read a table from a stored copy of its rows instead of planning it."""
         self._tables[name] = rows
 
+    def summary(self, summarise: Summarise) -> DataFrame:
+        """Figures on the tables: their stored copy if there is one, and their plan otherwise."""
+        return self._summaries[summarise] if summarise in self._summaries else summarise(self)
+
+    def use_summary(self, summarise: Summarise, rows: DataFrame) -> None:
+        """From now on, read a ``summary`` from a stored copy of its rows."""
+        self._summaries[summarise] = rows
+
     def of_users(self, name: str, users: DataFrame) -> DataFrame:
         """The ``owned`` or ``wishlist`` rows of some of the catalog's users, each given once."""
         return matching(self[name], users, USER)

@@ -16,14 +16,21 @@ from waxledger.plans.normalize import trimmed_genres
 from waxledger.schema import ALBUM, ARTIST
 
 
+def track_figures(catalog: Catalog) -> DataFrame:
+    """``n_tracks`` and ``total_seconds`` for every album that has tracks."""
+    return catalog.tracks.groupBy(*ALBUM).agg(
+        F.count("*").alias("n_tracks"), F.sum(in_seconds()).alias("total_seconds")
+    )
+
+
 def playing_times(catalog: Catalog) -> DataFrame:
     """``total_seconds`` for every album that has tracks."""
-    return catalog.tracks.groupBy(*ALBUM).agg(F.sum(in_seconds()).alias("total_seconds"))
+    return catalog.summary(track_figures).select(*ALBUM, "total_seconds")
 
 
 def track_totals(catalog: Catalog) -> DataFrame:
     """``n_tracks`` for every album that has tracks."""
-    return catalog.tracks.groupBy(*ALBUM).agg(F.count("*").alias("n_tracks"))
+    return catalog.summary(track_figures).select(*ALBUM, "n_tracks")
 
 
 def edition_totals(catalog: Catalog) -> DataFrame:
@@ -78,7 +85,7 @@ def distinct_genre_artists(catalog: Catalog, genre: str) -> DataFrame:
 
 def artist_editions(catalog: Catalog, more_than: int) -> DataFrame:
     """Artists with more than so many editions over all their albums."""
-    per_album = with_artist(edition_totals(catalog), catalog)
+    per_album = with_artist(catalog.summary(edition_totals), catalog)
     per_artist = per_album.groupBy(*ARTIST).agg(F.sum("n_editions").alias("n_editions"))
     return per_artist.where(F.col("n_editions") > more_than)
 

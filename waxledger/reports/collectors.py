@@ -70,7 +70,7 @@ def owned_if_wishing(catalog: Catalog, owner: str, wisher: str) -> DataFrame:
     """
     copies = of_person(catalog, "owned", owner).where(is_known())
     return (
-        join_on(copies, edition_totals(catalog), ALBUM)
+        join_on(copies, catalog.summary(edition_totals), ALBUM)
         .select(*ALBUM, F.explode(F.expr("sequence(1, n_editions)")))
         .select(*ALBUM)
         .where(of_person(catalog, "wishlist", wisher).exists())
@@ -92,22 +92,26 @@ def longest_per_user(catalog: Catalog) -> DataFrame:
     return top_rows(timed, "total_seconds", per=USER).orderBy(*USER, *ALBUM)
 
 
-def collection_stats(catalog: Catalog) -> DataFrame:
-    """Per user: copies owned, and the oldest, newest and mean of their known release years.
-
-    Users who own nothing of a known year are absent.
-    """
+def collection_figures(catalog: Catalog) -> DataFrame:
+    """``collection_stats`` for all owners. The years are null if none of a user's is known."""
     year = known_year()
-    stats = catalog.owned.groupBy(*USER).agg(
+    return catalog.owned.groupBy(*USER).agg(
         F.count("*").alias("n_editions"),
         F.min(year).alias("oldest_year"),
         F.max(year).alias("newest_year"),
         rounded_mean(year).cast("int").alias("mean_year"),
     )
-    return stats.dropna(subset=["oldest_year"])
+
+
+def collection_stats(catalog: Catalog) -> DataFrame:
+    """Per user: copies owned, and the oldest, newest and mean of their known release years.
+
+    Users who own nothing of a known year are absent.
+    """
+    return catalog.summary(collection_figures).dropna(subset=["oldest_year"])
 
 
 def top_collectors(catalog: Catalog) -> DataFrame:
     """The users who own the most copies, all of them if they tie."""
-    sizes = catalog.owned.groupBy(*USER).agg(F.count("*").alias("n_editions"))
+    sizes = catalog.summary(collection_figures).select(*USER, "n_editions")
     return top_rows(sizes, "n_editions")

@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxledger.catalog import Catalog
-from waxledger.operators.joins import stack
+from waxledger.catalog import Catalog, Summarise
+from waxledger.operators.joins import join_on, stack
 from waxledger.plans.load import draft_load
 from waxledger.plans.validation import check_draft
 from waxledger.reports import albums, collectors
+from waxledger.runtime.scratch import materialize
 from waxledger.runtime.session import in_parallel, side_by_side
+from waxledger.schema import USER
 from waxledger.sources.feed_files import read_feeds
-from waxledger.sources.store import Store
+from waxledger.sources.store import Draft, Store
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,17 @@ STANDING_REPORTS: dict[str, Callable[[Catalog, ReportParameters], DataFrame]] =
     "report_top_collectors": lambda c, p: collectors.top_collectors(c),
 }
 
+# The reports that look at no users and copies but those of the people in the parameters.
+_PERSONAL_REPORTS = (
+    "report_owned_by_format",
+    "report_wishlist_artists",
+    "report_owned_if_wishing",
+    "report_owned_by_condition",
+)
+
+# The aggregates that several reports start from.
+_SHARED_SUMMARIES = (albums.track_figures, albums.edition_totals, collectors.collection_figures)
+
 
 def load_and_report(
     spark: SparkSession,
@@ -70,13 +83,7 @@ def load_and_report(
     """
     feeds = read_feeds(spark, feed_folder, file_names)
     draft = draft_load(feeds, Store(spark, output_folder), strict, sort_tables)
-
-    def answer(name: str) -> None:
-        draft.replace(name, STANDING_REPORTS[name](draft.catalog(), parameters))
-
-    side_by_side(
-        spark, lambda: check_draft(draft), lambda: in_parallel(spark, answer, STANDING_REPORTS)
-    )
+    side_by_side(spark, lambda: check_draft(draft), lambda: draft_reports(draft, parameters))
     published = draft.publish()
     return stack(
         published.read(name).select(
@@ -86,3 +93,38 @@ def load_and_report(
         )
         for number, name in enumerate(STANDING_REPORTS, start=1)
     )
+
+
+def draft_reports(draft: Draft, asked: ReportParameters) -> None:
+    """Add the standing reports to a draft. What several of them need is worked out once."""
+    spark, catalog = draft.store.spark, draft.catalog()
+
+    def store_summary(summarise: Summarise) -> None:
+        catalog.use_summary(summarise, materialize(summarise(catalog)))
+
+    personal, _ = side_by_side(
+        spark,
+        lambda: _personal_catalog(catalog, asked),
+        lambda: in_parallel(spark, store_summary, _SHARED_SUMMARIES),
+    )
+    personal.use_summary(albums.edition_totals, catalog.summary(albums.edition_totals))
+
+    def answer(name: str) -> None:
+        source = personal if name in _PERSONAL_REPORTS else catalog
+        draft.replace(name, STANDING_REPORTS[name](source, asked))
+
+    in_parallel(spark, answer, STANDING_REPORTS)
+
+
+def _personal_catalog(catalog: Catalog, asked: ReportParameters) -> Catalog:
+    """The catalog with only those users and copies, stored, that a personal report may need."""
+    name = F.col("full_name")
+    is_owner, fits_pattern = name == asked.owner, name.like(asked.name_like)
+    people = collectors.people(catalog, is_owner | fits_pattern | (name == asked.wisher))
+    copies = join_on(catalog.owned, people, USER).where(
+        is_owner | (fits_pattern & F.col("condition").isin(*asked.conditions))
+    )
+    personal = Catalog(lambda table: catalog[table])
+    personal.use_stored("users", people)
+    personal.use_stored("owned", materialize(copies.select(*catalog.owned.columns)))
+    return personal
