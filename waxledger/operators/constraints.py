load_catalog: keep Bloom filters ahead of the shuffle

Symptom: Since the load began to skip the second pass over a sound table, looking a batch up in a large table shuffled that whole table.
Evidence: The skip had turned the filter's join into an inner one, and Spark moved the semi-join below it; appending to owned shuffled 174 MB instead of 26.
Fix: The filter has its former expression again. Key validation counts the repeated hashes instead, and does not reread the table when there are none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3630 -> 2617 s, shuffle 4.20 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.26 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 16796 -> 9870 s, shuffle 26.72 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 54.21 -> 37.96 GB, longest task 185 -> 37 s, peak JVM execution memory of a task 1179 -> 1141 MB; with hot keys, at 1 GB of input CPU 3240 -> 2465 s, shuffle 6.28 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 7.95 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 303 -> 537 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waxledger.functions.values import any_null
 from waxledger.operators.joins import flag_likely, unmatched
-from waxledger.runtime.scratch import materialize
+from waxledger.runtime.scratch import materialize_measuring
 
 
 def null_violations(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -36,14 +36,17 @@ def flag_repeats(
     """Add a boolean that is true for every key that repeats and seldom for another.
 
     The rows are read twice, and only the hashes of their keys are shuffled. With ``stored`` the
-    hashes that repeat are found now and kept, for a result that several jobs will read.
+    hashes that repeat are found now and kept, for a result that several jobs will read. If there
+    are none the flag is a constant, and a filter on it reads nothing.
     """
     hashed = rows.withColumn("_digest", F.xxhash64(*keys))
     # Nearly all hashes differ, so counting them ahead of the shuffle would only fill the memory.
     counts = hashed.select("_digest").repartition("_digest").groupBy("_digest").count()
     repeated = counts.where("count > 1").select("_digest")
     if stored:
-        repeated = materialize(repeated)
+        repeated, n_repeated = materialize_measuring(repeated, F.count("*"))
+        if not n_repeated:
+            return rows.withColumn(flag, F.lit(False))
     return flag_likely(hashed, repeated, ["_digest"], flag).drop("_digest")
 
 
