@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tests.helpers import bag, log_of, publish, rows_of, stated, write_landing
+import pytest
+
+from tests.helpers import bag, log_of, planned_scans, publish, rows_of, stated, write_landing
 from tests.odd_rows import odd_tables
 from tests.shop import shop_feeds
+from waxledger.operators import joins
 from waxledger.plans import queries
 from waxledger.plans.deliveries import LINE_QUARANTINE, append_deliveries, upsert_users
 from waxledger.plans.load import load, staging_table
@@ -56,6 +59,42 @@ def test_the_growth_of_each_table_is_reported(spark, odd_dir, tmp_path):
     assert bag(queries.append_deliveries(spark, odd_dir)) == bag(expected)
 
 
+def test_a_delivery_searches_the_staged_rows_once(spark, store, monkeypatch):
+    before = load(shop_feeds(spark, tracks=[("3", "Early", "2:00"), (None, "Lost", "1:00")]), store)
+    albums = ["1;Echo II;1972;7;The Zeds;NULL;[];NULL", "3;;0;8;Solo;NULL;NULL;NULL"]
+    # Some of these records are damaged on purpose.
+    tracks = ["3;Late;1:00", "3;Late;0:30", "NULL;Lost;1:00", "1;;1:00", "", '1;"']
+    lines = file_of(spark, 1, "albums", *albums).union(file_of(spark, 2, "tracks", *tracks))
+    monkeypatch.setattr(joins, "LARGE_BYTES", 0)
+    scans = planned_scans(lambda: append_deliveries(store, lines))
+
+    after = store.snapshot()
+    tracks = after.read("tracks").selectExpr("track_title", "album_title", "bigint(duration)")
+    gained = [("Intro", "Echo II", 187), ("Early", "", 120), ("Late", "", 30)]
+    assert bag(tracks) == bag([("Intro", "Echo", 187), ("Outro", "Drift", 60), *gained])
+    assert bag(after.read("quarantine_tracks").select("outcome", "album_id")) == bag(
+        [("skipped_unknown", None), ("skipped_unknown", None), ("skipped_incomplete", "1")]
+    )
+    # The source ids are read to tell which are new, and to leave out those of deleted albums.
+    for name, n_scans in {"staging_tracks": 1, "staging_editions": 1, "album_ids": 2}.items():
+        [folder] = before.tables[name].folders
+        assert sum(folder in scan for scan in scans) == n_scans, name
+
+
+def test_growth_is_read_from_the_added_folders_alone(spark, store):
+    before = publish(store, normalize(shop_feeds(spark)), ["artists", "users"])
+    draft = store.draft()
+    added = draft.append("artists", before.read("artists").limit(1))
+
+    growth = draft.appended_since(before, ["artists", "users"])
+    assert growth.read("artists").inputFiles() == added.inputFiles()
+    assert growth.read("users").count() == 0
+
+    draft.compact("users")
+    with pytest.raises(ValueError, match="users"):
+        draft.appended_since(before, ["users"])
+
+
 def test_the_latest_user_row_wins_whenever_it_arrives(spark, store):
     publish(store, normalize(shop_feeds(spark)), ["users"])
     newer = file_of(

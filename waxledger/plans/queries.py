append_deliveries: work out each intermediate result once

Symptom: Appending 0.3 million lines read 26.0 million rows before its keys were even validated.
Evidence: Staged tracks and editions were searched three times each, album ids were matched with albums four times, every screening pass reread the lines of all feeds, and the old rows were counted for both the earlier and the later size.
Fix: Rows to retry, current and new album ids and the stored rows that a batch meets are computed once and reused; screening reads the rows it has just staged, and growth is counted from the added folders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2788 -> 2459 s, shuffle 6.49 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 8.02 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 571 -> 537 MB; at 6 GB of input CPU 10666 -> 9874 s, shuffle 43.11 -> 39.21 GB, spill 0.00 -> 0.00 GB, read 75.43 -> 49.41 GB, longest task 25 -> 36 s, peak JVM execution memory of a task 1179 -> 1141 MB; with hot keys, at 1 GB of input CPU 3165 -> 3490 s, shuffle 9.86 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 13.25 -> 12.10 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 303 -> 537 MB.

@@ -97,13 +97,14 @@ def append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     before = load(LandedFeeds(spark, data_dir), store)
     after = deliveries.append_deliveries(store, landed_log(spark, data_dir, "feed_lines"))
+    added = after.appended_since(before, TABLES)
     sizes = stack(
         table_sizes(snapshot).withColumnRenamed("n_rows", name)
-        for name, snapshot in (("n_before", before), ("n_after", after))
+        for name, snapshot in (("n_before", before), ("n_added", added))
     )
-    n_before, n_after = F.max("n_before"), F.max("n_after")
+    n_before, n_added = F.max("n_before"), F.max("n_added")
     return sizes.groupBy("table_name").agg(
-        n_before.alias("n_before"), (n_after - n_before).alias("n_added"), n_after.alias("n_after")
+        n_before.alias("n_before"), n_added.alias("n_added"), (n_before + n_added).alias("n_after")
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import dataclasses
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 from uuid import uuid4
@@ -42,6 +42,12 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     n_merges: int = 0
 
+    def folders_added_to(self, old: StoredTable | None) -> list[str] | None:
+        """The folders that an earlier state lacks, or None if more has changed than that."""
+        if old is None or self.patches != old.patches or not set(old.folders) <= set(self.folders):
+            return None
+        return self.folders[len(old.folders) :]
+
 
 class Store:
     """The tables under one root folder. One job writes at a time; readers need no lock."""
@@ -153,6 +159,16 @@ class Snapshot:
             return None
         return self.store.read_folders(sorted(new_files - old_files), new.types).select(*key)
 
+    def appended_since(self, earlier: Snapshot, names: Iterable[str]) -> Snapshot:
+        """Just the rows that some tables gained, if nothing else has changed in them since."""
+        tables = {}
+        for name in names:
+            folders = self.tables[name].folders_added_to(earlier.tables[name])
+            if folders is None:
+                raise ValueError(f"table {name!r} was rewritten after version {earlier.version}")
+            tables[name] = StoredTable(self.tables[name].types, folders)
+        return Snapshot(self.store, self.version, tables, self.marks)
+
     def _latest_changes(self, table: StoredTable, patches: Sequence[str]) -> DataFrame:
         patch_types = {**table.types, "deleted": "boolean", "patch_no": "int"}
         return keep_latest(self.store.read_folders(patches, patch_types), table.key, ["patch_no"])
@@ -172,10 +188,9 @@ class Draft(Snapshot):
 
     def appended_rows(self, name: str) -> DataFrame | None:
         """The rows that the draft added to a published table, or None if it did more than add."""
-        old, new = self.base.tables.get(name), self.tables[name]
-        if old is None or new.patches != old.patches or not set(old.folders) <= set(new.folders):
-            return None
-        return self.store.read_folders(new.folders[len(old.folders) :], new.types)
+        table = self.tables[name]
+        folders = table.folders_added_to(self.base.tables.get(name))
+        return None if folders is None else self.store.read_folders(folders, table.types)
 
     def create(self, name: str, types: Mapping[str, str]) -> None:
         """Add an empty table with these column types, unless the table exists."""
